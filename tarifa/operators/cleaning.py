@@ -217,3 +217,18 @@ WRITE_FARE_SNAPSHOT_SQL = (
     + sql_type_as_stored(f"({CLEAN_FARES_SQL})")
     + ") WHERE NOT rejected"
 )
+
+
+def sql_day_first_date(c: str) -> str:
+    """DuckDB expression reading column ``c`` as a day-first date."""
+    return _SQL_DATE.replace("{c}", c)
+
+
+def sql_clean_clock(c: str, fix_midnight: bool = False) -> str:
+    """DuckDB expression reading column ``c`` as an ``HH:mm`` clock."""
+    return _sql_clean_clock(c, fix_midnight)
+
+
+def sql_price_value(c: str = "price") -> str:
+    """DuckDB expression reading column ``c`` as a price."""
+    return _SQL_PRICE.replace("trim(price)", f"trim({c})")

@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_PATTERN), 1), _unquote_expr
     )
     staged = staged.withColumn("fields", fields)
-    first = F.lower(F.col("fields")[0])
+    first = F.lower(F.get(F.col("fields"), 0))
     kind = (
         F.when(F.col("text") == "", F.lit("blank"))
         .when(F.coalesce(first == HEADER_FIRST_FIELD, F.lit(False)), F.lit("header"))
@@ -81,7 +81,7 @@ def bind_by_position(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "row").select(
         "batch_id",
         "line_no",
-        *[F.col("fields")[i].cast("string").alias(name) for i, name in enumerate(schemas.RAW_COLUMNS)],
+        *[F.get(F.col("fields"), i).cast("string").alias(name) for i, name in enumerate(schemas.RAW_COLUMNS)],
     )
 
 
