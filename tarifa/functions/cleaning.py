@@ -131,15 +131,15 @@ def clean_clock(raw: Column | str, fix_midnight: bool = False) -> Column:
     """
     raw = _col(raw)
     clock = clock_text(raw)
-    hour = F.regexp_extract(clock, CLOCK_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(clock, CLOCK_PATTERN, 2)
+    parts = F.split(clock, ":")
+    hour = F.get(parts, 0).try_cast("int")
     is_clock = clock.rlike(CLOCK_PATTERN) & (hour <= 23)
     noon_hour = clock.startswith("12")
     hour24 = F.when(ends_with_marker(raw, "pm") & ~noon_hour, (hour + 12) % 24)
     if fix_midnight:
         hour24 = hour24.when(ends_with_marker(raw, "am") & noon_hour, F.lit(0))
     hour24 = hour24.otherwise(hour)
-    formatted = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), minute)
+    formatted = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), F.get(parts, 1))
     return (
         F.when(raw.isNull(), F.lit(None).cast("string"))
         .when(~has_digit(raw), F.trim(raw))
@@ -172,24 +172,16 @@ def stored_clock(c: Column | str) -> Column:
     1-12 (12am is 00, 12pm is 12).  Any other text gives NULL.
     """
     text = F.trim(_col(c))
-    h24 = F.regexp_extract(text, CLOCK_PATTERN, 1).try_cast("int")
-    m24 = F.regexp_extract(text, CLOCK_PATTERN, 2)
-    s24 = F.regexp_extract(text, CLOCK_PATTERN, 4)
-    h12 = F.regexp_extract(text, CLOCK_12H_PATTERN, 1).try_cast("int")
-    m12 = F.regexp_extract(text, CLOCK_12H_PATTERN, 2)
-    s12 = F.regexp_extract(text, CLOCK_12H_PATTERN, 4)
-    pm = F.lower(F.regexp_extract(text, CLOCK_12H_PATTERN, 5)) == "pm"
-    hour_from_12 = (h12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-
-    def fmt(h: Column, m: Column, s: Column) -> Column:
-        seconds = F.when(s == "", F.lit("00")).otherwise(s)
-        return F.concat_ws(":", F.lpad(h.cast("string"), 2, "0"), m, seconds)
-
-    return (
-        F.when(text.rlike(CLOCK_PATTERN) & (h24 <= 23), fmt(h24, m24, s24))
-        .when(text.rlike(CLOCK_12H_PATTERN) & h12.between(1, 12), fmt(hour_from_12, m12, s12))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    is24 = text.rlike(CLOCK_PATTERN)
+    is12 = text.rlike(CLOCK_12H_PATTERN)
+    body = F.when(is12, F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.lit(2)))).otherwise(text)
+    parts = F.split(body, ":")
+    hour = F.get(parts, 0).try_cast("int")
+    pm = F.lower(F.right(text, F.lit(2))) == "pm"
+    hour24 = F.when(is24, hour).otherwise(hour % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
+    valid = (is24 & (hour <= 23)) | (is12 & hour.between(1, 12))
+    seconds = F.coalesce(F.get(parts, 2), F.lit("00"))
+    return F.when(valid, F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), F.get(parts, 1), seconds))
 
 
 def stored_hour(c: Column | str) -> Column:

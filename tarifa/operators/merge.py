@@ -105,14 +105,37 @@ def ambiguous_keys(history: DataFrame, key_counts: DataFrame) -> DataFrame:
     return multi.join(keyed_history(history).select(*KEYS), KEYS, "left_semi")
 
 
+def prepared_source(clean: DataFrame) -> DataFrame:
+    """The batch's distinct cleaned rows, typed as stored, with their match keys.
+
+    Clocks in the key are the typed clocks and the price is the untruncated
+    one, so typing and keying share one projection.
+    """
+    source = distinct_source(clean).withColumn("source_price", F.col("price").cast("double"))
+    typed = as_business_columns(type_as_stored(source, keep=("source_price",)))
+    keys = {c: F.col(c) for c in schemas.BUSINESS_COLUMNS}
+    keys["stops"] = F.col("stops").cast("int")
+    keys["price"] = F.col("source_price")
+    return typed.select("*", *_key_columns(keys))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    A batch is read by several steps of a load; computing it once keeps the
+    cleaning out of every later step, and a lost executor recomputes nothing.
+    """
+    return df.checkpoint(eager=True)
+
+
 def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column) -> DataFrame:
     """The history after merging the distinct cleaned rows of one batch (production rule).
 
     Raises ``AmbiguousMatchError`` before anything is written when two source
     rows match one history row.  Callers skip the write when the batch is empty.
     """
-    source = distinct_source(clean)
-    counts = source_key_counts(source)
+    source = materialize(prepared_source(clean))
+    counts = source.filter(_all_keys_present()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("source_matches"))
     candidates, untouched = split_candidates(history, source)
     if not ambiguous_keys(candidates, counts).isEmpty():
         raise AmbiguousMatchError("two source rows of the batch match the same history row")
@@ -123,8 +146,11 @@ def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column)
         F.when(F.col("matched"), _stamp(stamp)).otherwise(F.col("last_update")).alias("last_update"),
     )
     history_keys = keyed_history(candidates).select(*KEYS).distinct()
-    unmatched = source.select("*", *source_match_keys(source)).join(history_keys, KEYS, "left_anti")
-    inserts = typed_inserts(unmatched.select(*schemas.CLEAN_COLUMNS), stamp)
+    inserts = (
+        source.join(history_keys, KEYS, "left_anti")
+        .filter(~F.col("rejected"))
+        .select(*schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update"))
+    )
     return untouched.select(*schemas.STORED_COLUMNS).unionByName(refreshed).unionByName(inserts)
 
 

@@ -292,7 +292,8 @@ def reconcile_committed_batches_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def next_pending_batch(lake: FareLake) -> tuple[int, datetime] | None:
     """The first batch without a committed load, in arrival order, with its arrival time."""
-    first = B.pending_batches(lake.scrape_batches, lake.load_log).filter(F.col("load_order") == 1).first()
+    pending = lake.scrape_batches.join(B.committed_batches(lake.load_log), "batch_id", "left_anti")
+    first = pending.orderBy("received_at", "batch_id").select("batch_id", "received_at").first()
     return None if first is None else (first.batch_id, first.received_at)
 
 
