@@ -148,7 +148,7 @@ def _sql_clean_clock(c: str, fix_midnight: bool) -> str:
     return _SQL_CLEAN_CLOCK.replace("{midnight}", midnight).replace("{k}", k).replace("{c}", c)
 
 
-def _sql_clean_select(fix_midnight: bool, arrival_fallback: bool, extra: str = "") -> str:
+def _sql_clean_select(fix_midnight: bool, arrival_fallback: bool, extra: str = "", source: str = "raw_fare_rows") -> str:
     lead = (
         _SQL_LEAD.replace("{u}", _SQL_LEAD_UNIT).replace("{n}", _SQL_LEAD_N).replace("{c}", "departure_date_distance")
     )
@@ -165,7 +165,7 @@ def _sql_clean_select(fix_midnight: bool, arrival_fallback: bool, extra: str = "
         f"{_sql_clean_clock('departure_time', fix_midnight)} AS cleaned_departure_time, "
         f"{arrival} AS cleaned_arrival_time, "
         f"airline, {_SQL_STOPS} AS stops, {_SQL_PRICE} AS price{extra} "
-        "FROM raw_fare_rows "
+        f"FROM {source} "
         "WHERE departure_date_distance IS NOT NULL AND regexp_matches(departure_date_distance, '[^0-9]') "
         "AND stops IS NOT NULL"
     )
@@ -232,3 +232,8 @@ def sql_clean_clock(c: str, fix_midnight: bool = False) -> str:
 def sql_price_value(c: str = "price") -> str:
     """DuckDB expression reading column ``c`` as a price."""
     return _SQL_PRICE.replace("trim(price)", f"trim({c})")
+
+
+def clean_fares_sql(source: str = "raw_fare_rows", with_batch: bool = False) -> str:
+    """DuckDB SELECT cleaning the raw rows of relation ``source``."""
+    return _sql_clean_select(False, True, extra=", batch_id" if with_batch else "", source=source)
