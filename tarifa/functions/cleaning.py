@@ -148,6 +148,54 @@ def clean_clock(raw: Column | str, fix_midnight: bool = False) -> Column:
     )
 
 
+def clock_hour(clock: Column | str) -> Column:
+    """The hour field of a clock text as an integer; NULL when it has none."""
+    return F.get(F.split(_col(clock), ":"), 0).try_cast("int")
+
+
+def clean_clock_from(raw: Column | str, clock: Column | str, hour: Column | str, fix_midnight: bool = False) -> Column:
+    """``clean_clock`` from precomputed parts: the raw text, its clock text and the clock's hour.
+
+    Computing the parts once in an earlier projection keeps each regular
+    expression to one evaluation per row and the generated code small.
+    """
+    raw, clock, hour = _col(raw), _col(clock), _col(hour)
+    is_clock = clock.rlike(CLOCK_PATTERN) & (hour <= 23)
+    noon_hour = clock.startswith("12")
+    hour24 = F.when(ends_with_marker(raw, "pm") & ~noon_hour, (hour + 12) % 24)
+    if fix_midnight:
+        hour24 = hour24.when(ends_with_marker(raw, "am") & noon_hour, F.lit(0))
+    hour24 = hour24.otherwise(hour)
+    formatted = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), F.get(F.split(clock, ":"), 1))
+    return (
+        F.when(raw.isNull(), F.lit(None).cast("string"))
+        .when(~has_digit(raw), F.trim(raw))
+        .when(is_clock, formatted)
+        .otherwise(F.lit(None).cast("string"))
+    )
+
+
+def stored_clock_parts(c: Column | str) -> tuple[Column, Column]:
+    """(trimmed text, its clock body without an am/pm marker) for ``stored_clock_from``."""
+    text = F.trim(_col(c))
+    body = F.when(text.rlike(CLOCK_12H_PATTERN), F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.lit(2))))
+    return text, body.otherwise(text)
+
+
+def stored_clock_from(text: Column | str, body: Column | str) -> Column:
+    """``stored_clock`` from precomputed parts: the trimmed text and its clock body."""
+    text, body = _col(text), _col(body)
+    is24 = text.rlike(CLOCK_PATTERN)
+    is12 = text.rlike(CLOCK_12H_PATTERN)
+    hour = clock_hour(body)
+    pm = F.lower(F.right(text, F.lit(2))) == "pm"
+    hour24 = F.when(is24, hour).otherwise(hour % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
+    valid = (is24 & (hour <= 23)) | (is12 & hour.between(1, 12))
+    parts = F.split(body, ":")
+    seconds = F.coalesce(F.get(parts, 2), F.lit("00"))
+    return F.when(valid, F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), F.get(parts, 1), seconds))
+
+
 def clean_arrival_clock(
     raw_arrival: Column | str,
     raw_departure: Column | str,

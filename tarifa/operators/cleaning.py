@@ -21,24 +21,6 @@ def filter_valid_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(lead.isNotNull() & fn.has_non_digit(lead) & F.col("stops").isNotNull())
 
 
-def clean_columns(fix_midnight: bool = False, arrival_fallback: bool = True) -> list[Column]:
-    """The ten cleaned columns as expressions over the raw ones."""
-    return [
-        F.col("departure_city"),
-        F.col("arrival_city"),
-        fn.day_first_date("scrape_date").alias("scrape_date"),
-        fn.day_first_date("departure_date").alias("departure_date"),
-        fn.lead_time_days("departure_date_distance").alias("departure_date_distance"),
-        fn.clean_clock("departure_time", fix_midnight).alias("cleaned_departure_time"),
-        fn.clean_arrival_clock("arrival_time", "departure_time", fix_midnight, arrival_fallback).alias(
-            "cleaned_arrival_time"
-        ),
-        F.col("airline"),
-        fn.stop_count("stops").alias("stops"),
-        fn.price_value("price").alias("price"),
-    ]
-
-
 def clean_fares(
     raw: DataFrame,
     fix_midnight: bool = False,
@@ -51,9 +33,45 @@ def clean_fares(
     ``arrival_fallback=False`` leaves a missing arrival NULL instead of taking
     the departure text.  Columns named in ``keep`` (such as ``batch_id``) are
     carried through unchanged after the ten cleaned columns.
+
+    The clocks are computed in three projections (clock text, hour, result)
+    so each regular expression runs once per row; the projections still run
+    in one generated stage.
     """
-    return filter_valid_rows(raw).select(
-        *clean_columns(fix_midnight, arrival_fallback), *[F.col(c) for c in keep]
+    parts = filter_valid_rows(raw).select(
+        F.col("departure_city"),
+        F.col("arrival_city"),
+        fn.day_first_date("scrape_date").alias("scrape_date"),
+        fn.day_first_date("departure_date").alias("departure_date"),
+        fn.lead_time_days("departure_date_distance").alias("departure_date_distance"),
+        F.col("departure_time").alias("_dep"),
+        F.col("arrival_time").alias("_arr"),
+        fn.clock_text("departure_time").alias("_dep_clock"),
+        fn.clock_text("arrival_time").alias("_arr_clock"),
+        F.col("airline"),
+        fn.stop_count("stops").alias("stops"),
+        fn.price_value("price").alias("price"),
+        *[F.col(c) for c in keep],
+    )
+    hours = parts.select(
+        "*", fn.clock_hour("_dep_clock").alias("_dep_hour"), fn.clock_hour("_arr_clock").alias("_arr_hour")
+    )
+    arrival_missing = F.col("_arr").isNull() | ~fn.has_digit("_arr")
+    fallback = F.col("_dep") if arrival_fallback else F.lit(None).cast("string")
+    return hours.select(
+        "departure_city",
+        "arrival_city",
+        "scrape_date",
+        "departure_date",
+        "departure_date_distance",
+        fn.clean_clock_from("_dep", "_dep_clock", "_dep_hour", fix_midnight).alias("cleaned_departure_time"),
+        F.when(arrival_missing, fallback)
+        .otherwise(fn.clean_clock_from("_arr", "_arr_clock", "_arr_hour", fix_midnight))
+        .alias("cleaned_arrival_time"),
+        "airline",
+        "stops",
+        "price",
+        *keep,
     )
 
 
@@ -75,20 +93,41 @@ def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         too_long = too_long | F.coalesce(F.length(c) > schemas.TEXT_WIDTH, F.lit(False))
     price_int = stored_price("price")
     out_of_range = F.col("price").isNotNull() & price_int.isNull()
-    return clean.select(
+    dep_text = F.trim(F.col("cleaned_departure_time"))
+    arr_text = F.trim(F.col("cleaned_arrival_time"))
+    parts = clean.select(
         "departure_city",
         "arrival_city",
         "scrape_date",
         "departure_date",
         "departure_date_distance",
-        fn.stored_clock("cleaned_departure_time").alias("cleaned_departure_time"),
-        fn.stored_clock("cleaned_arrival_time").alias("cleaned_arrival_time"),
+        dep_text.alias("_dep_text"),
+        arr_text.alias("_arr_text"),
         "airline",
         F.col("stops").cast("string").alias("stops"),
         price_int.alias("price"),
         (too_long | out_of_range).alias("rejected"),
         *keep,
     )
+    bodies = parts.select(
+        "*",
+        fn.stored_clock_parts("_dep_text")[1].alias("_dep_body"),
+        fn.stored_clock_parts("_arr_text")[1].alias("_arr_body"),
+    )
+    return bodies.select(
+        "departure_city",
+        "arrival_city",
+        "scrape_date",
+        "departure_date",
+        "departure_date_distance",
+        fn.stored_clock_from("_dep_text", "_dep_body").alias("cleaned_departure_time"),
+        fn.stored_clock_from("_arr_text", "_arr_body").alias("cleaned_arrival_time"),
+        "airline",
+        "stops",
+        "price",
+        "rejected",
+        *keep,
+    )
 
 
 def as_business_columns(typed: DataFrame) -> DataFrame:

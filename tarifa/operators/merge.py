@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-from tarifa.functions import cleaning as fn
 from tarifa.operators.cleaning import as_business_columns, type_as_stored
 
 KEYS = [f"m_{c}" for c in schemas.BUSINESS_COLUMNS]
@@ -40,16 +39,6 @@ def _key_columns(exprs: dict[str, Column]) -> list[Column]:
     return [exprs[c].alias(f"m_{c}") for c in schemas.BUSINESS_COLUMNS]
 
 
-def source_match_keys(source: DataFrame) -> list[Column]:
-    """Match-key columns of cleaned source rows: typed clocks, numeric stops, untruncated price."""
-    exprs = {c: F.col(c) for c in schemas.BUSINESS_COLUMNS}
-    exprs["departure_time"] = fn.stored_clock("cleaned_departure_time")
-    exprs["arrival_time"] = fn.stored_clock("cleaned_arrival_time")
-    exprs["stops"] = F.col("stops").cast("int")
-    exprs["price"] = F.col("price").cast("double")
-    return _key_columns(exprs)
-
-
 def history_match_keys() -> list[Column]:
     """Match-key columns of stored history rows."""
     exprs = {c: F.col(c) for c in schemas.BUSINESS_COLUMNS}
@@ -70,10 +59,9 @@ def distinct_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return clean.select(*keep, *schemas.CLEAN_COLUMNS).dropDuplicates()
 
 
-def source_key_counts(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def source_key_counts(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per match key (and ``keep`` group): how many distinct source rows carry it; NULL keys left out."""
-    keyed = source.select(*keep, *source_match_keys(source)).filter(_all_keys_present())
-    return keyed.groupBy(*keep, *KEYS).agg(F.count(F.lit(1)).alias("source_matches"))
+    return prepared.filter(_all_keys_present()).groupBy(*keep, *KEYS).agg(F.count(F.lit(1)).alias("source_matches"))
 
 
 def keyed_history(history: DataFrame) -> DataFrame:
@@ -105,14 +93,14 @@ def ambiguous_keys(history: DataFrame, key_counts: DataFrame) -> DataFrame:
     return multi.join(keyed_history(history).select(*KEYS), KEYS, "left_semi")
 
 
-def prepared_source(clean: DataFrame) -> DataFrame:
-    """The batch's distinct cleaned rows, typed as stored, with their match keys.
+def prepared_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct cleaned rows (per ``keep`` group), typed as stored, with their match keys.
 
     Clocks in the key are the typed clocks and the price is the untruncated
     one, so typing and keying share one projection.
     """
-    source = distinct_source(clean).withColumn("source_price", F.col("price").cast("double"))
-    typed = as_business_columns(type_as_stored(source, keep=("source_price",)))
+    source = distinct_source(clean, keep).withColumn("source_price", F.col("price").cast("double"))
+    typed = as_business_columns(type_as_stored(source, keep=(*keep, "source_price")))
     keys = {c: F.col(c) for c in schemas.BUSINESS_COLUMNS}
     keys["stops"] = F.col("stops").cast("int")
     keys["price"] = F.col("source_price")
@@ -135,7 +123,7 @@ def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column)
     rows match one history row.  Callers skip the write when the batch is empty.
     """
     source = materialize(prepared_source(clean))
-    counts = source.filter(_all_keys_present()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("source_matches"))
+    counts = source_key_counts(source)
     candidates, untouched = split_candidates(history, source)
     if not ambiguous_keys(candidates, counts).isEmpty():
         raise AmbiguousMatchError("two source rows of the batch match the same history row")
@@ -202,7 +190,7 @@ def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     The history is first reduced to one row per match key with its row count,
     so the join moves keys, not stored rows.
     """
-    source = distinct_source(clean_with_batch, keep=("batch_id",))
+    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)))
     source_rows = source.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))
     counts = source_key_counts(source, keep=("batch_id",))
     history_counts = (
@@ -224,7 +212,7 @@ def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
 
 def ambiguous_matches(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch, the distinct history business values that two or more source rows match."""
-    source = distinct_source(clean_with_batch, keep=("batch_id",))
+    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)))
     multi = source_key_counts(source, keep=("batch_id",)).filter(F.col("source_matches") >= 2)
     values = (
         history.select(*schemas.BUSINESS_COLUMNS).distinct().select(*schemas.BUSINESS_COLUMNS, *history_match_keys())
