@@ -25,10 +25,8 @@ from tarifa.streaming.landing import land_batches, read_landed_stream
 
 ROUTE = ["departure_city", "arrival_city"]
 
-# Event time is the scrape day.  Spark treats rows at or below the watermark
-# as late; a delay of two days plus a sub-day margin makes rows exactly two
-# days behind the newest day on time and anything older late.
-WATERMARK_DELAY = "2 days 1 second"
+# Event time is the scrape day; rows more than this many days older than the
+# newest day of earlier batches are late.
 WATERMARK_DAYS = 2
 
 
@@ -83,27 +81,32 @@ def stream_dedupe_fares(spark: SparkSession, landing_dir: str, work: str) -> Dat
 # --- Watermarks on scrape date ------------------------------------------------------
 
 
-def stream_late_rows(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
-    """Rows later than a two-day watermark on scrape date, per batch and scrape date.
+def _epoch_watermark(spark: SparkSession, clean: DataFrame, epoch: int, maxima: str):
+    """Record this epoch's newest scrape date; return the watermark for its rows (None for none).
 
-    Each epoch is one landed batch.  Its watermark is the newest scrape date
-    of all earlier epochs minus two days, read from the per-epoch maxima kept
-    beside the output; rows dated before it are late.
+    The watermark is the newest scrape date of all earlier epochs minus two
+    days.  Spark's own watermark filters late rows against the value of one
+    trigger earlier, which with one landed batch per trigger is one batch
+    behind this rule, so the jobs below keep the per-epoch maxima themselves.
     """
+    clean.agg(F.max("scrape_date").alias("max_scrape_date")).write.mode("overwrite").parquet(
+        _epoch_dir(maxima, epoch)
+    )
+    newest = spark.read.parquet(maxima).filter(F.col("epoch") < epoch).agg(F.max("max_scrape_date")).first()[0]
+    return None if newest is None else F.date_sub(F.lit(newest), WATERMARK_DAYS)
+
+
+def stream_late_rows(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
+    """Rows later than a two-day watermark on scrape date, per batch and scrape date."""
     maxima = f"{work}/epoch_max"
     late = f"{work}/late_rows"
 
     def write(batch: DataFrame, epoch: int) -> None:
         clean = C.clean_fares(batch, keep=("batch_id",)).persist()
         try:
-            clean.agg(F.max("scrape_date").alias("max_scrape_date")).write.mode("overwrite").parquet(
-                _epoch_dir(maxima, epoch)
-            )
-            earlier = spark.read.parquet(maxima).filter(F.col("epoch") < epoch)
-            newest = earlier.agg(F.max("max_scrape_date")).first()[0]
-            if newest is None:
+            watermark = _epoch_watermark(spark, clean, epoch, maxima)
+            if watermark is None:
                 return
-            watermark = F.date_sub(F.lit(newest), WATERMARK_DAYS)
             counts = (
                 clean.filter(F.col("scrape_date") < watermark)
                 .groupBy("batch_id", "scrape_date")
@@ -114,41 +117,52 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, work: str) -> DataFr
         finally:
             clean.unpersist()
 
-    stream = read_landed_stream(spark, landing_dir)
-    _run(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
+    _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
     schema = "batch_id BIGINT, scrape_date DATE, watermark DATE, late_rows BIGINT, epoch INT"
-    try:
-        return spark.read.schema(schema).parquet(late).drop("epoch")
-    except Exception:
-        return spark.createDataFrame([], schema).drop("epoch")
+    return _read_or_empty(spark, late, schema).drop("epoch")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    _, fs = _hadoop_fs(spark, path)
+    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def stream_daily_scrape_counts(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
     """Rows per route and scrape day, dropping rows later than a two-day watermark.
 
-    Spark's watermark does the dropping; each epoch's updated counts are kept,
-    and the final count of a day and route is its last update.
+    Each epoch writes the on-time counts of its own rows per day and route;
+    the result sums them, so a day's count grows while its rows are on time.
     """
-    updates = f"{work}/updates"
-    clean = C.clean_fares(read_landed_stream(spark, landing_dir))
-    dated = clean.filter(
-        F.col("scrape_date").isNotNull() & F.col("departure_city").isNotNull() & F.col("arrival_city").isNotNull()
-    ).withColumn("scrape_ts", F.col("scrape_date").cast("timestamp"))
-    counts = (
-        dated.withWatermark("scrape_ts", WATERMARK_DELAY)
-        .groupBy("scrape_ts", *ROUTE)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    maxima = f"{work}/epoch_max"
+    partial = f"{work}/day_counts"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(_epoch_dir(updates, epoch))
+        clean = C.clean_fares(batch).persist()
+        try:
+            watermark = _epoch_watermark(spark, clean, epoch, maxima)
+            on_time = clean.filter(
+                F.col("scrape_date").isNotNull()
+                & F.col("departure_city").isNotNull()
+                & F.col("arrival_city").isNotNull()
+            )
+            if watermark is not None:
+                on_time = on_time.filter(F.col("scrape_date") >= watermark)
+            counts = on_time.groupBy("scrape_date", *ROUTE).agg(F.count(F.lit(1)).alias("row_count"))
+            counts.write.mode("overwrite").parquet(_epoch_dir(partial, epoch))
+        finally:
+            clean.unpersist()
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
-    all_updates = spark.read.parquet(updates)
-    last = all_updates.groupBy("scrape_ts", *ROUTE).agg(F.max(F.struct("epoch", "row_count")).alias("last"))
-    return last.select(
-        F.col("scrape_ts").cast("date").alias("scrape_date"), *ROUTE, F.col("last.row_count").alias("row_count")
-    )
+    _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    schema = "scrape_date DATE, departure_city STRING, arrival_city STRING, row_count BIGINT, epoch INT"
+    counts = _read_or_empty(spark, partial, schema)
+    return counts.groupBy("scrape_date", *ROUTE).agg(F.sum("row_count").cast("long").alias("row_count"))
 
 
 # --- Quarantine -----------------------------------------------------------------------
