@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-from tarifa.operators.cleaning import clean_fares
+from tarifa.operators.cleaning import clean_fares, clean_fares_sql
 from tarifa.operators.ranking import global_row_number
-from tarifa.sources.csv_files import classify_lines, ingest_scrape_files
+from tarifa.sources.csv_files import (
+    CLASSIFIED_LINES_SQL,
+    INGEST_SCRAPE_FILES_SQL,
+    classify_lines,
+    ingest_scrape_files,
+)
 
 HISTORY_TABLE = "fare_history"
 
@@ -142,3 +147,35 @@ FIND_REDELIVERED_FILES_SQL = (
     "max(received_at) AS last_received_at, list(batch_id ORDER BY received_at, batch_id) AS batch_ids "
     "FROM scrape_batches GROUP BY source_file HAVING count(*) >= 2"
 )
+
+# Raw rows of every batch from the source its format names: Parquet rows or parsed CSV lines.
+BATCH_RAW_ROWS_SQL = (
+    "SELECT r.departure_city, r.arrival_city, r.scrape_date, r.departure_date, r.departure_date_distance, "
+    "r.departure_time, r.arrival_time, r.airline, r.stops, r.price, r.batch_id FROM raw_fare_rows r "
+    "JOIN scrape_batches b USING (batch_id) WHERE b.file_format = 'parquet' UNION ALL "
+    "SELECT i.departure_city, i.arrival_city, i.scrape_date, i.departure_date, i.departure_date_distance, "
+    "i.departure_time, i.arrival_time, i.airline, i.stops, i.price, i.batch_id FROM ("
+    + INGEST_SCRAPE_FILES_SQL
+    + ") i JOIN scrape_batches b USING (batch_id) WHERE b.file_format = 'csv'"
+)
+
+_CLASSIFIED_COUNTS_SQL = (
+    f"SELECT batch_id, count(*) AS n FROM ({CLASSIFIED_LINES_SQL}) WHERE kind IN ('row', 'malformed') GROUP BY batch_id"
+)
+VALIDATE_BATCH_COUNTS_SQL = (
+    "SELECT b.batch_id, b.file_format, b.declared_rows, "
+    "CAST(coalesce(CASE WHEN b.file_format = 'parquet' THEN p.n ELSE c.n END, 0) AS BIGINT) AS actual_rows, "
+    "CAST(coalesce(CASE WHEN b.file_format = 'parquet' THEN p.n ELSE c.n END, 0) - b.declared_rows AS BIGINT) "
+    "AS difference, coalesce(CASE WHEN b.file_format = 'parquet' THEN p.n ELSE c.n END, 0) = b.declared_rows "
+    "AS matches FROM scrape_batches b "
+    "LEFT JOIN (SELECT batch_id, count(*) AS n FROM raw_fare_rows GROUP BY batch_id) p USING (batch_id) "
+    f"LEFT JOIN ({_CLASSIFIED_COUNTS_SQL}) c USING (batch_id)"
+)
+
+BATCH_ARRIVAL_LAG_SQL = (
+    f"WITH br AS ({BATCH_RAW_ROWS_SQL}), c AS ({clean_fares_sql('br', with_batch=True)}) "
+    "SELECT b.batch_id, b.received_at, min(c.scrape_date) AS oldest_scrape_date, "
+    "max(c.scrape_date) AS newest_scrape_date, "
+    "CAST(CAST(b.received_at AS DATE) - max(c.scrape_date) AS INTEGER) AS lag_days "
+    "FROM scrape_batches b LEFT JOIN c USING (batch_id) GROUP BY b.batch_id, b.received_at"
+)

@@ -232,3 +232,111 @@ def missing_from_history(history: DataFrame, clean_with_batch: DataFrame) -> Dat
         "source_rows",
         F.coalesce(F.col("missing_rows"), F.lit(0)).cast("long").alias("missing_rows"),
     )
+
+
+# --- Row-level statements of the same rules in DuckDB SQL. -------------------------
+# ``source`` is a relation of cleaned rows with batch_id; the statements read
+# fare_history and judge every batch alone against it.
+
+_B = schemas.BUSINESS_COLUMNS
+_MATCH_SQL = (
+    "s.departure_city = h.departure_city AND s.arrival_city = h.arrival_city AND s.scrape_date = h.scrape_date "
+    "AND s.departure_date = h.departure_date AND s.departure_date_distance = h.departure_date_distance "
+    "AND s.cleaned_departure_time = h.departure_time AND s.cleaned_arrival_time = h.arrival_time "
+    "AND s.airline = h.airline AND s.source_stops = TRY_CAST(h.stops AS INTEGER) AND s.source_price = h.price"
+)
+
+
+def typed_source_sql(clean_sql: str) -> str:
+    """DuckDB: distinct cleaned rows per batch, typed as stored, with the untruncated price and numeric stops."""
+    from tarifa.operators.cleaning import sql_type_as_stored
+
+    distinct = f"(SELECT DISTINCT * FROM ({clean_sql}))"
+    return sql_type_as_stored(distinct, extra=", price AS source_price, stops AS source_stops, batch_id")
+
+
+def load_batch_sql(clean_sql: str, stamp_sql: str) -> str:
+    """DuckDB: the history after merging the cleaned rows of ``clean_sql`` (one batch) at ``stamp_sql``."""
+    typed = typed_source_sql(clean_sql)
+    refreshed = (
+        f"SELECT {', '.join('h.' + c for c in _B)}, CASE WHEN EXISTS (SELECT 1 FROM st s WHERE {_MATCH_SQL}) "
+        f"THEN {stamp_sql} ELSE h.last_update END AS last_update FROM fare_history h"
+    )
+    inserted = (
+        "SELECT s.departure_city, s.arrival_city, s.scrape_date, s.departure_date, s.departure_date_distance, "
+        "s.cleaned_departure_time, s.cleaned_arrival_time, s.airline, s.stops, s.price, "
+        f"{stamp_sql} FROM st s WHERE NOT s.rejected AND NOT EXISTS (SELECT 1 FROM fare_history h WHERE {_MATCH_SQL})"
+    )
+    return f"WITH st AS ({typed}) {refreshed} UNION ALL {inserted}"
+
+
+def load_batch_idempotent_sql(clean_sql: str, stamp_sql: str) -> str:
+    """DuckDB: the history after an idempotent merge of ``clean_sql`` (one batch) at ``stamp_sql``."""
+    from tarifa.operators.cleaning import sql_type_as_stored
+
+    typed = sql_type_as_stored(f"({clean_sql})")
+    same = " AND ".join(
+        f"s.{'cleaned_' + c if c in ('departure_time', 'arrival_time') else c} IS NOT DISTINCT FROM h.{c}" for c in _B
+    )
+    distinct = (
+        "SELECT DISTINCT departure_city, arrival_city, scrape_date, departure_date, departure_date_distance, "
+        f"cleaned_departure_time, cleaned_arrival_time, airline, stops, price FROM ({typed}) WHERE NOT rejected"
+    )
+    return (
+        f"WITH st AS ({distinct}) SELECT {', '.join('h.' + c for c in _B)}, CASE WHEN EXISTS "
+        f"(SELECT 1 FROM st s WHERE {same}) THEN {stamp_sql} ELSE h.last_update END AS last_update "
+        f"FROM fare_history h UNION ALL SELECT s.*, {stamp_sql} FROM st s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM fare_history h WHERE {same})"
+    )
+
+
+def merge_summary_sql(clean_sql: str) -> str:
+    """DuckDB: per batch, distinct source rows, history rows refreshed, rows inserted, ambiguity."""
+    typed = typed_source_sql(clean_sql)
+    return (
+        f"WITH st AS (SELECT *, row_number() OVER () AS sid FROM ({typed})), "
+        "hk AS (SELECT *, row_number() OVER () AS hid FROM fare_history), "
+        f"pairs AS (SELECT s.batch_id, s.sid, h.hid FROM st s JOIN hk h ON {_MATCH_SQL}), "
+        "per_h AS (SELECT batch_id, hid, count(DISTINCT sid) AS n FROM pairs GROUP BY ALL), "
+        "agg AS (SELECT batch_id, count(*) AS refreshed, bool_or(n >= 2) AS ambiguous FROM per_h GROUP BY batch_id), "
+        "src AS (SELECT batch_id, count(*) AS source_rows, "
+        "count(*) FILTER (WHERE sid NOT IN (SELECT sid FROM pairs)) AS inserted FROM st GROUP BY batch_id) "
+        "SELECT b.batch_id, CAST(coalesce(src.source_rows, 0) AS BIGINT) AS source_rows, "
+        "CAST(coalesce(agg.refreshed, 0) AS BIGINT) AS refreshed, CAST(coalesce(src.inserted, 0) AS BIGINT) AS inserted, "
+        "coalesce(agg.ambiguous, false) AS ambiguous FROM scrape_batches b LEFT JOIN src USING (batch_id) "
+        "LEFT JOIN agg USING (batch_id)"
+    )
+
+
+def ambiguous_matches_sql(clean_sql: str) -> str:
+    """DuckDB: per batch, distinct history values matched by two or more distinct source rows."""
+    typed = typed_source_sql(clean_sql)
+    cols = ", ".join("h." + c for c in _B)
+    return (
+        f"WITH st AS (SELECT *, row_number() OVER () AS sid FROM ({typed})), "
+        "hv AS (SELECT DISTINCT " + ", ".join(_B) + " FROM fare_history) "
+        f"SELECT s.batch_id, {cols}, count(DISTINCT s.sid) AS source_matches FROM st s "
+        f"JOIN hv h ON {_MATCH_SQL} GROUP BY s.batch_id, {cols} HAVING count(DISTINCT s.sid) >= 2"
+    )
+
+
+def reconcile_sql(clean_sql: str) -> str:
+    """DuckDB: committed batches with their typed distinct rows and how many the history lacks."""
+    from tarifa.operators.cleaning import sql_type_as_stored
+
+    typed = sql_type_as_stored(f"({clean_sql})", extra=", batch_id")
+    same = " AND ".join(
+        f"s.{'cleaned_' + c if c in ('departure_time', 'arrival_time') else c} IS NOT DISTINCT FROM h.{c}" for c in _B
+    )
+    return (
+        "WITH cb AS (SELECT DISTINCT batch_id FROM load_log WHERE status = 'committed' "
+        "AND target_table = 'fare_history'), "
+        "st AS (SELECT DISTINCT batch_id, departure_city, arrival_city, scrape_date, departure_date, "
+        "departure_date_distance, cleaned_departure_time, cleaned_arrival_time, airline, stops, price "
+        f"FROM ({typed}) WHERE NOT rejected), "
+        "m AS (SELECT s.batch_id, count(*) AS source_rows, count(*) FILTER (WHERE NOT EXISTS "
+        f"(SELECT 1 FROM fare_history h WHERE {same})) AS missing_rows FROM st s GROUP BY s.batch_id) "
+        "SELECT cb.batch_id, CAST(coalesce(m.source_rows, 0) AS BIGINT) AS source_rows, "
+        "CAST(coalesce(m.missing_rows, 0) AS BIGINT) AS missing_rows, coalesce(m.missing_rows, 0) = 0 AS complete "
+        "FROM cb LEFT JOIN m USING (batch_id)"
+    )

@@ -410,3 +410,23 @@ def daily_fare_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for df in written[1:]:
         out = out.unionByName(df)
     return out
+
+
+# --- The same results in DuckDB SQL over views of the lake tables. ------------
+
+_NEXT_PENDING_SQL = (
+    "(SELECT batch_id FROM scrape_batches WHERE batch_id NOT IN (SELECT batch_id FROM load_log "
+    "WHERE status = 'committed' AND target_table = 'fare_history') ORDER BY received_at, batch_id LIMIT 1)"
+)
+_NEXT_STAMP_SQL = f"(SELECT received_at FROM scrape_batches WHERE batch_id = {_NEXT_PENDING_SQL})"
+_NEXT_BATCH_CLEAN_SQL = C.clean_fares_sql(
+    f"(SELECT * FROM ({B.BATCH_RAW_ROWS_SQL}) WHERE batch_id = {_NEXT_PENDING_SQL}) AS next_batch", with_batch=True
+)
+_ALL_BATCHES_CLEAN_SQL = C.clean_fares_sql(f"({B.BATCH_RAW_ROWS_SQL}) AS landed", with_batch=True)
+
+# The history after loading the next pending batch, stamped with its arrival time.
+LOAD_FARE_BATCH_SQL = M.load_batch_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
+LOAD_FARE_BATCH_IDEMPOTENT_SQL = M.load_batch_idempotent_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
+MERGE_BATCH_SUMMARY_SQL = M.merge_summary_sql(_ALL_BATCHES_CLEAN_SQL)
+DETECT_AMBIGUOUS_MATCHES_SQL = M.ambiguous_matches_sql(_ALL_BATCHES_CLEAN_SQL)
+RECONCILE_COMMITTED_BATCHES_SQL = M.reconcile_sql(_ALL_BATCHES_CLEAN_SQL)

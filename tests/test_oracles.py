@@ -49,6 +49,14 @@ CASES = {
     "compact_fare_history": (jobs.compact_fare_history_job, D.COMPACT_FARE_HISTORY_SQL),
     "pending_batches": (jobs.pending_batches_job, B.PENDING_BATCHES_SQL),
     "find_redelivered_files": (jobs.find_redelivered_files_job, B.FIND_REDELIVERED_FILES_SQL),
+    "validate_batch_counts": (jobs.validate_batch_counts_job, B.VALIDATE_BATCH_COUNTS_SQL),
+    "batch_arrival_lag": (jobs.batch_arrival_lag_job, B.BATCH_ARRIVAL_LAG_SQL),
+    "merge_batch_summary": (jobs.merge_batch_summary_job, jobs.MERGE_BATCH_SUMMARY_SQL),
+    "detect_ambiguous_matches": (jobs.detect_ambiguous_matches_job, jobs.DETECT_AMBIGUOUS_MATCHES_SQL),
+    "reconcile_committed_batches": (jobs.reconcile_committed_batches_job, jobs.RECONCILE_COMMITTED_BATCHES_SQL),
+    "load_fare_batch": (jobs.load_fare_batch_job, jobs.LOAD_FARE_BATCH_SQL),
+    "load_fare_batch_idempotent": (jobs.load_fare_batch_idempotent_job, jobs.LOAD_FARE_BATCH_IDEMPOTENT_SQL),
+    "load_fare_batch_partitioned": (jobs.load_fare_batch_partitioned_job, jobs.LOAD_FARE_BATCH_SQL),
     "stream_route_mean_prices": (streams.stream_route_mean_prices_job, streams.STREAM_ROUTE_MEAN_PRICES_SQL),
     "stream_dedupe_fares": (streams.stream_dedupe_fares_job, streams.STREAM_DEDUPE_FARES_SQL),
     "stream_late_rows": (streams.stream_late_rows_job, streams.STREAM_LATE_ROWS_SQL),
