@@ -24,12 +24,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def land_batches(spark: SparkSession, raw_rows: DataFrame, batches: DataFrame, landing_dir: str) -> list[int]:
+def land_batches(
+    spark: SparkSession, raw_rows: DataFrame, batches: DataFrame, landing_dir: str, first_seq: int = 0
+) -> list[int]:
     """Write each batch present in ``raw_rows`` as one Parquet file in ``landing_dir``, in arrival order.
 
     Returns the batch ids in the order they were landed.  Files are written
     through a staging folder and renamed into place, so the stream never
-    sees a partial file.
+    sees a partial file.  ``first_seq`` numbers the files after those of an
+    earlier landing into the same folder.
     """
     present = raw_rows.select("batch_id").distinct()
     ordered = (
@@ -40,7 +43,7 @@ def land_batches(spark: SparkSession, raw_rows: DataFrame, batches: DataFrame, l
     landing, fs = _fs(spark, landing_dir)
     fs.mkdirs(landing)
     jvm = spark._jvm
-    for seq, batch_id in enumerate(ids):
+    for seq, batch_id in enumerate(ids, start=first_seq):
         stage = f"{landing_dir}/_staging/{seq:06d}"
         rows = raw_rows.filter(F.col("batch_id") == F.lit(batch_id)).select(*schemas.RAW_COLUMNS, "batch_id")
         rows.coalesce(1).write.mode("errorifexists").parquet(stage)
@@ -48,7 +51,7 @@ def land_batches(spark: SparkSession, raw_rows: DataFrame, batches: DataFrame, l
         part = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")][0]
         target = jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{seq:06d}-{batch_id}.parquet")
         fs.rename(part, target)
-        fs.setTimes(target, base_ms + 1000 * seq, -1)
+        fs.setTimes(target, base_ms + 1000 * (seq - first_seq), -1)
     return ids
 
 
