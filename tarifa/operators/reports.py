@@ -305,6 +305,9 @@ PRICE_QUARTILES_BY_ROUTE_SQL = (
     "SELECT departure_city, arrival_city, CAST(price AS DOUBLE) AS p FROM fare_history "
     "WHERE departure_city IS NOT NULL AND arrival_city IS NOT NULL) GROUP BY ALL"
 )
+AVG_PRICE_BY_AIRLINE_SQL = (
+    "SELECT airline, avg(CAST(price AS DOUBLE)) AS price FROM fare_history WHERE airline IS NOT NULL GROUP BY ALL"
+)
 RANK_AIRLINES_BY_PRICE_SQL = (
     "SELECT airline, price, CAST(row_number() OVER (ORDER BY price DESC NULLS LAST, airline) AS INTEGER) "
     "AS price_rank FROM (SELECT airline, avg(CAST(price AS DOUBLE)) AS price FROM fare_history "

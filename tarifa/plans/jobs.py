@@ -154,6 +154,11 @@ def avg_price_by_departure_date_job(spark: SparkSession, tables_dir: str) -> Dat
     return RP.avg_price_by_departure_date(_history(spark, tables_dir))
 
 
+def avg_price_by_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price per airline text, unsorted (the ranking job orders it)."""
+    return RP.avg_price_by_airline(_history(spark, tables_dir))
+
+
 def route_price_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.route_price_matrix(_history(spark, tables_dir))
 

@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Parsing fare text is CPU-heavy.  A lake of many files already scans in
+    many tasks and is returned unchanged; a table stored as a few large row
+    groups would otherwise be parsed by a few tasks, so it is redistributed
+    round-robin first.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def scan_fares(df: DataFrame) -> DataFrame:
     """Project a fare table on its ten business columns, the reporting input."""
     return df.select(*schemas.BUSINESS_COLUMNS)
@@ -46,11 +61,11 @@ class FareLake:
 
     @property
     def raw_fare_rows(self) -> DataFrame:
-        return self.table("raw_fare_rows")
+        return spread(self.table("raw_fare_rows"))
 
     @property
     def scrape_file_lines(self) -> DataFrame:
-        return self.table("scrape_file_lines")
+        return spread(self.table("scrape_file_lines"))
 
     @property
     def fare_history(self) -> DataFrame:
