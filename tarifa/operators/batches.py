@@ -35,6 +35,11 @@ def batch_raw_rows(batches: DataFrame, raw_rows: DataFrame, file_lines: DataFram
     return from_parquet.unionByName(from_csv)
 
 
+def batch_row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of a batch; loads only need ``df.isEmpty()``."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def committed_batches(load_log: DataFrame, target_table: str = HISTORY_TABLE) -> DataFrame:
     """Distinct batch ids with a committed load into ``target_table``."""
     return (

@@ -94,9 +94,7 @@ def route_price_matrix(history: DataFrame, arrivals: list[str] | None = None) ->
 
 def hours_of(history: DataFrame) -> DataFrame:
     """History rows with ``departure_hour`` from an ``HH:mm:ss`` departure time; others left out."""
-    return history.withColumn("departure_hour", fn.stored_hour("departure_time")).filter(
-        F.col("departure_hour").isNotNull()
-    )
+    return add_departure_hour(history).filter(F.col("departure_hour").isNotNull())
 
 
 def price_stats_by_hour(history: DataFrame) -> DataFrame:
@@ -163,6 +161,21 @@ def airlines_per_route(history: DataFrame) -> DataFrame:
     )
 
 
+def filter_airlines(df: DataFrame, airlines: list[str]) -> DataFrame:
+    """Rows whose airline is one of ``airlines``, matched exactly and case-sensitively."""
+    return df.filter(F.col("airline").isin(*airlines))
+
+
+def add_route_label(df: DataFrame) -> DataFrame:
+    """Adds ``route`` as ``<departure> - <arrival>``; direction matters, NULL cities give NULL."""
+    return df.withColumn("route", fn.route_label())
+
+
+def add_departure_hour(df: DataFrame) -> DataFrame:
+    """Adds ``departure_hour`` (0-23) from an ``HH:mm:ss`` departure time; NULL for other text."""
+    return df.withColumn("departure_hour", fn.stored_hour("departure_time"))
+
+
 def shared_routes(per_route_airline: DataFrame, min_airlines: int = 2) -> DataFrame:
     """Route labels with at least ``min_airlines`` distinct airlines among the given rows."""
     return (
@@ -172,24 +185,30 @@ def shared_routes(per_route_airline: DataFrame, min_airlines: int = 2) -> DataFr
     )
 
 
+def first_routes(routes: DataFrame, n: int = 15) -> DataFrame:
+    """The first ``n`` route labels in code-point order (a distributed top-n)."""
+    return routes.orderBy("route").limit(n).select("route")
+
+
+def keep_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
+    """Rows whose route label is in ``routes``; ``routes`` must be small (such as a top-n)."""
+    return df.join(F.broadcast(routes), "route", "left_semi")
+
+
 def compare_airlines(history: DataFrame, airlines: list[str], min_airlines: int = 2, n: int = 15) -> DataFrame:
     """Mean price per listed airline on the first ``n`` shared routes by label.
 
     Only listed airlines (matched exactly) count towards ``min_airlines``;
     rows with a NULL price still count.  Routes are taken in code-point order
     of their ``<departure> - <arrival>`` label: the grouped chart's data.
+    The route list is at most ``n`` labels, a proven bound, so it is broadcast.
     """
-    selected = _keys_present(history, ROUTE).filter(F.col("airline").isin(*airlines))
-    per_airline = (
-        selected.groupBy(*ROUTE, "airline")
-        .agg(F.avg(F.col("price").cast("double")).alias("price"))
-        .withColumn("route", fn.route_label())
-    )
-    first_routes = shared_routes(per_airline, min_airlines).orderBy("route").limit(n).select("route")
-    # At most n labels: a proven bound, so broadcasting them is safe.
-    return per_airline.join(F.broadcast(first_routes), "route", "left_semi").select(
-        "route", *ROUTE, "airline", "price"
+    selected = filter_airlines(_keys_present(history, ROUTE), airlines)
+    per_airline = add_route_label(
+        selected.groupBy(*ROUTE, "airline").agg(F.avg(F.col("price").cast("double")).alias("price"))
     )
+    chosen = first_routes(shared_routes(per_airline, min_airlines), n)
+    return keep_routes(per_airline, chosen).select("route", *ROUTE, "airline", "price")
 
 
 def cheapest_airline_per_route(history: DataFrame) -> DataFrame:

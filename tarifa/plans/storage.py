@@ -129,3 +129,30 @@ class PartitionedFareHistory:
             .partitionBy("scrape_date")
             .parquet(self.path)
         )
+
+
+def create_fares_table(spark: SparkSession, name: str, location: str) -> None:
+    """Create an empty production fare table; ``last_update`` defaults to the load time.
+
+    Parquet tables accept NOT NULL without enforcing it, so writers check the
+    stamp themselves (``require_stamps``).
+    """
+    spark.sql(
+        f"CREATE TABLE {name} (departure_city STRING, arrival_city STRING, scrape_date DATE, "
+        "departure_date DATE, departure_date_distance INT, departure_time STRING, arrival_time STRING, "
+        "airline STRING, stops STRING, price INT, last_update TIMESTAMP_NTZ DEFAULT localtimestamp()) "
+        f"USING parquet LOCATION '{location}'"
+    )
+
+
+def set_table_description(spark: SparkSession, name: str, text: str) -> None:
+    """Attach a description to a catalog table."""
+    escaped = text.replace("'", "\\'")
+    spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> None:
+    """Drop table ``name`` if present and recreate it from ``df`` at a fresh ``location``."""
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
