@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tarifa import schemas
 from tarifa.operators.cleaning import as_business_columns, type_as_stored
+from tarifa.session import materialize
 
 KEYS = [f"m_{c}" for c in schemas.BUSINESS_COLUMNS]
 
@@ -107,22 +108,13 @@ def prepared_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.select("*", *_key_columns(keys))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
-
-    A batch is read by several steps of a load; computing it once keeps the
-    cleaning out of every later step, and a lost executor recomputes nothing.
-    """
-    return df.checkpoint(eager=True)
-
-
 def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column) -> DataFrame:
     """The history after merging the distinct cleaned rows of one batch (production rule).
 
     Raises ``AmbiguousMatchError`` before anything is written when two source
     rows match one history row.  Callers skip the write when the batch is empty.
     """
-    source = materialize(prepared_source(clean))
+    source = materialize(prepared_source(clean), "batch-source")
     counts = source_key_counts(source)
     candidates, untouched = split_candidates(history, source)
     if not ambiguous_keys(candidates, counts).isEmpty():
@@ -190,7 +182,7 @@ def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     The history is first reduced to one row per match key with its row count,
     so the join moves keys, not stored rows.
     """
-    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)))
+    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)), "batch-sources")
     source_rows = source.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))
     counts = source_key_counts(source, keep=("batch_id",))
     history_counts = (
@@ -212,7 +204,7 @@ def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
 
 def ambiguous_matches(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch, the distinct history business values that two or more source rows match."""
-    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)))
+    source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)), "batch-sources")
     multi = source_key_counts(source, keep=("batch_id",)).filter(F.col("source_matches") >= 2)
     values = (
         history.select(*schemas.BUSINESS_COLUMNS).distinct().select(*schemas.BUSINESS_COLUMNS, *history_match_keys())
@@ -340,3 +332,55 @@ def reconcile_sql(clean_sql: str) -> str:
         "CAST(coalesce(m.missing_rows, 0) AS BIGINT) AS missing_rows, coalesce(m.missing_rows, 0) = 0 AS complete "
         "FROM cb LEFT JOIN m USING (batch_id)"
     )
+
+
+def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int | None]:
+    """The result of merging many batches one after another, computed in one pass.
+
+    ``clean`` holds cleaned rows with ``seq`` (1, 2, ... in load order) and
+    ``stamp`` (the load stamp of that batch).  Loading batch after batch
+    under the production rule has a closed form: a source row is inserted
+    unless an earlier load (or the starting history) already stored a row
+    with its match key, and a stored row's final stamp is that of the last
+    later batch whose rows match it.  So the whole sequence is a few
+    aggregates and joins over all batches at once.
+
+    Returns the history after every batch before the first one that would
+    fail the ambiguity rule, and that batch's ``seq`` (None when none fails);
+    the caller skips it and continues from the returned history.
+    """
+    source = materialize(prepared_source(clean, keep=("seq", "stamp")), "ordered-sources")
+    typed_keys = [F.col(k) for k in KEYS[:-1]] + [F.col("price").cast("double").alias("m_price")]
+    events = (
+        keyed_history(history)
+        .filter(_all_keys_present())
+        .select(*KEYS, F.lit(0).alias("seq"))
+        .unionByName(source.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present()))
+    )
+    first = events.groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
+    multi = source_key_counts(source, keep=("seq",)).filter(F.col("source_matches") >= 2)
+    failing = multi.join(first, KEYS).filter(F.col("first_seq") < F.col("seq")).agg(F.min("seq")).first()[0]
+    segment = source if failing is None else source.filter(F.col("seq") < failing)
+
+    last_match = (
+        segment.filter(_all_keys_present())
+        .groupBy(*KEYS)
+        .agg(F.max(F.struct(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp"))).alias("last"))
+    )
+    kept = keyed_history(history).join(last_match, KEYS, "left").select(
+        *schemas.BUSINESS_COLUMNS,
+        F.coalesce(F.col("last.match_stamp"), F.col("last_update")).alias("last_update"),
+    )
+    inserted = (
+        segment.filter(~F.col("rejected"))
+        .join(first, KEYS, "left")
+        .filter(F.col("first_seq").isNull() | (F.col("first_seq") == F.col("seq")))
+        .select(*schemas.BUSINESS_COLUMNS, "seq", "stamp", *typed_keys)
+    )
+    stamped = inserted.join(last_match, KEYS, "left").select(
+        *schemas.BUSINESS_COLUMNS,
+        F.when(F.col("last.match_seq") > F.col("seq"), F.col("last.match_stamp"))
+        .otherwise(F.col("stamp"))
+        .alias("last_update"),
+    )
+    return kept.unionByName(stamped), failing

@@ -27,49 +27,70 @@ REASON_CODES = [
 ]
 
 
-def _present_but_unread(raw: Column, cleaned: Column) -> Column:
-    return raw.isNotNull() & cleaned.isNull()
+def _with_rule_parts(raw: DataFrame) -> DataFrame:
+    """Raw rows with the cleaned values the rules compare against, each computed once."""
+    parts = raw.select(
+        "*",
+        fn.clock_text("departure_time").alias("_dep_clock"),
+        fn.clock_text("arrival_time").alias("_arr_clock"),
+        fn.day_first_date("scrape_date").alias("_scrape_date"),
+        fn.day_first_date("departure_date").alias("_departure_date"),
+        fn.price_value("price").alias("_price"),
+    )
+    hours = parts.select(
+        "*", fn.clock_hour("_dep_clock").alias("_dep_hour"), fn.clock_hour("_arr_clock").alias("_arr_hour")
+    )
+    return hours.select(
+        "*",
+        fn.clean_clock_from("departure_time", "_dep_clock", "_dep_hour").alias("_dep_clean"),
+        fn.clean_clock_from("arrival_time", "_arr_clock", "_arr_hour").alias("_arr_clean"),
+    )
 
 
-def rule_breaks(raw: DataFrame) -> Column:
-    """The sorted distinct codes of the cleaning rules a raw row breaks (empty when none).
+def rule_breaks() -> Column:
+    """The sorted distinct codes of the cleaning rules a row breaks (empty when none).
 
-    lead_missing and stops_missing are the rows the cleaning filter drops;
-    the bad_* codes are texts the cleaning turns into NULL (a departure time
-    with no clock counts, a digit-free arrival does not, since it falls back
-    to the departure); too_long is a city, airline or price over 30 characters.
+    Evaluated over ``_with_rule_parts``.  lead_missing and stops_missing are
+    the rows the cleaning filter drops; the bad_* codes are texts the
+    cleaning turns into NULL (a departure time with no clock counts, a
+    digit-free arrival does not, since it falls back to the departure);
+    too_long is a city, airline or price over 30 characters.
     """
     lead = F.col("departure_date_distance")
     dep = F.col("departure_time")
     arr = F.col("arrival_time")
-    dep_clock = fn.clean_clock(dep)
     long_text = F.lit(False)
     for c in ["departure_city", "arrival_city", "airline", "price"]:
         long_text = long_text | F.coalesce(F.length(c) > schemas.TEXT_WIDTH, F.lit(False))
     checks = {
         "lead_missing": lead.isNull() | ~F.coalesce(fn.has_non_digit(lead), F.lit(False)),
         "stops_missing": F.col("stops").isNull(),
-        "bad_scrape_date": _present_but_unread(F.col("scrape_date"), fn.day_first_date("scrape_date")),
-        "bad_departure_date": _present_but_unread(F.col("departure_date"), fn.day_first_date("departure_date")),
-        "bad_departure_time": dep.isNotNull() & (~fn.has_digit(dep) | dep_clock.isNull()),
-        "bad_arrival_time": arr.isNotNull() & fn.has_digit(arr) & fn.clean_clock(arr).isNull(),
-        "bad_price": _present_but_unread(F.col("price"), fn.price_value("price")),
+        "bad_scrape_date": F.col("scrape_date").isNotNull() & F.col("_scrape_date").isNull(),
+        "bad_departure_date": F.col("departure_date").isNotNull() & F.col("_departure_date").isNull(),
+        "bad_departure_time": dep.isNotNull() & (~fn.has_digit(dep) | F.col("_dep_clean").isNull()),
+        "bad_arrival_time": arr.isNotNull() & fn.has_digit(arr) & F.col("_arr_clean").isNull(),
+        "bad_price": F.col("price").isNotNull() & F.col("_price").isNull(),
         "too_long": long_text,
     }
     flagged = [F.when(checks[code], F.lit(code)) for code in REASON_CODES]
     return F.array_sort(F.array_compact(F.array(*flagged)))
 
 
+def _marked(raw: DataFrame) -> DataFrame:
+    cols = [c for c in raw.columns]
+    return _with_rule_parts(raw).select(*cols, rule_breaks().alias("reasons"))
+
+
 def validate_raw_fares(raw: DataFrame) -> DataFrame:
     """Raw rows breaking at least one cleaning rule, unchanged, with their reasons."""
     cols = ["batch_id"] if "batch_id" in raw.columns else []
-    marked = raw.withColumn("reasons", rule_breaks(raw))
+    marked = _marked(raw)
     return marked.filter(F.size("reasons") > 0).select(*cols, *schemas.RAW_COLUMNS, "reasons")
 
 
 def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows breaking no rule, rows breaking some rule with ``reasons``), from one rule evaluation."""
-    marked = raw.withColumn("reasons", rule_breaks(raw))
+    marked = _marked(raw)
     good = marked.filter(F.size("reasons") == 0).drop("reasons")
     bad = marked.filter(F.size("reasons") > 0)
     return good, bad

@@ -367,7 +367,7 @@ def replay_all_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = VersionedTable(spark, unique_name("fare_history_replay"), f"{new_work_dir(spark, 'replay')}/fare_history")
     table.create(L.empty_history(spark))
     ids = L.ordered_batch_ids(lake.scrape_batches)
-    L.load_in_order(table, _landed(lake), ids, latest_arrival(lake))
+    L.load_all_in_order(table, _landed(lake), ids, latest_arrival(lake))
     return table.read()
 
 

@@ -6,11 +6,15 @@ history, and publish the result as a new table version.  A load that finds
 two source rows matching one history row raises before writing, so the
 table is left exactly as it was.
 
-Loads of several batches run one after another in arrival order, each
-starting from the table the previous one published, and every attempt is
-appended to the load log (running at start, then committed or failed).  A
+Loads of several batches behave as if run one after another in arrival
+order, each starting from the table the previous one published, and every
+attempt is appended to the load log (running, then committed or failed).  A
 restart therefore loads exactly the batches the log does not show as
-committed.
+committed.  ``load_all_in_order`` computes that sequence in one pass per
+stretch of mergeable batches instead of one merge per batch, so a replay of
+thousands of batches rewrites the history a handful of times, not thousands.
+``load_in_order`` is the literal one-after-another form, kept as the
+reference the one-pass loader is tested against.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import types as T
 from tarifa import schemas
 from tarifa.operators import batches as B
 from tarifa.operators.cleaning import clean_fares
-from tarifa.operators.merge import AmbiguousMatchError, merge_batch, merge_batch_idempotent
+from tarifa.operators.merge import AmbiguousMatchError, merge_batch, merge_batch_idempotent, merge_in_order
 from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps
 
 LOG_SCHEMA = T.StructType(
@@ -142,6 +146,58 @@ def load_in_order(
     return outcomes
 
 
+def load_all_in_order(
+    table: VersionedTable,
+    landed: LandedBatches,
+    batch_ids: list[int],
+    stamp: datetime,
+    log: LoadLog | None = None,
+    target: str = B.HISTORY_TABLE,
+    first_run_id: int = 1,
+) -> dict[int, str]:
+    """Load the batches in the given order with the same result as one load after another.
+
+    All batches up to the first one that would fail are merged in one pass
+    (``merge_in_order``) and published as one new version; a failing batch
+    is skipped, as a sequential load would leave the table unchanged, and
+    the pass continues after it.  The log gets a running and a final row per
+    batch.
+    """
+    spark = table.spark
+    outcomes: dict[int, str] = {}
+    remaining = list(batch_ids)
+    run_id = first_run_id
+    while remaining:
+        started = datetime.now()
+        order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(remaining)], "batch_id BIGINT, seq INT")
+        ids = order.select("batch_id")
+        rows = B.batch_raw_rows(
+            landed.batches.join(ids, "batch_id", "left_semi"),
+            landed.raw_rows.join(ids, "batch_id", "left_semi"),
+            landed.file_lines.join(ids, "batch_id", "left_semi"),
+        )
+        # One row per batch in the load order: bounded by the batch count, so broadcast.
+        clean = clean_fares(rows, keep=("batch_id",)).join(F.broadcast(order), "batch_id")
+        clean = clean.withColumn("stamp", F.lit(stamp).cast("timestamp_ntz")).drop("batch_id")
+        merged, failing = merge_in_order(table.read(), clean)
+        done = remaining if failing is None else remaining[: failing - 1]
+        if done:
+            table.publish(require_stamps(merged))
+        finished = datetime.now()
+        for batch_id in done:
+            outcomes[batch_id] = "committed"
+        if failing is not None:
+            outcomes[remaining[failing - 1]] = "failed"
+        if log is not None:
+            for batch_id in remaining[: len(done) + (failing is not None)]:
+                status = outcomes[batch_id]
+                log.append(run_id, batch_id, target, started, None, "running")
+                log.append(run_id + 1, batch_id, target, started, finished, status)
+                run_id += 2
+        remaining = [] if failing is None else remaining[failing:]
+    return outcomes
+
+
 def resume_loads(
     table: VersionedTable,
     landed: LandedBatches,
@@ -153,7 +209,7 @@ def resume_loads(
     pending = landed.batches.join(B.committed_batches(load_log.read(), target), "batch_id", "left_anti")
     ids = ordered_batch_ids(pending)
     next_run = load_log.read().agg(F.max("run_id")).first()[0] or 0
-    return load_in_order(table, landed, ids, stamp, load_log, target, first_run_id=next_run + 1)
+    return load_all_in_order(table, landed, ids, stamp, load_log, target, first_run_id=next_run + 1)
 
 
 def empty_history(spark: SparkSession) -> DataFrame:

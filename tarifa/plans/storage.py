@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -24,28 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, shared by all executors.
-
-    A local session without one gets a temporary folder; a cluster session
-    without one is an error, since a machine-local folder would not be
-    visible to executors on other hosts.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarifa-checkpoints-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
-def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder for one run of a job."""
-    return f"{shared_root(spark)}/tarifa-work/{label}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+from tarifa.session import new_work_dir, shared_root
 
 
 def unique_name(label: str) -> str:

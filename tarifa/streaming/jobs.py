@@ -20,6 +20,7 @@ from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
 from tarifa.operators.merge import AmbiguousMatchError, merge_batch
 from tarifa.plans.storage import VersionedTable, new_work_dir, require_stamps, unique_name
+from tarifa.session import materialize
 from tarifa.sources.tables import FareLake
 from tarifa.streaming.landing import land_batches, read_landed_stream
 
@@ -221,7 +222,7 @@ def stream_fare_loads(
                 merged = merge_batch(history, clean, row.received_at)
             except AmbiguousMatchError:
                 continue
-            history = require_stamps(merged).checkpoint(eager=True)
+            history = materialize(require_stamps(merged), "stream-history")
             published = True
         if published:
             path = f"{table.root}/{marker}"

@@ -121,3 +121,50 @@ def test_committed_batches_are_not_pending(spark, odd):
     committed = {r.batch_id for r in B.committed_batches(lake.load_log).collect()}
     assert not pending & committed
     assert pending | committed == {r.batch_id for r in lake.scrape_batches.collect()}
+
+
+def _made_up_lake(spark):
+    """Four made-up batches; batches 2 and 4 hold two spellings of one stored clock, so they cannot merge."""
+    import datetime as dt
+
+    batches = spark.createDataFrame(
+        [(b, f"landing/f{b}.parquet", "s", "parquet", dt.datetime(2020, 1, b), None) for b in (1, 2, 3, 4)],
+        "batch_id BIGINT, source_file STRING, scraper STRING, file_format STRING, received_at TIMESTAMP_NTZ, declared_rows INT",
+    )
+
+    def raw(batch, dep, arr, price="99.00", airline="Aerlinde"):
+        return ("Berlin", "Dresden", "18.10.2019", "25.10.2019", "1 week", dep, arr, airline, "direct", price, batch)
+
+    rows = [
+        raw(1, "18:30", "18:30"),
+        raw(1, "7:00am", "8:00am", "55.50"),
+        raw(2, "6:30pm", None),
+        raw(2, "18:30", "18:30"),
+        raw(2, "9:00am", "10:00am", "70.00"),
+        raw(3, "18:30", "18:30"),
+        raw(3, "7:00am", "8:00am", "55.00"),
+        raw(3, "7:00am", "8:00am", "55.50"),
+        raw(4, "6:30pm", None),
+        raw(4, "18:30", "18:30"),
+    ]
+    raw_rows = spark.createDataFrame(rows, schemas.RAW_ROWS_SCHEMA)
+    lines = spark.createDataFrame([], "batch_id BIGINT, line_no INT, line STRING")
+    return L.LandedBatches(batches, raw_rows, lines)
+
+
+def test_one_pass_load_equals_one_after_another(spark):
+    import datetime as dt
+
+    landed = _made_up_lake(spark)
+    stamp = dt.datetime(2020, 2, 1)
+    one_by_one = VersionedTable(spark, unique_name("seq"), new_work_dir(spark, "seq"))
+    one_pass = VersionedTable(spark, unique_name("pass"), new_work_dir(spark, "pass"))
+    one_by_one.create(L.empty_history(spark))
+    one_pass.create(L.empty_history(spark))
+    first = L.load_in_order(one_by_one, landed, [1, 2, 3, 4], stamp)
+    log = L.LoadLog(spark, f"{new_work_dir(spark, 'log')}/load_log")
+    second = L.load_all_in_order(one_pass, landed, [1, 2, 3, 4], stamp, log)
+    assert first == second == {1: "committed", 2: "failed", 3: "committed", 4: "failed"}
+    assert rows_of_spark(one_by_one.read()) == rows_of_spark(one_pass.read())
+    finals = sorted((r.batch_id, r.status) for r in log.read().filter("status <> 'running'").collect())
+    assert finals == [(1, "committed"), (2, "failed"), (3, "committed"), (4, "failed")]
