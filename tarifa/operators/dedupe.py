@@ -1,26 +1,23 @@
 """Duplicate handling for cleaned batches and for the stored history.
 
 Exact duplicates are removed with an aggregate on all value columns rather
-than a numbered window: the aggregate collapses copies inside each map task
-before the shuffle, so a value repeated a million times moves once per task,
-while a window would pull every copy of a hot value into one task.  Grouping
-treats NULLs as equal, which is the deduplication rule.
+than by numbering rows in a window and deleting numbers above 1: the
+ordering column of that numbering is itself one of the compared columns, so
+the copies of a group are identical and keeping one per group is the same
+result.  The aggregate collapses copies inside each map task before the
+shuffle, so a value repeated a million times moves once per task, while a
+window would pull every copy of a hot value into one task.  Grouping treats
+NULLs as equal, which is the deduplication rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import schemas
 
 
-def number_duplicates(df: DataFrame, keys: list[str], order_by: str = "scrape_date") -> DataFrame:
-    """Rows numbered within groups of equal ``keys``, newest ``order_by`` first (``row_num``)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc())
-    return df.withColumn("row_num", F.row_number().over(w))
-
-
 def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per distinct value of ``keys`` (all columns by default), NULLs equal."""
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()

@@ -25,7 +25,8 @@ from tarifa.operators import regression as R
 from tarifa.operators import reports as RP
 from tarifa.operators import sketches as S
 from tarifa.plans import loading as L
-from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, new_work_dir, unique_name
+from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, unique_name
+from tarifa.session import new_work_dir
 from tarifa.sources import csv_files as CSV
 from tarifa.sources.tables import FareLake
 

@@ -176,8 +176,7 @@ def load_all_in_order(
             landed.raw_rows.join(ids, "batch_id", "left_semi"),
             landed.file_lines.join(ids, "batch_id", "left_semi"),
         )
-        # One row per batch in the load order: bounded by the batch count, so broadcast.
-        clean = clean_fares(rows, keep=("batch_id",)).join(F.broadcast(order), "batch_id")
+        clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
         clean = clean.withColumn("stamp", F.lit(stamp).cast("timestamp_ntz")).drop("batch_id")
         merged, failing = merge_in_order(table.read(), clean)
         done = remaining if failing is None else remaining[: failing - 1]

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-from tarifa.session import new_work_dir, shared_root
 
 
 def unique_name(label: str) -> str:

@@ -19,8 +19,8 @@ from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
 from tarifa.operators.merge import AmbiguousMatchError, merge_batch
-from tarifa.plans.storage import VersionedTable, new_work_dir, require_stamps, unique_name
-from tarifa.session import materialize
+from tarifa.plans.storage import VersionedTable, require_stamps, unique_name
+from tarifa.session import materialize, new_work_dir
 from tarifa.sources.tables import FareLake
 from tarifa.streaming.landing import land_batches, read_landed_stream
 

@@ -12,7 +12,8 @@ from tarifa.operators import batches as B
 from tarifa.operators.merge import AmbiguousMatchError
 from tarifa.plans import jobs
 from tarifa.plans import loading as L
-from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, new_work_dir, unique_name
+from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, unique_name
+from tarifa.session import new_work_dir
 from tarifa.sources.tables import FareLake
 from tarifa.streaming import jobs as streams
 from tarifa.streaming.landing import land_batches

@@ -12,7 +12,10 @@ def plan_text(df) -> str:
 
 
 def test_cleaning_has_no_exchange(spark, sf0001):
-    plan = plan_text(jobs.clean_fares_job(spark, sf0001))
+    from tarifa.operators.cleaning import clean_fares
+    from tarifa.sources.tables import read_table
+
+    plan = plan_text(clean_fares(read_table(spark, sf0001, "raw_fare_rows")))
     assert "Exchange" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 

@@ -8,14 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-from tarifa.plans.storage import (
-    VersionedTable,
-    create_fares_table,
-    new_work_dir,
-    require_stamps,
-    set_table_description,
-    unique_name,
-)
+from tarifa.plans.storage import VersionedTable, create_fares_table, require_stamps, set_table_description, unique_name
+from tarifa.session import new_work_dir
 
 
 def test_fares_table_stamps_rows_by_default(spark):
