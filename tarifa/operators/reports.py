@@ -81,6 +81,13 @@ def avg_price_by_departure_date(history: DataFrame) -> DataFrame:
     )
 
 
+def avg_price_by_departure_weekday(history: DataFrame) -> DataFrame:
+    """Mean price and row count per ISO weekday of departure (1 Monday ... 7 Sunday)."""
+    dated = _keys_present(history, ["departure_date"])
+    weekday = (F.weekday("departure_date") + 1).cast("int").alias("departure_weekday")
+    return mean_price(dated.select(weekday, "price"), ["departure_weekday"], with_count=True)
+
+
 def route_price_matrix(history: DataFrame, arrivals: list[str] | None = None) -> DataFrame:
     """Mean prices pivoted to departure cities × arrival cities, the heatmap's data.
 
@@ -324,6 +331,10 @@ PRICE_QUARTILES_BY_ROUTE_SQL = (
     "SELECT departure_city, arrival_city, CAST(price AS DOUBLE) AS p FROM fare_history "
     "WHERE departure_city IS NOT NULL AND arrival_city IS NOT NULL) GROUP BY ALL"
 )
+AVG_PRICE_BY_DEPARTURE_WEEKDAY_SQL = (
+    "SELECT CAST(isodow(departure_date) AS INTEGER) AS departure_weekday, avg(CAST(price AS DOUBLE)) AS price, "
+    "count(*) AS row_count FROM fare_history WHERE departure_date IS NOT NULL GROUP BY ALL"
+)
 AVG_PRICE_BY_AIRLINE_SQL = (
     "SELECT airline, avg(CAST(price AS DOUBLE)) AS price FROM fare_history WHERE airline IS NOT NULL GROUP BY ALL"
 )

@@ -160,6 +160,11 @@ def avg_price_by_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.avg_price_by_airline(_history(spark, tables_dir))
 
 
+def avg_price_by_departure_weekday_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price per weekday of departure."""
+    return RP.avg_price_by_departure_weekday(_history(spark, tables_dir))
+
+
 def route_price_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.route_price_matrix(_history(spark, tables_dir))
 

@@ -169,3 +169,24 @@ def test_one_pass_load_equals_one_after_another(spark):
     assert rows_of_spark(one_by_one.read()) == rows_of_spark(one_pass.read())
     finals = sorted((r.batch_id, r.status) for r in log.read().filter("status <> 'running'").collect())
     assert finals == [(1, "committed"), (2, "failed"), (3, "committed"), (4, "failed")]
+
+
+def test_stream_loads_restart_from_checkpoint(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    present = lake.raw_fare_rows.select("batch_id").distinct()
+    order = [
+        r.batch_id
+        for r in lake.scrape_batches.join(present, "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
+    ]
+    work = new_work_dir(spark, "stream-loads-restart")
+    landing = f"{work}/landing"
+    table = VersionedTable(spark, unique_name("restart"), f"{work}/fare_history")
+    table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
+    arrivals = lake.scrape_batches.select("batch_id", "received_at")
+    raw = lake.raw_fare_rows
+    land_batches(spark, raw.filter(F.col("batch_id").isin(order[:2])), lake.scrape_batches, landing)
+    streams.stream_fare_loads(spark, landing, table, arrivals, work)
+    land_batches(spark, raw.filter(~F.col("batch_id").isin(order[:2])), lake.scrape_batches, landing, first_seq=2)
+    streams.stream_fare_loads(spark, landing, table, arrivals, work)
+    full = streams.stream_fare_loads_job(spark, sf0001)
+    assert rows_of_spark(table.read()) == rows_of_spark(full)

@@ -35,6 +35,7 @@ CASES = {
     "avg_price_by_days_ahead": (jobs.avg_price_by_days_ahead_job, RP.AVG_PRICE_BY_DAYS_AHEAD_SQL),
     "avg_price_by_departure_date": (jobs.avg_price_by_departure_date_job, RP.AVG_PRICE_BY_DEPARTURE_DATE_SQL),
     "avg_price_by_airline": (jobs.avg_price_by_airline_job, RP.AVG_PRICE_BY_AIRLINE_SQL),
+    "avg_price_by_departure_weekday": (jobs.avg_price_by_departure_weekday_job, RP.AVG_PRICE_BY_DEPARTURE_WEEKDAY_SQL),
     "price_stats_by_hour": (jobs.price_stats_by_hour_job, RP.PRICE_STATS_BY_HOUR_SQL),
     "price_quartiles_by_route": (jobs.price_quartiles_by_route_job, RP.PRICE_QUARTILES_BY_ROUTE_SQL),
     "rank_airlines_by_price": (jobs.rank_airlines_by_price_job, RP.RANK_AIRLINES_BY_PRICE_SQL),
