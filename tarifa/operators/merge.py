@@ -125,9 +125,10 @@ def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column)
         *schemas.BUSINESS_COLUMNS,
         F.when(F.col("matched"), _stamp(stamp)).otherwise(F.col("last_update")).alias("last_update"),
     )
-    history_keys = keyed_history(candidates).select(*KEYS).distinct()
+    # Keys of the batch that the history holds: bounded by the batch, never by the history.
+    matched = keyed_history(candidates).select(*KEYS).join(counts.select(*KEYS), KEYS, "left_semi").distinct()
     inserts = (
-        source.join(history_keys, KEYS, "left_anti")
+        source.join(matched, KEYS, "left_anti")
         .filter(~F.col("rejected"))
         .select(*schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update"))
     )
@@ -351,12 +352,13 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int
     """
     source = materialize(prepared_source(clean, keep=("seq", "stamp")), "ordered-sources")
     typed_keys = [F.col(k) for k in KEYS[:-1]] + [F.col("price").cast("double").alias("m_price")]
-    events = (
-        keyed_history(history)
-        .filter(_all_keys_present())
-        .select(*KEYS, F.lit(0).alias("seq"))
-        .unionByName(source.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present()))
+    source_events = source.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present())
+    # Only history keys some source row carries can matter; the others never meet a source row.
+    wanted = source.select(*KEYS).unionByName(source.select(*typed_keys)).filter(_all_keys_present()).distinct()
+    history_events = (
+        keyed_history(history).select(*KEYS).join(wanted, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("seq"))
     )
+    events = history_events.unionByName(source_events)
     first = events.groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
     multi = source_key_counts(source, keep=("seq",)).filter(F.col("source_matches") >= 2)
     failing = multi.join(first, KEYS).filter(F.col("first_seq") < F.col("seq")).agg(F.min("seq")).first()[0]
