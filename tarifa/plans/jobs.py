@@ -65,16 +65,20 @@ def clean_fares_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def write_fare_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every cleaned row, typed as stored, to a snapshot table; over-long rows to a reject table."""
+    """Write every cleaned row, typed as stored, to a snapshot table; over-long rows to a reject table.
+
+    The typed rows are written once, split by the reject flag into two
+    folders, and the snapshot and reject tables are created over them: one
+    pass over the raw rows, no cache.
+    """
     work = new_work_dir(spark, "snapshot")
-    typed = C.type_as_stored(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows)).persist()
-    try:
-        snapshot = VersionedTable(spark, unique_name("fare_snapshot"), f"{work}/snapshot")
-        rejects = VersionedTable(spark, unique_name("fare_snapshot_rejects"), f"{work}/rejects")
-        snapshot.create(typed.filter(~F.col("rejected")).drop("rejected"))
-        rejects.create(typed.filter(F.col("rejected")).drop("rejected"))
-    finally:
-        typed.unpersist()
+    typed = C.type_as_stored(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
+    typed.write.partitionBy("rejected").parquet(f"{work}/typed")
+    schema = ", ".join(f.simpleString().replace(":", " ", 1) for f in typed.drop("rejected").schema.fields)
+    snapshot = VersionedTable(spark, unique_name("fare_snapshot"), f"{work}/snapshot")
+    rejects = VersionedTable(spark, unique_name("fare_snapshot_rejects"), f"{work}/rejects")
+    snapshot.create_at(f"{work}/typed/rejected=false", schema)
+    rejects.create_at(f"{work}/typed/rejected=true", schema)
     return snapshot.read()
 
 

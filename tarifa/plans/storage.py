@@ -63,6 +63,14 @@ class VersionedTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
 
+    def create_at(self, path: str, schema: str | None = None) -> None:
+        """Create the table over Parquet files already written at ``path`` (empty when absent)."""
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(jpath):
+            self.spark.createDataFrame([], schema).write.parquet(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
