@@ -13,8 +13,8 @@ restart therefore loads exactly the batches the log does not show as
 committed.  ``load_all_in_order`` computes that sequence in one pass per
 stretch of mergeable batches instead of one merge per batch, so a replay of
 thousands of batches rewrites the history a handful of times, not thousands.
-``load_in_order`` is the literal one-after-another form, kept as the
-reference the one-pass loader is tested against.
+``load_in_order`` is the literal one-after-another form; the tests check
+the one-pass loader against it.
 """
 
 from __future__ import annotations
