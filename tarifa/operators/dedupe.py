@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import schemas
+from tarifa.operators.ranking import row_number_within_groups
+
+
+def number_duplicates(df: DataFrame, keys: list[str], order_by: str = "scrape_date") -> DataFrame:
+    """Rows numbered within groups that agree on ``keys``, newest ``order_by`` first (``row_num``).
+
+    NULL keys group together.  The numbering spreads a large group over many
+    tasks (see ``row_number_within_groups``); ``deduplicate`` is the cheaper
+    way to keep one row per group.
+    """
+    return row_number_within_groups(df, keys, [F.col(order_by).desc_nulls_last()], "row_num")
 
 
 def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -34,3 +34,45 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local)).cast("int"))
         .drop(part, local, "__offset")
     )
+
+
+def row_number_within_groups(
+    df: DataFrame, keys: list[str], order: list[Column], name: str = "row_num"
+) -> DataFrame:
+    """``df`` with ``name`` numbering rows 1, 2, ... within each group of equal ``keys``, in ``order``.
+
+    A window partitioned by the keys would put a whole group in one task, so
+    a group holding a third of the rows would be numbered by one task.
+    Instead rows are range-sorted by the keys, the order and a per-row
+    tiebreaker (its position in the input), which lets even a group of
+    identical rows span many sorted partitions; each partition numbers its
+    part of the group, and the group's row counts in earlier partitions (one
+    row per group and partition) are added.  Rows equal in keys and order are
+    numbered in input position.
+    """
+    part = "__sorted_partition"
+    tie = "__position"
+    local = "__local_number"
+    with_tie = df.withColumn(tie, F.monotonically_increasing_id())
+    full_order = [*[F.col(k).asc_nulls_first() for k in keys], *order, F.col(tie)]
+    sorted_df = with_tie.orderBy(*full_order).withColumn(part, F.spark_partition_id())
+    numbered = sorted_df.withColumn(
+        local, F.row_number().over(Window.partitionBy(part, *keys).orderBy(*order, F.col(tie)))
+    )
+    sizes = numbered.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("__size"))
+    renamed = [f"__key_{i}" for i in range(len(keys))]
+    offsets = sizes.select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+        F.col(part).alias("__offset_partition"),
+        F.sum("__size")
+        .over(Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__offset"),
+    )
+    cond = F.col(part) == F.col("__offset_partition")
+    for k, r in zip(keys, renamed):
+        cond = cond & F.col(k).eqNullSafe(F.col(r))
+    joined = numbered.join(offsets, cond, "left")
+    return joined.select(
+        *df.columns,
+        (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local)).cast("int").alias(name),
+    )

@@ -134,3 +134,24 @@ def test_summary_counts_match_a_real_merge(spark):
     assert refreshed == summary.refreshed
     assert after.count() == history.count() + summary.inserted
     assert summary.ambiguous is False
+
+
+def test_duplicate_numbering_matches_a_window(spark, sf0001):
+    from pyspark.sql import Window
+
+    from tarifa.operators.cleaning import clean_fares
+    from tarifa.operators.dedupe import number_duplicates
+    from tarifa.sources.tables import FareLake
+
+    clean = clean_fares(FareLake(spark, sf0001).raw_fare_rows).repartition(5)
+    keys = list(schemas.CLEAN_COLUMNS)
+    got = number_duplicates(clean, keys)
+    w = Window.partitionBy(*keys).orderBy(F.col("scrape_date").desc_nulls_last())
+    want = clean.withColumn("row_num", F.row_number().over(w))
+    from conftest import rows_of_spark
+
+    assert rows_of_spark(got) == rows_of_spark(want)
+    hot = spark.createDataFrame([clean_row()] * 40 + [clean_row(price=None)] * 3, schemas.CLEAN_SCHEMA).repartition(6)
+    numbered = number_duplicates(hot, ["departure_city", "price"])
+    counts = {(r.price, r.row_num) for r in numbered.collect()}
+    assert counts == {(99.0, n) for n in range(1, 41)} | {(None, n) for n in range(1, 4)}
