@@ -21,18 +21,27 @@ def filter_valid_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(lead.isNotNull() & fn.has_non_digit(lead) & F.col("stops").isNotNull())
 
 
+def _strict(value: Column, raw: Column, what: str) -> Column:
+    """``value``, but fail the job when non-empty raw text could not be read."""
+    unreadable = raw.isNotNull() & (F.trim(raw) != "") & value.isNull()
+    return F.when(unreadable, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw))).otherwise(value)
+
+
 def clean_fares(
     raw: DataFrame,
     fix_midnight: bool = False,
     arrival_fallback: bool = True,
     keep: tuple[str, ...] = (),
+    on_error: str = "null",
 ) -> DataFrame:
     """Raw fare text to cleaned fare rows, one per usable raw row, repeats kept.
 
     ``fix_midnight`` reads 12 o'clock am times as hour 00, and
     ``arrival_fallback=False`` leaves a missing arrival NULL instead of taking
     the departure text.  Columns named in ``keep`` (such as ``batch_id``) are
-    carried through unchanged after the ten cleaned columns.
+    carried through unchanged after the ten cleaned columns.  With
+    ``on_error="raise"`` a date or clock text that cannot be read fails the
+    job instead of becoming NULL, as a strict database conversion would.
 
     The clocks are computed in three projections (clock text, hour, result)
     so each regular expression runs once per row; the projections still run
@@ -44,6 +53,8 @@ def clean_fares(
         fn.day_first_date("scrape_date").alias("scrape_date"),
         fn.day_first_date("departure_date").alias("departure_date"),
         fn.lead_time_days("departure_date_distance").alias("departure_date_distance"),
+        F.col("scrape_date").alias("_raw_scrape_date"),
+        F.col("departure_date").alias("_raw_departure_date"),
         F.col("departure_time").alias("_dep"),
         F.col("arrival_time").alias("_arr"),
         fn.clock_text("departure_time").alias("_dep_clock"),
@@ -58,16 +69,26 @@ def clean_fares(
     )
     arrival_missing = F.col("_arr").isNull() | ~fn.has_digit("_arr")
     fallback = F.col("_dep") if arrival_fallback else F.lit(None).cast("string")
+    departure = fn.clean_clock_from("_dep", "_dep_clock", "_dep_hour", fix_midnight)
+    arrival = F.when(arrival_missing, fallback).otherwise(
+        fn.clean_clock_from("_arr", "_arr_clock", "_arr_hour", fix_midnight)
+    )
+    scrape, flown = F.col("scrape_date"), F.col("departure_date")
+    if on_error == "raise":
+        departure = _strict(departure, F.col("_dep"), "departure time")
+        arrival = _strict(arrival, F.col("_arr"), "arrival time")
+        scrape = _strict(scrape, F.col("_raw_scrape_date"), "scrape date")
+        flown = _strict(flown, F.col("_raw_departure_date"), "departure date")
+    elif on_error != "null":
+        raise ValueError("on_error must be 'null' or 'raise'")
     return hours.select(
         "departure_city",
         "arrival_city",
-        "scrape_date",
-        "departure_date",
+        scrape.alias("scrape_date"),
+        flown.alias("departure_date"),
         "departure_date_distance",
-        fn.clean_clock_from("_dep", "_dep_clock", "_dep_hour", fix_midnight).alias("cleaned_departure_time"),
-        F.when(arrival_missing, fallback)
-        .otherwise(fn.clean_clock_from("_arr", "_arr_clock", "_arr_hour", fix_midnight))
-        .alias("cleaned_arrival_time"),
+        departure.alias("cleaned_departure_time"),
+        arrival.alias("cleaned_arrival_time"),
         "airline",
         "stops",
         "price",

@@ -203,3 +203,19 @@ def test_price_column_is_finite(spark, odd):
 
     out = clean_fares(FareLake(spark, odd).raw_fare_rows)
     assert out.filter(F.isnan("price") | (F.abs("price") == float("inf"))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "field, value",
+    [("scrape_date", "31.02.2020"), ("departure_date", "2019-12-01"), ("departure_time", "25:00"), ("arrival_time", "6pm")],
+)
+def test_strict_mode_fails_on_unreadable_text(spark, field, value):
+    raw = _rows(spark, field, [value])
+    assert clean_fares(raw).count() == 1
+    with pytest.raises(Exception, match="unreadable"):
+        clean_fares(raw, on_error="raise").collect()
+
+
+def test_strict_mode_accepts_readable_and_empty_text(spark):
+    raw = _rows(spark, "scrape_date", ["", None, "5.1.2020"])
+    assert clean_fares(raw, on_error="raise").count() == 3
