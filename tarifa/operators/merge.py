@@ -170,7 +170,7 @@ def merge_batch_idempotent(history: DataFrame, clean: DataFrame, stamp: datetime
         *[candidates[c] for c in schemas.BUSINESS_COLUMNS],
         F.when(F.col("matched"), _stamp(stamp)).otherwise(candidates["last_update"]).alias("last_update"),
     )
-    existing = candidates.select(*schemas.BUSINESS_COLUMNS).distinct()
+    existing = candidates.select(*schemas.BUSINESS_COLUMNS)
     inserts = typed.join(existing, null_safe_on(typed, existing, schemas.BUSINESS_COLUMNS), "left_anti").select(
         *schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update")
     )
@@ -207,8 +207,13 @@ def ambiguous_matches(history: DataFrame, clean_with_batch: DataFrame) -> DataFr
     """Per batch, the distinct history business values that two or more source rows match."""
     source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)), "batch-sources")
     multi = source_key_counts(source, keep=("batch_id",)).filter(F.col("source_matches") >= 2)
+    # Only history rows whose key two source rows share can be ambiguous; keep those before
+    # taking distinct values, so the history is filtered, not deduplicated as a whole.
     values = (
-        history.select(*schemas.BUSINESS_COLUMNS).distinct().select(*schemas.BUSINESS_COLUMNS, *history_match_keys())
+        keyed_history(history)
+        .join(multi.select(*KEYS), KEYS, "left_semi")
+        .select(*schemas.BUSINESS_COLUMNS, *KEYS)
+        .distinct()
     )
     return multi.join(values, KEYS).select("batch_id", *schemas.BUSINESS_COLUMNS, "source_matches")
 
@@ -216,7 +221,7 @@ def ambiguous_matches(history: DataFrame, clean_with_batch: DataFrame) -> DataFr
 def missing_from_history(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch: distinct typed source rows, and how many equal no history row (NULLs equal)."""
     typed = typed_distinct_source(clean_with_batch, keep=("batch_id",))
-    stored = history.select(*schemas.BUSINESS_COLUMNS).distinct()
+    stored = history.select(*schemas.BUSINESS_COLUMNS)
     missing = typed.join(stored, null_safe_on(typed, stored, schemas.BUSINESS_COLUMNS), "left_anti")
     total = typed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))
     lost = missing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("missing_rows"))

@@ -155,3 +155,17 @@ def test_duplicate_numbering_matches_a_window(spark, sf0001):
     numbered = number_duplicates(hot, ["departure_city", "price"])
     counts = {(r.price, r.row_num) for r in numbered.collect()}
     assert counts == {(99.0, n) for n in range(1, 41)} | {(None, n) for n in range(1, 4)}
+
+
+def test_ambiguous_history_rows_are_found(spark):
+    from tarifa.operators.merge import ambiguous_matches
+
+    stored = merge_batch(empty_history(spark), spark.createDataFrame([clean_row(dep="18:30", arr="18:30")], schemas.CLEAN_SCHEMA), T1)
+    stored = stored.unionByName(stored).checkpoint()
+    # Made-up batch 9: one arrival fell back to the departure text, the other is the same clock.
+    rows = [clean_row(dep="18:30", arr="6:30pm"), clean_row(dep="18:30", arr="18:30"), clean_row(dep="7:00am")]
+    batch = spark.createDataFrame(rows, schemas.CLEAN_SCHEMA).withColumn("batch_id", F.lit(9))
+    found = ambiguous_matches(stored, batch).collect()
+    assert [(r.batch_id, r.arrival_time, r.source_matches) for r in found] == [(9, "18:30:00", 2)]
+    summary = merge_summary(stored, batch).first()
+    assert summary.ambiguous is True and summary.refreshed == 2 and summary.inserted == 1
