@@ -26,16 +26,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
+    """``df`` spread over ``min_partitions`` tasks (default: the session's parallelism) when it scans in far fewer.
 
     Parsing fare text is CPU-heavy.  A lake of many files already scans in
     many tasks and is returned unchanged; a table stored as a few large row
-    groups would otherwise be parsed by a few tasks, so it is redistributed
-    round-robin first.
+    groups would be parsed by a few tasks while most cores idle, so it is
+    redistributed round-robin first.  Only a scan using less than half the
+    cores is spread, so a large table is never reshuffled for a small gain.
     """
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    if 2 * df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted)
 
