@@ -177,7 +177,7 @@ def load_all_in_order(
             landed.file_lines.join(ids, "batch_id", "left_semi"),
         )
         clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
-        clean = clean.withColumn("stamp", F.lit(stamp).cast("timestamp_ntz")).drop("batch_id")
+        clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
         merged, failing = merge_in_order(table.read(), clean)
         done = remaining if failing is None else remaining[: failing - 1]
         if done:
