@@ -77,13 +77,6 @@ def split_candidates(history: DataFrame, dates: DataFrame) -> tuple[DataFrame, D
     return history.join(small, "scrape_date", "left_semi"), history.join(small, "scrape_date", "left_anti")
 
 
-def typed_inserts(source: DataFrame, stamp: datetime | Column) -> DataFrame:
-    """Source rows typed as stored, over-long rows rejected, stamped."""
-    stamp_col = _stamp(stamp)
-    typed = as_business_columns(type_as_stored(source)).filter(~F.col("rejected"))
-    return typed.select(*schemas.BUSINESS_COLUMNS, stamp_col.alias("last_update"))
-
-
 def _stamp(stamp: datetime | Column) -> Column:
     """A load stamp as a zone-free timestamp; parsed from text so no time zone shifts it."""
     return stamp if isinstance(stamp, Column) else F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")

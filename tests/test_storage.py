@@ -36,3 +36,17 @@ def test_failed_publish_leaves_the_table_intact(spark):
     assert table.read().collect()[0].last_update == dt.datetime(2020, 1, 1)
     table.publish(table.read().withColumn("price", F.lit(100)))
     assert table.read().first().price == 100
+
+
+def test_replace_table_and_scans(spark, sf0001):
+    from tarifa.operators.batches import batch_row_count
+    from tarifa.plans.storage import replace_table
+    from tarifa.sources.tables import FareLake, scan_fares
+
+    lake = FareLake(spark, sf0001)
+    history = scan_fares(lake.fare_history)
+    assert history.columns == schemas.BUSINESS_COLUMNS
+    name = unique_name("replaced")
+    replace_table(spark, history.limit(3), name, f"{new_work_dir(spark, 'replace')}/v1")
+    replace_table(spark, history.limit(5), name, f"{new_work_dir(spark, 'replace')}/v2")
+    assert batch_row_count(spark.table(name)).first().row_count == 5
