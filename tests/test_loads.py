@@ -190,3 +190,15 @@ def test_stream_loads_restart_from_checkpoint(spark, sf0001):
     streams.stream_fare_loads(spark, landing, table, arrivals, work)
     full = streams.stream_fare_loads_job(spark, sf0001)
     assert rows_of_spark(table.read()) == rows_of_spark(full)
+
+
+def test_daily_refresh_reports_match_the_loaded_history(spark, sf0001):
+    from tarifa.operators import reports as RP
+
+    lake = FareLake(spark, sf0001)
+    summary = {r.report: r for r in jobs.daily_fare_refresh_job(spark, sf0001).collect()}
+    resumed = jobs.resume_fare_loads_job(spark, sf0001)
+    assert summary["avg_price_by_route"].row_count == RP.avg_price_by_route(resumed).count()
+    written = spark.read.parquet(summary["price_stats_by_hour"].location)
+    assert rows_of_spark(written) == rows_of_spark(RP.price_stats_by_hour(resumed))
+    assert lake.fare_history.count() <= resumed.count()

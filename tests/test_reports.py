@@ -153,3 +153,41 @@ def test_collinear_features_fail(spark):
     rows = [("A", "B", dt.date(2019, 10, 18), dt.date(2019, 10, 25), 7, "07:00:00", "08:00:00", "X", "1", p, T) for p in (10, 20, 30)]
     with pytest.raises(R.CollinearFeaturesError):
         R.fit_price_regression(spark.createDataFrame(rows, schemas.STORED_SCHEMA))
+
+
+def test_matrix_cells_are_route_means(spark, sf0001):
+    h = FareLake(spark, sf0001).fare_history
+    means = {(r.departure_city, r.arrival_city): r.price for r in RP.avg_price_by_route(h).collect() if r.price is not None}
+    matrix = RP.route_price_matrix(h).collect()
+    cells = {}
+    for row in matrix:
+        d = row.asDict()
+        dep = d.pop("departure_city")
+        for arr, v in d.items():
+            if v is not None:
+                cells[(dep, arr)] = v
+    assert cells == pytest.approx(means)
+
+
+def test_preview_rows_come_from_the_table(spark, odd):
+    from conftest import rows_of_spark
+    from tarifa.plans import jobs
+
+    table = rows_of_spark(FareLake(spark, odd).fare_history)
+    preview = rows_of_spark(jobs.fare_table_preview_job(spark, odd))
+    assert sum(preview.values()) == 2
+    assert not (preview - table)
+
+
+def test_approximate_hour_statistics(spark, sf001):
+    h = FareLake(spark, sf001).fare_history
+    exact = {r.departure_hour: r for r in RP.price_stats_by_hour(h).collect()}
+    prices = {}
+    for r in RP.hours_of(h).filter(F.col("price").isNotNull()).collect():
+        prices.setdefault(r.departure_hour, []).append(float(r.price))
+    for r in S.approx_hour_price_stats(h).collect():
+        e, vals = exact[r.departure_hour], prices[r.departure_hour]
+        assert (r["count"], r["min"], r["max"]) == (e["count"], e["min"], e["max"])
+        assert r.mean == pytest.approx(e.mean)
+        for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert _acceptable(vals, p, v, len(vals))
