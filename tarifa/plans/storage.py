@@ -106,7 +106,15 @@ class PartitionedFareHistory:
         """
         staged_path = f"{self.staging_root}/stage-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         require_stamps(rows.select(*schemas.STORED_COLUMNS)).write.mode("errorifexists").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
+        self.replace_partitions_from(staged_path)
+
+    def replace_partitions_from(self, staged_path: str) -> None:
+        """Replace the partitions present in a staged Parquet folder with its rows.
+
+        Applying the same staged folder twice gives the same table, which makes
+        a replayed load step harmless.
+        """
+        staged = self.spark.read.schema(schemas.STORED_SCHEMA).parquet(staged_path)
         (
             staged.select(*schemas.STORED_COLUMNS)
             .write.mode("overwrite")

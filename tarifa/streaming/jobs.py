@@ -19,7 +19,7 @@ from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
 from tarifa.operators.merge import AmbiguousMatchError, merge_batch
-from tarifa.plans.storage import VersionedTable, require_stamps, unique_name
+from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps, unique_name
 from tarifa.session import materialize, new_work_dir
 from tarifa.sources.tables import FareLake
 from tarifa.streaming.landing import land_batches, read_landed_stream
@@ -233,6 +233,53 @@ def stream_fare_loads(
     _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(load), f"{work}/checkpoint")
 
 
+def stream_fare_loads_partitioned(
+    spark: SparkSession, landing_dir: str, store: PartitionedFareHistory, arrivals: DataFrame, work: str
+) -> None:
+    """Merge each landed batch into a scrape-date-partitioned history, rewriting only the days it holds.
+
+    Each epoch first stages the new contents of the partitions its batches
+    touch (loaded one after another in arrival order, each stamped with its
+    arrival time), then marks the staged folder ready, then replaces those
+    partitions from it.  A replayed epoch with a ready stage only re-applies
+    the same stage, so a restart neither repeats nor skips a batch.
+    """
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        stage = f"{work}/stages/epoch={epoch:09d}"
+        jvm = spark._jvm
+        ready = jvm.org.apache.hadoop.fs.Path(f"{stage}/_READY")
+        fs = ready.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(ready):
+            ids = batch.select("batch_id").distinct()
+            ordered = arrivals.join(ids, "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
+            cleaned = C.clean_fares(batch, keep=("batch_id",))
+            dates = cleaned.select("scrape_date").distinct()
+            history = store.read()
+            # An epoch's scrape dates are bounded by the calendar, so broadcasting them is safe.
+            touched = history.join(F.broadcast(dates.filter(F.col("scrape_date").isNotNull())), "scrape_date", "left_semi")
+            if not dates.filter(F.col("scrape_date").isNull()).isEmpty():
+                touched = touched.unionByName(history.filter(F.col("scrape_date").isNull()))
+            current = materialize(touched, "stream-partitions")
+            changed = False
+            for row in ordered:
+                clean = cleaned.filter(F.col("batch_id") == F.lit(row.batch_id)).drop("batch_id")
+                if clean.isEmpty():
+                    continue
+                try:
+                    current = materialize(require_stamps(merge_batch(current, clean, row.received_at)), "stream-step")
+                    changed = True
+                except AmbiguousMatchError:
+                    continue
+            if not changed:
+                return
+            current.write.mode("overwrite").parquet(stage)
+            fs.create(ready, True).close()
+        store.replace_partitions_from(stage)
+
+    _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(load), f"{work}/checkpoint")
+
+
 def _current_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:
@@ -278,11 +325,12 @@ def stream_quarantine_raw_fares_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_fare_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuously load landed batches into a copy of the history partitioned by scrape date."""
     lake, landing, work = _landed(spark, tables_dir, "stream-loads")
-    table = VersionedTable(spark, unique_name("fare_history_stream"), f"{work}/fare_history")
-    table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
-    stream_fare_loads(spark, landing, table, lake.scrape_batches.select("batch_id", "received_at"), work)
-    return table.read()
+    store = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+    store.create(lake.fare_history)
+    stream_fare_loads_partitioned(spark, landing, store, lake.scrape_batches.select("batch_id", "received_at"), work)
+    return store.read()
 
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
@@ -171,7 +172,8 @@ def test_one_pass_load_equals_one_after_another(spark):
     assert finals == [(1, "committed"), (2, "failed"), (3, "committed"), (4, "failed")]
 
 
-def test_stream_loads_restart_from_checkpoint(spark, sf0001):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_stream_loads_restart_from_checkpoint(spark, sf0001, partitioned):
     lake = FareLake(spark, sf0001)
     present = lake.raw_fare_rows.select("batch_id").distinct()
     order = [
@@ -180,14 +182,25 @@ def test_stream_loads_restart_from_checkpoint(spark, sf0001):
     ]
     work = new_work_dir(spark, "stream-loads-restart")
     landing = f"{work}/landing"
-    table = VersionedTable(spark, unique_name("restart"), f"{work}/fare_history")
-    table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
     arrivals = lake.scrape_batches.select("batch_id", "received_at")
     raw = lake.raw_fare_rows
+    if partitioned:
+        table = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+        table.create(lake.fare_history)
+
+        def run():
+            streams.stream_fare_loads_partitioned(spark, landing, table, arrivals, work)
+    else:
+        table = VersionedTable(spark, unique_name("restart"), f"{work}/fare_history")
+        table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
+
+        def run():
+            streams.stream_fare_loads(spark, landing, table, arrivals, work)
+
     land_batches(spark, raw.filter(F.col("batch_id").isin(order[:2])), lake.scrape_batches, landing)
-    streams.stream_fare_loads(spark, landing, table, arrivals, work)
+    run()
     land_batches(spark, raw.filter(~F.col("batch_id").isin(order[:2])), lake.scrape_batches, landing, first_seq=2)
-    streams.stream_fare_loads(spark, landing, table, arrivals, work)
+    run()
     full = streams.stream_fare_loads_job(spark, sf0001)
     assert rows_of_spark(table.read()) == rows_of_spark(full)
 
