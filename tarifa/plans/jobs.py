@@ -93,11 +93,21 @@ def duplicate_fare_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ingest_scrape_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse landed CSV lines into raw fare rows; malformed lines go to a quarantine table."""
-    rows, quarantine = CSV.ingest_with_quarantine(_lake(spark, tables_dir).scrape_file_lines)
-    work = new_work_dir(spark, "csv-quarantine")
-    quarantine.write.parquet(f"{work}/malformed_lines")
-    return rows
+    """Parse landed CSV lines into raw fare rows; malformed lines go to a quarantine table.
+
+    Lines are classified once and written split by kind: the parsed rows and
+    the quarantined lines come from one pass over the landed lines.
+    """
+    work = new_work_dir(spark, "csv-ingest")
+    classified = CSV.classify_lines(_lake(spark, tables_dir).scrape_file_lines)
+    kept = classified.filter(F.col("kind").isin("row", "malformed"))
+    kept.select("batch_id", "line_no", "line", "fields", "kind").write.partitionBy("kind").parquet(work)
+    schema = "batch_id BIGINT, line_no INT, line STRING, fields ARRAY<STRING>, kind STRING"
+    landed = spark.read.schema(schema).parquet(work)
+    quarantine = CSV.quarantined_lines(landed)
+    table = VersionedTable(spark, unique_name("csv_quarantine"), f"{work}-quarantine")
+    table.create(quarantine)
+    return CSV.bind_by_position(landed)
 
 
 def validate_raw_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
