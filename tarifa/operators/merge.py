@@ -149,7 +149,7 @@ def merge_batch_idempotent(history: DataFrame, clean: DataFrame, stamp: datetime
     Distinct typed rows can each match only their own equal history rows, so
     this merge cannot be ambiguous.
     """
-    typed = typed_distinct_source(clean)
+    typed = materialize(typed_distinct_source(clean), "typed-batch")
     candidates, untouched = split_candidates(history, typed)
     # NULL scrape dates match NULL-safely, so they are candidates too.
     null_dated = untouched.filter(F.col("scrape_date").isNull())
