@@ -119,22 +119,27 @@ def validate_raw_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_raw_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column: nulls, blanks, distinct texts and longest value, to see what scrapers send."""
     return Q.profile_raw_columns(_lake(spark, tables_dir).raw_fare_rows)
 
 
 def unparsed_price_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw price texts the cleaning cannot read, with counts, to decide on new price formats."""
     return Q.unparsed_price_values(_lake(spark, tables_dir).raw_fare_rows)
 
 
 def lead_unit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead-time units as the cleaning reads them, with the days each counts for and row counts."""
     return Q.lead_unit_counts(_lake(spark, tables_dir).raw_fare_rows)
 
 
 def value_shape_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text shapes (digits masked) per raw column, to spot every date, time, lead, stops and price format."""
     return Q.value_shape_counts(_lake(spark, tables_dir).raw_fare_rows)
 
 
 def frequent_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter routes of the landed raw rows (at least 4.5% of rows with both cities), with counts."""
     return S.frequent_routes(_lake(spark, tables_dir).raw_fare_rows)
 
 
@@ -142,30 +147,37 @@ def frequent_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avg_price_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price per departure and arrival city."""
     return RP.avg_price_by_route(_history(spark, tables_dir))
 
 
 def avg_price_by_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price per booking lead time in days."""
     return RP.avg_price_by_lead_time(_history(spark, tables_dir))
 
 
 def avg_price_by_route_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price per route and airline."""
     return RP.avg_price_by_route_airline(_history(spark, tables_dir))
 
 
 def avg_price_by_stops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored price and row count per stops text."""
     return RP.avg_price_by_stops(_history(spark, tables_dir))
 
 
 def avg_price_by_route_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and row count per route and lead time: how a route's price moves as departure nears."""
     return RP.avg_price_by_route_lead_time(_history(spark, tables_dir))
 
 
 def avg_price_by_days_ahead_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and row count by the exact days between scrape and departure dates."""
     return RP.avg_price_by_days_ahead(_history(spark, tables_dir))
 
 
 def avg_price_by_departure_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series of mean price, rows and distinct routes per departure date."""
     return RP.avg_price_by_departure_date(_history(spark, tables_dir))
 
 
@@ -180,78 +192,97 @@ def avg_price_by_departure_weekday_job(spark: SparkSession, tables_dir: str) ->
 
 
 def route_price_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean prices pivoted to departure × arrival cities, the data of the route heatmap."""
     return RP.route_price_matrix(_history(spark, tables_dir))
 
 
 def price_stats_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price distribution per departure hour: count, mean, sample deviation, min, exact quartiles, max."""
     return RP.price_stats_by_hour(_history(spark, tables_dir))
 
 
 def price_quartiles_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact price quartiles per route, to compare spreads between routes."""
     return RP.price_quartiles_by_route(_history(spark, tables_dir))
 
 
 def rank_airlines_by_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines by mean price, dearest first, numbered 1, 2, ...: the data of the airline bar chart."""
     return RP.rank_airlines_by_price(_history(spark, tables_dir))
 
 
 def compare_airlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per compared airline on the first 15 routes two of them serve: the grouped chart's data."""
     return RP.compare_airlines(_history(spark, tables_dir), COMPARED_AIRLINES, min_airlines=2, n=15)
 
 
 def airlines_per_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct airlines per route, showing where carriers compete."""
     return RP.airlines_per_route(_history(spark, tables_dir))
 
 
 def cheapest_airline_per_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, the airline(s) with the lowest mean price."""
     return RP.cheapest_airline_per_route(_history(spark, tables_dir))
 
 
 def flag_price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored prices more than three sample deviations from their route's mean, likely scraping errors."""
     return RP.flag_price_outliers(_history(spark, tables_dir), k=3.0)
 
 
 def missing_scrape_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without observations between a route's first and last scrape, to spot scraper outages."""
     return RP.missing_scrape_days(_history(spark, tables_dir))
 
 
 def history_load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per load stamp, to audit what each load touched."""
     return RP.history_load_audit(_history(spark, tables_dir))
 
 
 def fare_table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rows of the history, for a quick look after a load."""
     return RP.fare_table_preview(_history(spark, tables_dir))
 
 
 def latest_price_per_flight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight's most recent scrape day and lowest price seen that day."""
     return FL.latest_price_per_flight(_history(spark, tables_dir))
 
 
 def price_changes_per_flight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per change of a flight's lowest daily price between scrape days."""
     return FL.price_changes_per_flight(_history(spark, tables_dir))
 
 
 def history_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business values stored more than once, left behind by non-idempotent reloads."""
     return D.history_duplicate_rows(_history(spark, tables_dir))
 
 
 def approx_price_quartiles_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles per route within 0.1% rank error, for large histories."""
     return S.approx_price_quartiles_by_route(_history(spark, tables_dir))
 
 
 def approx_hour_price_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per departure hour: exact count, mean, min, max and approximate quartiles."""
     return S.approx_hour_price_stats(_history(spark, tables_dir))
 
 
 def approx_distinct_flights_per_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct flights per route (HyperLogLog++, 1% deviation) and exact row counts."""
     return S.approx_distinct_flights_per_route(_history(spark, tables_dir))
 
 
 def fit_price_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coefficients of price on lead days, stops and departure hour."""
     return R.coefficients_frame(spark, R.fit_price_regression(_history(spark, tables_dir)))
 
 
 def predict_fare_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training row scored with the fitted price model: prediction and residual."""
     history = _history(spark, tables_dir)
     return R.predict_fare_prices(history, R.fit_price_regression(history))
 
@@ -260,20 +291,24 @@ def predict_fare_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches without a committed load, their attempts and last attempt, in load order."""
     lake = _lake(spark, tables_dir)
     return B.pending_batches(lake.scrape_batches, lake.load_log)
 
 
 def find_redelivered_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrape files delivered under more than one batch, so their rows are not counted twice."""
     return B.find_redelivered_files(_lake(spark, tables_dir).scrape_batches)
 
 
 def validate_batch_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against landed rows per batch, to catch truncated or padded deliveries."""
     lake = _lake(spark, tables_dir)
     return B.validate_batch_counts(lake.scrape_batches, lake.raw_fare_rows, lake.scrape_file_lines)
 
 
 def batch_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days each batch landed after its newest scrape, to size watermarks and spot stalls."""
     lake = _lake(spark, tables_dir)
     return B.batch_arrival_lag(lake.scrape_batches, lake.raw_fare_rows, lake.scrape_file_lines)
 
@@ -292,6 +327,7 @@ def merge_batch_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_ambiguous_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, history values that two source rows would match, the condition that fails a load."""
     lake = _lake(spark, tables_dir)
     return M.ambiguous_matches(lake.fare_history, _clean_with_batch(lake))
 
@@ -346,10 +382,12 @@ def load_next_batch(
 
 
 def load_fare_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the next pending batch into a copy of the history, stamped with its arrival time."""
     return load_next_batch(spark, tables_dir, idempotent=False)
 
 
 def load_fare_batch_idempotent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the next pending batch with the idempotent rule: typed, deduplicated, NULL-safe matching."""
     return load_next_batch(spark, tables_dir, idempotent=True)
 
 

@@ -300,26 +300,31 @@ def _landed(spark: SparkSession, tables_dir: str, label: str) -> tuple[FareLake,
 
 
 def stream_route_mean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed Parquet batches as a stream and keep running mean prices per route."""
     _, landing, work = _landed(spark, tables_dir, "stream-route-means")
     return stream_route_mean_prices(spark, landing, work)
 
 
 def stream_dedupe_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed batches as a stream and emit each distinct cleaned row once, with its first batch."""
     _, landing, work = _landed(spark, tables_dir, "stream-dedupe")
     return stream_dedupe_fares(spark, landing, work)
 
 
 def stream_late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed batches as a stream and report rows later than the two-day scrape-date watermark."""
     _, landing, work = _landed(spark, tables_dir, "stream-late-rows")
     return stream_late_rows(spark, landing, work)
 
 
 def stream_daily_scrape_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed batches as a stream and count on-time rows per route and scrape day."""
     _, landing, work = _landed(spark, tables_dir, "stream-daily-counts")
     return stream_daily_scrape_counts(spark, landing, work)
 
 
 def stream_quarantine_raw_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed batches as a stream, quarantining rule-breaking rows and cleaning the rest."""
     _, landing, work = _landed(spark, tables_dir, "stream-quarantine")
     return stream_quarantine_raw_fares(spark, landing, work)
 
