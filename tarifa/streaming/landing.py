@@ -51,7 +51,11 @@ def land_batches(
         part = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")][0]
         target = jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{seq:06d}-{batch_id}.parquet")
         fs.rename(part, target)
-        fs.setTimes(target, base_ms + 1000 * (seq - first_seq), -1)
+        try:
+            fs.setTimes(target, base_ms + 1000 * (seq - first_seq), -1)
+        except Exception:
+            # Stores without settable times keep the write order, which is the arrival order here.
+            pass
     return ids
 
 
