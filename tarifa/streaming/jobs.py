@@ -31,13 +31,32 @@ ROUTE = ["departure_city", "arrival_city"]
 WATERMARK_DAYS = 2
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a stream over everything landed so far and wait for it.
+
+    A stateful stream keeps the shuffle partition count it starts with for
+    the life of its checkpoint; ``state_partitions`` sets it (the session
+    setting is restored once the query has started).
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _state_partitions(spark: SparkSession, wanted: int | None) -> int:
+    """State store partitions for a stateful stream: one per core unless told otherwise."""
+    return wanted or spark.sparkContext.defaultParallelism
+
+
 def _epoch_dir(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch:09d}"
 
@@ -55,7 +74,9 @@ def route_mean_prices(clean: DataFrame) -> DataFrame:
     )
 
 
-def stream_route_mean_prices(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
+def stream_route_mean_prices(
+    spark: SparkSession, landing_dir: str, work: str, state_partitions: int | None = None
+) -> DataFrame:
     """Maintain per-route means while raw fares stream in; returns the final table."""
     result = f"{work}/route_means"
 
@@ -63,19 +84,33 @@ def stream_route_mean_prices(spark: SparkSession, landing_dir: str, work: str) -
         batch.write.mode("overwrite").parquet(result)
 
     means = route_mean_prices(C.clean_fares(read_landed_stream(spark, landing_dir)))
-    _run(means.writeStream.outputMode("complete").foreachBatch(write), f"{work}/checkpoint")
+    _run(
+        means.writeStream.outputMode("complete").foreachBatch(write),
+        f"{work}/checkpoint",
+        _state_partitions(spark, state_partitions),
+    )
     return spark.read.parquet(result)
 
 
 # --- Deduplication across the whole stream ----------------------------------------
 
 
-def stream_dedupe_fares(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
-    """Emit each distinct cleaned row once, with the batch that first brought it."""
+def stream_dedupe_fares(
+    spark: SparkSession, landing_dir: str, work: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Emit each distinct cleaned row once, with the batch that first brought it.
+
+    Every distinct row seen is kept in state for the whole stream; size the
+    state partitions (and use the RocksDB state store) for that.
+    """
     out = f"{work}/distinct_fares"
     clean = C.clean_fares(read_landed_stream(spark, landing_dir), keep=("batch_id",))
     distinct = clean.dropDuplicates(schemas.CLEAN_COLUMNS).withColumnRenamed("batch_id", "first_batch_id")
-    _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work}/checkpoint")
+    _run(
+        distinct.writeStream.format("parquet").option("path", out).outputMode("append"),
+        f"{work}/checkpoint",
+        _state_partitions(spark, state_partitions),
+    )
     return spark.read.schema(distinct.schema).parquet(out)
 
 
