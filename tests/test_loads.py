@@ -217,23 +217,35 @@ def test_daily_refresh_reports_match_the_loaded_history(spark, sf0001):
     assert lake.fare_history.count() <= resumed.count()
 
 
-def test_replayed_trigger_changes_nothing(spark, sf0001):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_replayed_trigger_changes_nothing(spark, sf0001, partitioned):
     lake = FareLake(spark, sf0001)
     work = new_work_dir(spark, "replayed-trigger")
     landing = f"{work}/landing"
-    store = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
-    store.create(lake.fare_history)
     arrivals = lake.scrape_batches.select("batch_id", "received_at")
+    if partitioned:
+        table = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+        table.create(lake.fare_history)
+
+        def run():
+            streams.stream_fare_loads_partitioned(spark, landing, table, arrivals, work)
+    else:
+        table = VersionedTable(spark, unique_name("replayed"), f"{work}/fare_history")
+        table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
+
+        def run():
+            streams.stream_fare_loads(spark, landing, table, arrivals, work)
+
     land_batches(spark, lake.raw_fare_rows, lake.scrape_batches, landing)
-    streams.stream_fare_loads_partitioned(spark, landing, store, arrivals, work)
-    before = rows_of_spark(store.read())
-    # Simulate a stop after the last trigger swapped its partitions but before the stream recorded
+    run()
+    before = rows_of_spark(table.read())
+    # Simulate a stop after the last trigger published its result but before the stream recorded
     # it: drop that trigger's commit record from this test's own checkpoint, so a restart replays it.
     commits = f"{work}/checkpoint/commits".replace("file:", "")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    streams.stream_fare_loads_partitioned(spark, landing, store, arrivals, work)
+    run()
     assert os.path.exists(os.path.join(commits, str(last)))
-    assert rows_of_spark(store.read()) == before
+    assert rows_of_spark(table.read()) == before
