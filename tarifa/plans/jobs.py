@@ -30,6 +30,10 @@ from tarifa.session import new_work_dir
 from tarifa.sources import csv_files as CSV
 from tarifa.sources.tables import FareLake
 
+# Catalog names of the typed snapshot and of the rows it rejects; each run replaces both.
+SNAPSHOT_TABLE = "fare_snapshot"
+SNAPSHOT_REJECTS_TABLE = "fare_snapshot_rejects"
+
 # Carriers the airline comparison chart shows unless told otherwise.
 COMPARED_AIRLINES = ["Aerlinde", "easyFlug", "Falkenair"]
 
@@ -67,7 +71,7 @@ def clean_fares_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def write_fare_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every cleaned row, typed as stored, to a snapshot table; over-long rows to a reject table.
 
-    The typed rows are written once, split by the reject flag into two
+    Both tables are dropped and recreated over the new files on each run.  The typed rows are written once, split by the reject flag into two
     folders, and the snapshot and reject tables are created over them: one
     pass over the raw rows, no cache.
     """
@@ -75,8 +79,8 @@ def write_fare_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = C.type_as_stored(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
     typed.write.partitionBy("rejected").parquet(f"{work}/typed")
     schema = ", ".join(f.simpleString().replace(":", " ", 1) for f in typed.drop("rejected").schema.fields)
-    snapshot = VersionedTable(spark, unique_name("fare_snapshot"), f"{work}/snapshot")
-    rejects = VersionedTable(spark, unique_name("fare_snapshot_rejects"), f"{work}/rejects")
+    snapshot = VersionedTable(spark, SNAPSHOT_TABLE, f"{work}/snapshot")
+    rejects = VersionedTable(spark, SNAPSHOT_REJECTS_TABLE, f"{work}/rejects")
     snapshot.create_at(f"{work}/typed/rejected=false", schema)
     rejects.create_at(f"{work}/typed/rejected=true", schema)
     return snapshot.read()
