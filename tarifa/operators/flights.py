@@ -8,7 +8,7 @@ most the length of the booking horizon), never a hot route's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FLIGHT = ["departure_city", "arrival_city", "airline", "departure_date", "departure_time"]
@@ -21,21 +21,40 @@ def _flights(history: DataFrame) -> DataFrame:
     return history.filter(cond)
 
 
+_EPOCH = "1970-01-01"
+_LOW_BITS = 1 << 32
+_INT_MAX = (1 << 31) - 1
+
+
+def _day_then_low_price(day: Column, price: Column) -> Column:
+    """(day, lower price first) packed in one BIGINT whose order is that pair's order.
+
+    Days since 1970 take the high bits and ``2^31 - 1 - price`` the low 32
+    bits (any INT price fits), so ``max`` finds the latest day and, within
+    it, the lowest price, and stays a hash aggregate (``max`` of a struct
+    would force a sort-based aggregate).
+    """
+    days = F.datediff(day, F.lit(_EPOCH)).cast("long")
+    return days * F.lit(_LOW_BITS) + (F.lit(_INT_MAX) - price.cast("long"))
+
+
 def latest_price_per_flight(history: DataFrame) -> DataFrame:
     """Each flight's latest scrape date, the lowest price seen that day, and its observation count.
 
-    One aggregate: the maximum of (scrape_date, -price) gives the latest day
-    and, within it, the lowest price, with partial aggregation map-side.
+    One hash aggregate with partial aggregation map-side: the maximum of the
+    packed (scrape_date, lower price) gives both values at once.
     """
     seen = _flights(history).filter(F.col("price").isNotNull() & F.col("scrape_date").isNotNull())
     latest = seen.groupBy(*FLIGHT).agg(
-        F.max(F.struct(F.col("scrape_date"), (-F.col("price").cast("long")).alias("neg_price"))).alias("last"),
+        F.max(_day_then_low_price(F.col("scrape_date"), F.col("price"))).alias("packed"),
         F.count(F.lit(1)).alias("observations"),
     )
+    days = F.shiftright(F.col("packed"), 32)
+    low = F.col("packed") - days * F.lit(_LOW_BITS)
     return latest.select(
         *FLIGHT,
-        F.col("last.scrape_date").alias("latest_scrape_date"),
-        (-F.col("last.neg_price")).cast("int").alias("price"),
+        F.date_add(F.lit(_EPOCH).cast("date"), days.cast("int")).alias("latest_scrape_date"),
+        (F.lit(_INT_MAX) - low).cast("int").alias("price"),
         "observations",
     )
 

@@ -191,3 +191,19 @@ def test_approximate_hour_statistics(spark, sf001):
         assert r.mean == pytest.approx(e.mean)
         for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert _acceptable(vals, p, v, len(vals))
+
+
+def test_latest_price_packing_handles_extremes(spark):
+    from tarifa.operators.flights import latest_price_per_flight
+
+    def row(scrape, price):
+        return ("A", "B", scrape, dt.date(2019, 10, 25), 7, "07:00:00", "08:00:00", "X", "0", price, T)
+
+    rows = [
+        row(dt.date(1969, 12, 30), 5),
+        row(dt.date(1969, 12, 31), -40),
+        row(dt.date(1969, 12, 31), 2147483647),
+        row(dt.date(1969, 12, 31), -2147483648),
+    ]
+    out = latest_price_per_flight(spark.createDataFrame(rows, schemas.STORED_SCHEMA)).first()
+    assert (out.latest_scrape_date, out.price, out.observations) == (dt.date(1969, 12, 31), -2147483648, 4)
