@@ -363,10 +363,15 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int
     failing = multi.join(first, KEYS).filter(F.col("first_seq") < F.col("seq")).agg(F.min("seq")).first()[0]
     segment = source if failing is None else source.filter(F.col("seq") < failing)
 
+    # The last batch matching each key (a plain max, so a hash aggregate), then its stamp from
+    # the per-batch stamps, one row per batch.
+    stamps = segment.select(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp")).distinct()
     last_match = (
         segment.filter(_all_keys_present())
         .groupBy(*KEYS)
-        .agg(F.max(F.struct(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp"))).alias("last"))
+        .agg(F.max("seq").alias("match_seq"))
+        .join(stamps, "match_seq")
+        .select(*KEYS, F.struct("match_seq", "match_stamp").alias("last"))
     )
     kept = keyed_history(history).join(last_match, KEYS, "left").select(
         *schemas.BUSINESS_COLUMNS,
