@@ -54,3 +54,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = plan_text(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line][0]
     assert "last_update" not in scan and "airline" not in scan
+
+
+def test_latest_price_uses_hash_aggregation(spark, sf0001):
+    df = jobs.latest_price_per_flight_job(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
