@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa.llm.language import fit_language_model, identify_languages
+from tarifa.llm.line_dedup import remove_repeated_lines
 from tarifa.llm.simhash import simhash_groups
 
 
@@ -30,3 +31,10 @@ def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_line_removal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the passages removed that already occurred in an earlier one."""
+    docs = _documents(spark, tables_dir)
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.length("text").alias("n_chars_before")))
+    return cleaned.select("doc_id", "text", "n_chars_before", F.length("text").alias("n_chars"))
