@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tarifa.llm.language import fit_language_model, identify_languages
 from tarifa.llm.line_dedup import remove_repeated_lines
+from tarifa.llm.packing import pack_documents
 from tarifa.llm.simhash import simhash_groups
+from tarifa.llm.tokens import tokenizer_file
+
+SEQUENCE_TOKENS = 2048
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +42,9 @@ def repeated_line_removal_job(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = _documents(spark, tables_dir)
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.length("text").alias("n_chars_before")))
     return cleaned.select("doc_id", "text", "n_chars_before", F.length("text").alias("n_chars"))
+
+
+def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document goes in training sequences of 2048 tokens."""
+    packed = pack_documents(_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
