@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarifa.llm.jobs import SEQUENCE_TOKENS
 from tarifa.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from tarifa.llm.line_dedup import remove_repeated_lines
+from tarifa.llm.packing import pack_documents
 from tarifa.llm.simhash import drop_near_duplicates
+from tarifa.llm.tokens import tokenizer_file
 from tarifa.session import materialize
 
 
@@ -15,14 +20,27 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return found.where(found["lang_pred"] != UNDETERMINED).select(*docs.columns)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove passages that an earlier document holds; documents without any other text go."""
+    shorter = remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shorter.where(F.trim("text") != "").select(*docs.columns)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     return drop_near_duplicates(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' token ids in pieces, each with its place in a training sequence."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
 STAGES = [
     ("language", keep_identified_languages),
+    ("repeated_lines", remove_repeated_passages),
     ("near_duplicates", keep_one_of_near_duplicates),
+    ("packing", pack_sequences),
 ]
 
 
