@@ -20,7 +20,7 @@ RIDGE = 1e-2
 # Labelled texts per language that the classifier is fitted on.
 SAMPLE_PER_LANGUAGE = 400
 _LETTER = re.compile(r"[^\W\d_]")
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 32
 
 
 def _folded_code_points() -> np.ndarray:

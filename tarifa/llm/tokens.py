@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words that a worker process remembers, about 200 bytes each.
-REMEMBERED_WORDS = 700_000
+# Words that a worker process remembers, about 35 bytes each.
+REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 1024
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _PRINTED = (np.arange(256) > 32) & (np.arange(256) < 127)
 _LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) >= 65) & (np.arange(256) < 123)
 _STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_BYTE_HASHES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
 
 
 @lru_cache(maxsize=4)
@@ -47,45 +49,91 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(word_end | (_LETTER[before] & _STOP[here])) + 1
 
 
+def word_keys(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each word; ``starts`` are the words' offsets in ``data``."""
+    lengths = np.diff(np.append(starts, len(data)))
+    powers = np.cumprod(np.full(lengths.max(initial=1), 0x9E3779B97F4A7C15, np.uint64))
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    mixed = _BYTE_HASHES[data] * powers[place]
+    return np.add.reduceat(mixed, starts), np.add.reduceat((mixed >> np.uint64(29)) ^ mixed, starts)
+
+
 class WordTokenizer:
     """Encodes as the tokenizers library does with ``add_special_tokens=False``, word by word.
 
-    Texts are cut where no token can span the cut, equal words are found with
-    one dictionary encoding, and only words not seen before go to the library.
+    Texts are cut where no token can span the cut, and only words not seen
+    before go to the library. Known words are kept as arrays sorted by their
+    first hash, about 35 bytes a word; the second hash has to agree as well.
+    Once ``remembered_words`` are known, further ones are encoded each time.
     """
 
+    forgets = False
+
     def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.remembered_words = remembered_words
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words."""
+        self.keys, self.checks = np.empty(0, np.uint64), np.empty(0, np.uint64)
+        self.first, self.size = np.empty(0, np.uint32), np.empty(0, np.uint32)
+        self.pool = np.empty(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and each text's offset in it, with the end as last offset."""
-        cut = np.zeros(len(data) + 1, bool)
-        cut[cut_points(data)] = True
-        cut[offsets] = True
-        starts = np.flatnonzero(cut[:-1])
-        bounds = np.append(starts, len(data)).astype(np.int64)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        codes = words.indices.to_numpy()
-        encoded = self._encode_words(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        pool, pool_starts = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+        starts = self.span_starts(data, offsets)
+        keys, checks = word_keys(data, starts)
+        distinct, sample, codes = np.unique(keys, return_index=True, return_inverse=True)
+        if not np.array_equal(checks[sample][codes], checks):
+            raise ValueError("two words share a hash; encode this text with another hash seed")
+        first, size, pool = self._look_up(data, np.append(starts, len(data)), distinct, checks[sample], sample)
+        lengths = size[codes].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        picks = np.arange(ends[-1]) + np.repeat(pool_starts[codes] - ends[:-1], lengths)
+        picks = np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], lengths)
         return pool[picks], ends[np.searchsorted(starts, offsets)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word as unsigned 32-bit integers."""
-        found = [self.known.get(word) for word in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        texts = [words[i].decode() for i in new]
-        for i, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            found[i] = array("I", encoding.ids).tobytes()
-            if len(self.known) < self.remembered_words:
-                self.known[words[i]] = found[i]
-        return found
+    def span_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the spans start that are encoded and remembered as a whole: the words."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[cut_points(data)] = True
+        cut[offsets] = True
+        return np.flatnonzero(cut[:-1])
+
+    def _look_up(
+        self, data: np.ndarray, bounds: np.ndarray, keys: np.ndarray, checks: np.ndarray, sample: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each distinct word's ids are in the returned pool, and how many they are."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = (self.keys[at[inside]] == keys[inside]) & (self.checks[at[inside]] == checks[inside])
+        first, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        first[known], size[known] = self.first[at[known]], self.size[at[known]]
+        new = np.flatnonzero(~known)
+        ids, sizes = self.encode_new(data, bounds[sample[new]], bounds[sample[new] + 1])
+        pool = np.concatenate([self.pool, ids])
+        first[new], size[new] = np.cumsum(sizes) - sizes + len(self.pool), sizes
+        if len(self.keys) + len(new) <= self.remembered_words:
+            self.keys, self.checks = np.insert(self.keys, at[new], keys[new]), np.insert(self.checks, at[new], checks[new])
+            self.first, self.size = np.insert(self.first, at[new], first[new]), np.insert(self.size, at[new], size[new])
+            self.pool = pool
+        elif self.forgets:
+            self.forget()
+        return first, size, pool
+
+    def encode_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all given spans in one array, and how many each has."""
+        ids, sizes = array("I"), []
+        text = data.tobytes()
+        for some in batched(zip(starts.tolist(), ends.tolist(), strict=True), _WORDS_PER_CALL):
+            words = [text[first:last].decode() for first, last in some]
+            for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+                own = encoding.ids
+                ids.extend(own)
+                sizes.append(len(own))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
