@@ -79,6 +79,12 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return chosen.groupBy("lang", "key").agg(F.first("text").alias("text"))
 
 
+def _scaled(packed: np.ndarray) -> np.ndarray:
+    """Packed n-gram rows as rows of length 1."""
+    present = np.unpackbits(packed, axis=1).astype(np.float32)
+    return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+
 def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of at most ``sample_per_language`` distinct texts per language.
 
@@ -101,14 +107,15 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
     collected = sorted((r.lang, bytes(r.grams)) for r in sample.collect())
     if not collected:
         raise ValueError("no labelled text to learn languages from")
-    present = np.unpackbits(np.frombuffer(b"".join(g for _, g in collected), np.uint8).reshape(len(collected), -1), axis=1)
-    present = present / np.sqrt(present.sum(axis=1, keepdims=True))
+    packed = np.frombuffer(b"".join(g for _, g in collected), np.uint8).reshape(len(collected), -1)
+    landmarks = _scaled(packed[np.linspace(0, len(packed) - 1, min(LANDMARKS, len(packed))).astype(int)])
+    blocks = range(0, len(packed), _ROWS_PER_PRODUCT)
+    kernel = np.concatenate([_scaled(packed[i : i + _ROWS_PER_PRODUCT]) @ landmarks.T for i in blocks]).astype(np.float64)
+    between = (landmarks @ landmarks.T).astype(np.float64)
     languages = sorted({lang for lang, _ in collected})
     target = np.array([[1.0 if lang == x else -1.0 for x in languages] for lang, _ in collected])
-    landmarks = present[np.linspace(0, len(present) - 1, min(LANDMARKS, len(present))).astype(int)]
-    kernel, between = present @ landmarks.T, landmarks @ landmarks.T
     offsets = target.mean(axis=0)
-    normal = kernel.T @ kernel + RIDGE * len(present) * between / len(landmarks)
+    normal = kernel.T @ kernel + RIDGE * len(packed) * between / len(landmarks)
     solution = np.linalg.lstsq(normal, kernel.T @ (target - offsets), rcond=None)[0]
     return LanguageModel(languages, (landmarks.T @ solution).astype(np.float32), offsets.astype(np.float32))
 
