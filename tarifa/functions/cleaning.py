@@ -85,7 +85,8 @@ def days_per_unit(unit: Column) -> Column:
 
 def lead_time_days(c: Column | str) -> Column:
     """Booking lead text as days: weeks count 7, months 30, other units 0."""
-    return F.try_multiply(lead_count(c), days_per_unit(lead_unit(c))).cast("int")
+    per_unit = days_per_unit(lead_unit(c))
+    return F.when(per_unit == 0, F.lit(0)).otherwise(F.try_multiply(lead_count(c), per_unit)).cast("int")
 
 
 def stop_count(c: Column | str) -> Column:

@@ -5,7 +5,8 @@
 numbers rows inside each sorted partition, and adds the row counts of the
 partitions before it.  Those counts are one row per partition, so the only
 data gathered in one place is bounded by the partition count, not by the
-data.
+data.  The sorted rows are written once with their partition, because a second
+sort could draw its partition bounds elsewhere.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarifa.session import materialize
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """``df`` with ``name`` numbering rows 1, 2, ... in the total order ``order``.
@@ -22,7 +25,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     """
     part = "__sorted_partition"
     local = "__local_number"
-    sorted_df = df.orderBy(*order).withColumn(part, F.spark_partition_id())
+    sorted_df = materialize(df.orderBy(*order).withColumn(part, F.spark_partition_id()), "sorted")
     numbered = sorted_df.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
     sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
@@ -55,7 +58,7 @@ def row_number_within_groups(
     local = "__local_number"
     with_tie = df.withColumn(tie, F.monotonically_increasing_id())
     full_order = [*[F.col(k).asc_nulls_first() for k in keys], *order, F.col(tie)]
-    sorted_df = with_tie.orderBy(*full_order).withColumn(part, F.spark_partition_id())
+    sorted_df = materialize(with_tie.orderBy(*full_order).withColumn(part, F.spark_partition_id()), "sorted")
     numbered = sorted_df.withColumn(
         local, F.row_number().over(Window.partitionBy(part, *keys).orderBy(*order, F.col(tie)))
     )

@@ -11,11 +11,12 @@ all NULL is kept with a NULL mean.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifa.functions import cleaning as fn
 from tarifa.operators.ranking import global_row_number
+from tarifa.session import materialize
 
 ROUTE = ["departure_city", "arrival_city"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -198,8 +199,8 @@ def first_routes(routes: DataFrame, n: int = 15) -> DataFrame:
 
 
 def keep_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
-    """Rows whose route label is in ``routes``; ``routes`` must be small (such as a top-n)."""
-    return df.join(F.broadcast(routes), "route", "left_semi")
+    """Rows whose route label is in ``routes``."""
+    return df.join(routes, "route", "left_semi")
 
 
 def compare_airlines(history: DataFrame, airlines: list[str], min_airlines: int = 2, n: int = 15) -> DataFrame:
@@ -231,16 +232,47 @@ def cheapest_airline_per_route(history: DataFrame) -> DataFrame:
     )
 
 
+def route_price_trend(history: DataFrame) -> DataFrame:
+    """Mean price per route and scrape week (Monday to Sunday), and its change from the calendar week before.
+
+    The change is NULL after a week without rows or without a price.
+    """
+    week = F.date_trunc("week", "scrape_date").cast("date").alias("week_start")
+    weekly = _keys_present(history, ROUTE + ["scrape_date"]).groupBy(*ROUTE, week)
+    weekly = weekly.agg(F.avg(F.col("price").cast("double")).alias("price"))
+    by_route = Window.partitionBy(*ROUTE).orderBy("week_start")
+    follows = F.lag("week_start").over(by_route) == F.date_sub("week_start", 7)
+    change = F.when(follows, F.col("price") - F.lag("price").over(by_route))
+    return weekly.withColumn("price_change", change)
+
+
+ROUTE_PRICE_TREND_SQL = """
+WITH weekly AS (
+    SELECT departure_city, arrival_city, CAST(date_trunc('week', scrape_date) AS DATE) AS week_start,
+           AVG(CAST(price AS DOUBLE)) AS price
+    FROM fare_history
+    WHERE departure_city IS NOT NULL AND arrival_city IS NOT NULL AND scrape_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT w.*, w.price - b.price AS price_change
+FROM weekly w
+LEFT JOIN weekly b ON w.departure_city = b.departure_city AND w.arrival_city = b.arrival_city
+    AND b.week_start = w.week_start - 7
+"""
+
+
 def flag_price_outliers(history: DataFrame, k: float = 3.0) -> DataFrame:
     """History rows whose price lies more than ``k`` sample deviations from the route mean.
 
-    Route statistics come from an aggregate and are joined back, so no task
-    ever holds a whole route; a hot route is split by adaptive skew joins.
+    The statistics, one row per route, are written before they are joined back.
+    The planner then knows their size and broadcasts them while they are small,
+    so the history is not shuffled.
     """
     priced = _keys_present(history, ROUTE)
     price = F.col("price").cast("double")
     stats = priced.groupBy(*ROUTE).agg(F.avg(price).alias("route_mean"), F.stddev_samp(price).alias("route_std"))
     stats = stats.filter(F.col("route_std").isNotNull() & (F.col("route_std") > 0))
+    stats = materialize(stats, "route-statistics")
     joined = priced.filter(F.col("price").isNotNull()).join(stats, ROUTE)
     z = (F.col("price") - F.col("route_mean")) / F.col("route_std")
     return (

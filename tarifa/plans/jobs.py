@@ -91,6 +91,12 @@ def deduplicate_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.deduplicate_fares(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
 
 
+def number_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned fare row with its number among its copies; a load keeps number 1."""
+    clean = C.clean_fares(_lake(spark, tables_dir).raw_fare_rows).select(*schemas.CLEAN_COLUMNS)
+    return D.number_duplicates(clean, schemas.CLEAN_COLUMNS)
+
+
 def duplicate_fare_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned fare rows occurring more than once, with their copies."""
     return D.duplicate_fare_groups(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
@@ -170,6 +176,11 @@ def avg_price_by_stops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.avg_price_by_stops(_history(spark, tables_dir))
 
 
+def route_price_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per route and scrape week, with its change from the week before."""
+    return RP.route_price_trend(_history(spark, tables_dir))
+
+
 def avg_price_by_route_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price and row count per route and lead time: how a route's price moves as departure nears."""
     return RP.avg_price_by_route_lead_time(_history(spark, tables_dir))

@@ -17,7 +17,8 @@ from tarifa import schemas
 # One field per match: a comma, then either a double-quoted field (quotes
 # doubled inside) ending at a comma or the line's end, or unquoted text.
 # Matching on ',' + line makes every match consume its comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive repeats keep the matcher's stack flat, however long a field is.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 BYTE_ORDER_MARK = "\ufeff"
 HEADER_FIRST_FIELD = "departure_city"
@@ -28,13 +29,17 @@ def read_raw_fares(spark: SparkSession, path: str) -> DataFrame:
     """Load CSV scrape files as the ten raw text columns, bound by position.
 
     The schema is explicit and all-text, so nothing is inferred; spaces are
-    kept and empty fields read as NULL.  A malformed file fails the read.
+    kept and empty fields read as NULL.  Quoted fields may hold commas, doubled
+    quotes and line breaks, so each file is read by one task.  A malformed file
+    fails the read.
     """
     return (
         spark.read.schema(schemas.RAW_SCHEMA)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

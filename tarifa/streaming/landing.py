@@ -12,6 +12,7 @@ history through the streaming jobs.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def land_batches(
 ) -> list[int]:
     """Write each batch present in ``raw_rows`` as one Parquet file in ``landing_dir``, in arrival order.
 
-    Returns the batch ids in the order they were landed.  Files are written
+    Returns the batch ids in the order they were landed.  One pass over the rows
+    distributes them by batch.  Files are written
     through a staging folder and renamed into place, so the stream never
     sees a partial file.  ``first_seq`` numbers the files after those of an
     earlier landing into the same folder.
@@ -43,10 +45,11 @@ def land_batches(
     landing, fs = _fs(spark, landing_dir)
     fs.mkdirs(landing)
     jvm = spark._jvm
+    staging = f"{landing_dir}/_staging/{uuid.uuid4().hex}"
+    staged = raw_rows.select(*schemas.RAW_COLUMNS, "batch_id", F.col("batch_id").alias("landed_batch"))
+    staged.repartition("batch_id").write.partitionBy("landed_batch").parquet(staging)
     for seq, batch_id in enumerate(ids, start=first_seq):
-        stage = f"{landing_dir}/_staging/{seq:06d}"
-        rows = raw_rows.filter(F.col("batch_id") == F.lit(batch_id)).select(*schemas.RAW_COLUMNS, "batch_id")
-        rows.coalesce(1).write.mode("errorifexists").parquet(stage)
+        stage = f"{staging}/landed_batch={batch_id}"
         stage_path, _ = _fs(spark, stage)
         part = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")][0]
         target = jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{seq:06d}-{batch_id}.parquet")
