@@ -91,7 +91,7 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
     The sample takes the texts with the smallest hashes. Executors turn them,
     whole, into n-gram rows of fixed size, so the driver gets a bounded matrix.
     Rows without a language or a letter teach nothing and are left out; without
-    any usable row, fitting raises ValueError.
+    any usable row, the model knows no language.
 
     Kernel ridge regression runs on Nystroem features: each text is described by
     its kernel values with the landmark texts. Those are products of n-gram
@@ -106,7 +106,7 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
     sample = _sample(labelled, sample_per_language).select("lang", "text").mapInArrow(rows, "lang string, grams binary")
     collected = sorted((r.lang, bytes(r.grams)) for r in sample.collect())
     if not collected:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
     packed = np.frombuffer(b"".join(g for _, g in collected), np.uint8).reshape(len(collected), -1)
     landmarks = _scaled(packed[np.linspace(0, len(packed) - 1, min(LANDMARKS, len(packed))).astype(int)])
     blocks = range(0, len(packed), _ROWS_PER_PRODUCT)
@@ -123,13 +123,16 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), predicted from the whole ``text``, to every row of ``docs``.
 
-    NULL texts and texts without a letter get ``und`` and score 0. Columns of
+    NULL texts, texts without a letter and, if the model knows no language, all
+    texts get ``und`` and score 0. Columns of
     ``docs`` with these two names are replaced.
     """
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("").tolist()
+        if not model.languages:
+            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts)})
         names, scores = [], []
         for first in range(0, len(texts), _ROWS_PER_PRODUCT):
             some = texts[first : first + _ROWS_PER_PRODUCT]
