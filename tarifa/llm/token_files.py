@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tarifa.llm.textarrays import text_slices
 from tarifa.llm.tokens import word_tokenizer
+from tarifa.session import materialize
 
-FIRST_RULE = 1 << 24
+# Token ids are below this; symbols from here on stand for pairs.
+FIRST_RULE = 1 << 18
+_SYMBOL_BITS = 19
 LEAST_REPEATS = 8
 # Replacing goes on while a round shortens the shard by at least this share.
 LEAST_SAVING = 0.01
@@ -25,6 +28,25 @@ _FILE_SCHEMA = (
 )
 
 
+def _distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, how often each occurs, and which of them stands at each place.
+
+    Places are sorted along with the pairs, in the low bits, as one sort of
+    integers is much faster than sorting indices or looking pairs up.
+    """
+    place_bits = len(pairs).bit_length()
+    if place_bits + 2 * _SYMBOL_BITS > 63:
+        kinds, codes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        return kinds, counts, codes
+    both = np.sort((pairs << place_bits) | np.arange(len(pairs)))
+    ordered = both >> place_bits
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    counts = np.diff(np.append(first, len(pairs)))
+    codes = np.empty(len(pairs), np.int64)
+    codes[both & ((1 << place_bits) - 1)] = np.repeat(np.arange(len(first)), counts)
+    return ordered[first], counts, codes
+
+
 def compress(symbols: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: replace frequent neighbouring pairs by new symbols, until it no longer pays.
 
@@ -35,25 +57,24 @@ def compress(symbols: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.nd
     for symbols from ``FIRST_RULE`` on) and which symbols end a document.
     """
     rules = np.empty(0, np.int64)
-    while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.int64) << 32) | symbols[1:]
-        pairs[is_end[:-1]] = -1
-        kinds, counts = np.unique(pairs, return_counts=True)
-        frequent = (counts >= LEAST_REPEATS) & (kinds >= 0)
-        kinds, counts = kinds[frequent], counts[frequent]
-        if not len(kinds):
-            break
-        at = np.minimum(np.searchsorted(kinds, pairs), len(kinds) - 1)
-        rank = np.where(kinds[at] == pairs, np.argsort(np.argsort(counts, kind="stable"))[at] + 1, 0)
+    while len(symbols) > 1 and len(rules) < FIRST_RULE // 2:
+        pairs = (symbols[:-1].astype(np.int64) << _SYMBOL_BITS) | symbols[1:]
+        pairs[is_end[:-1]] = 0
+        kinds, counts, at = _distinct_pairs(pairs)
+        order = np.argsort(counts, kind="stable")
+        ranks = np.empty(len(kinds), np.int64)
+        ranks[order] = np.arange(1, len(kinds) + 1)
+        ranks[(counts < LEAST_REPEATS) | (kinds == 0)] = 0
+        rank = ranks[at]
         around = np.concatenate([[0], rank, [0]])
         chosen = np.flatnonzero((rank > around[:-2]) & (rank >= around[2:]))
-        if len(chosen) < LEAST_SAVING * len(symbols):
+        if len(chosen) <= LEAST_SAVING * len(symbols):
             break
         used, names = np.unique(at[chosen], return_inverse=True)
         symbols, is_end = symbols.copy(), is_end.copy()
         symbols[chosen] = FIRST_RULE + len(rules) + names
         is_end[chosen] = is_end[chosen + 1]
-        rules = np.append(rules, kinds[used])
+        rules = np.append(rules, kinds[used] >> _SYMBOL_BITS << 32 | kinds[used] & ((1 << _SYMBOL_BITS) - 1))
         stays = np.ones(len(symbols), bool)
         stays[chosen + 1] = False
         symbols, is_end = symbols[stays], is_end[stays]
@@ -165,6 +186,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(first, -1)), F.lit(0)).alias("p0"))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("shard").rowsBetween(first, -1))
     starts = files.select("part", "shard", F.coalesce(inside, F.lit(0)).alias("s0")).join(parts, "part")
-    placed = files.join(starts.select("part", "shard", (F.col("p0") + F.col("s0")).alias("start")), ["part", "shard"])
+    # Written first, so the planner knows that it is small and leaves the files in place.
+    starts = materialize(starts.select("part", "shard", (F.col("p0") + F.col("s0")).alias("start")), "shard-starts")
+    placed = files.join(starts, ["part", "shard"])
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>, ids_crc32 bigint"
     return placed.select("start", "doc_ids", "doc_symbols", "symbols", "rules", "rule_tokens").mapInArrow(documents, schema)
