@@ -19,6 +19,7 @@ from tarifa.sources.csv_files import (
     classify_lines,
     ingest_scrape_files,
 )
+from tarifa.session import materialize
 
 HISTORY_TABLE = "fare_history"
 
@@ -96,6 +97,33 @@ def find_redelivered_files(batches: DataFrame) -> DataFrame:
     )
 
 
+def find_resent_batches(batches: DataFrame, raw_rows: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Batches whose whole content an earlier batch already brought, whatever their file name or row order.
+
+    A batch's content is told by its row count and the sums of two 64-bit hashes
+    over its rows, so batches of any size compare as one small row each. Empty
+    text counts as NULL.
+    """
+    rows = batch_raw_rows(batches, raw_rows, file_lines)
+    # Spark's hashes skip NULLs, so each value gets a mark and NULL another one.
+    marked = [F.when(F.coalesce(F.col(c), F.lit("")) == "", "-").otherwise(F.concat(F.lit("="), c)) for c in schemas.RAW_COLUMNS]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    content = ["row_count", "sum1", "sum2"]
+    told = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"), *sums)
+    told = materialize(told.join(batches.select("batch_id", "received_at", "source_file"), "batch_id"), "batch-contents")
+    first = told.groupBy(*content).agg(F.min(F.struct("received_at", "batch_id", "source_file")).alias("first"))
+    return (
+        told.join(first, content)
+        .where(F.col("batch_id") != F.col("first.batch_id"))
+        .select(
+            "batch_id",
+            F.col("first.batch_id").alias("first_batch_id"),
+            "row_count",
+            (F.col("source_file") != F.col("first.source_file")).alias("renamed"),
+        )
+    )
+
+
 def validate_batch_counts(batches: DataFrame, raw_rows: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Declared against landed row counts per batch: Parquet rows, or CSV data lines well- or ill-formed."""
     parquet_counts = raw_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("parquet_rows"))
@@ -184,3 +212,13 @@ BATCH_ARRIVAL_LAG_SQL = (
     "CAST(CAST(b.received_at AS DATE) - max(c.scrape_date) AS INTEGER) AS lag_days "
     "FROM scrape_batches b LEFT JOIN c USING (batch_id) GROUP BY b.batch_id, b.received_at"
 )
+
+FIND_RESENT_BATCHES_SQL = (
+    f"WITH r AS ({BATCH_RAW_ROWS_SQL}), c AS (SELECT batch_id, count(*) AS row_count, list_sort(list(["
+    + ", ".join(f"coalesce(nullif({c}, ''), '')" for c in schemas.RAW_COLUMNS)
+    + "])) AS content FROM r GROUP BY batch_id), f AS (SELECT b.batch_id, b.source_file, c.row_count, "
+    "first_value(b.batch_id) OVER w AS first_batch_id, first_value(b.source_file) OVER w AS first_file "
+    "FROM c JOIN scrape_batches b USING (batch_id) "
+    "WINDOW w AS (PARTITION BY c.content ORDER BY b.received_at, b.batch_id)) "
+    "SELECT batch_id, first_batch_id, row_count, source_file <> first_file AS renamed FROM f WHERE batch_id <> first_batch_id"
+)

@@ -151,6 +151,14 @@ def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def storage_rejects(clean: DataFrame) -> DataFrame:
+    """Cleaned rows that do not fit the stored types, with the sorted ``reasons``; NULLs always fit."""
+    price = F.col("price")
+    reasons = [F.when(F.length(c) > schemas.TEXT_WIDTH, f"{c}_too_long") for c in schemas.WIDTH_LIMITED_COLUMNS]
+    reasons.append(F.when(price.isNotNull() & stored_price(price).isNull(), "price_out_of_range"))
+    return clean.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons)))).where(F.size("reasons") > 0)
+
+
 def as_business_columns(typed: DataFrame) -> DataFrame:
     """Rename the typed ``cleaned_*`` clocks to the history's column names."""
     return typed.withColumnRenamed("cleaned_departure_time", "departure_time").withColumnRenamed(
@@ -297,3 +305,15 @@ def sql_price_value(c: str = "price") -> str:
 def clean_fares_sql(source: str = "raw_fare_rows", with_batch: bool = False) -> str:
     """DuckDB SELECT cleaning the raw rows of relation ``source``."""
     return _sql_clean_select(False, True, extra=", batch_id" if with_batch else "", source=source)
+
+
+def storage_rejects_sql(clean_sql: str) -> str:
+    """DuckDB: the rows of ``clean_sql`` (with batch_id) that do not fit the stored types, with their reasons."""
+    return (
+        "SELECT * FROM (SELECT batch_id, * EXCLUDE (batch_id), list_filter(["
+        "CASE WHEN length(airline) > 30 THEN 'airline_too_long' END, "
+        "CASE WHEN length(arrival_city) > 30 THEN 'arrival_city_too_long' END, "
+        "CASE WHEN length(departure_city) > 30 THEN 'departure_city_too_long' END, "
+        "CASE WHEN trunc(price) NOT BETWEEN -2147483648 AND 2147483647 THEN 'price_out_of_range' END], "
+        f"lambda x: x IS NOT NULL) AS reasons FROM ({clean_sql})) WHERE len(reasons) > 0"
+    )

@@ -26,7 +26,7 @@ _LOW_BITS = 1 << 32
 _INT_MAX = (1 << 31) - 1
 
 
-def _day_then_low_price(day: Column, price: Column) -> Column:
+def day_then_low_price(day: Column, price: Column) -> Column:
     """(day, lower price first) packed in one BIGINT whose order is that pair's order.
 
     Days since 1970 take the high bits and ``2^31 - 1 - price`` the low 32
@@ -38,6 +38,12 @@ def _day_then_low_price(day: Column, price: Column) -> Column:
     return days * F.lit(_LOW_BITS) + (F.lit(_INT_MAX) - price.cast("long"))
 
 
+def low_price_of(packed: Column) -> Column:
+    """The price in a value of ``day_then_low_price``."""
+    low = packed - F.shiftright(packed, 32) * F.lit(_LOW_BITS)
+    return (F.lit(_INT_MAX) - low).cast("int")
+
+
 def latest_price_per_flight(history: DataFrame) -> DataFrame:
     """Each flight's latest scrape date, the lowest price seen that day, and its observation count.
 
@@ -46,15 +52,14 @@ def latest_price_per_flight(history: DataFrame) -> DataFrame:
     """
     seen = _flights(history).filter(F.col("price").isNotNull() & F.col("scrape_date").isNotNull())
     latest = seen.groupBy(*FLIGHT).agg(
-        F.max(_day_then_low_price(F.col("scrape_date"), F.col("price"))).alias("packed"),
+        F.max(day_then_low_price(F.col("scrape_date"), F.col("price"))).alias("packed"),
         F.count(F.lit(1)).alias("observations"),
     )
     days = F.shiftright(F.col("packed"), 32)
-    low = F.col("packed") - days * F.lit(_LOW_BITS)
     return latest.select(
         *FLIGHT,
         F.date_add(F.lit(_EPOCH).cast("date"), days.cast("int")).alias("latest_scrape_date"),
-        (F.lit(_INT_MAX) - low).cast("int").alias("price"),
+        low_price_of(F.col("packed")).alias("price"),
         "observations",
     )
 

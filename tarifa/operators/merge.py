@@ -174,15 +174,15 @@ def merge_batch_idempotent(history: DataFrame, clean: DataFrame, stamp: datetime
 def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch, judged alone against ``history``: source rows, refreshed, inserted, ambiguous.
 
-    The history is first reduced to one row per match key with its row count,
-    so the join moves keys, not stored rows.
+    Only history rows on the batches' scrape dates whose key some source row
+    carries are counted, so the rest of the history is scanned but not shuffled.
     """
     source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)), "batch-sources")
     source_rows = source.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))
     counts = source_key_counts(source, keep=("batch_id",))
-    history_counts = (
-        keyed_history(history).filter(_all_keys_present()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("history_rows"))
-    )
+    candidates, _ = split_candidates(history, source)
+    met = keyed_history(candidates).select(*KEYS).join(counts.select(*KEYS), KEYS, "left_semi")
+    history_counts = met.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("history_rows"))
     matched = counts.join(history_counts, KEYS).groupBy("batch_id").agg(
         F.sum("history_rows").alias("refreshed"),
         F.sum("source_matches").alias("matched_sources"),
@@ -214,7 +214,7 @@ def ambiguous_matches(history: DataFrame, clean_with_batch: DataFrame) -> DataFr
 
 def missing_from_history(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch: distinct typed source rows, and how many equal no history row (NULLs equal)."""
-    typed = typed_distinct_source(clean_with_batch, keep=("batch_id",))
+    typed = materialize(typed_distinct_source(clean_with_batch, keep=("batch_id",)), "typed-batches")
     stored = history.select(*schemas.BUSINESS_COLUMNS)
     missing = typed.join(stored, null_safe_on(typed, stored, schemas.BUSINESS_COLUMNS), "left_anti")
     total = typed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))

@@ -10,6 +10,7 @@ then return what they wrote, read back.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,30 @@ from tarifa.operators import quality as Q
 from tarifa.operators import regression as R
 from tarifa.operators import reports as RP
 from tarifa.operators import sketches as S
+from tarifa.operators import trips as TR
+from tarifa.operators.names import conform_names, conform_names_sql
 from tarifa.plans import loading as L
-from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, unique_name
+from tarifa.plans.storage import (
+    PartitionedFareHistory,
+    VersionedTable,
+    append_fares,
+    create_fares_table,
+    fits_fares_table,
+    set_table_description,
+    unique_name,
+)
 from tarifa.session import new_work_dir
 from tarifa.sources import csv_files as CSV
-from tarifa.sources.tables import FareLake
+from tarifa.sources.tables import FareLake, table_path
 
 # Catalog names of the typed snapshot and of the rows it rejects; each run replaces both.
 SNAPSHOT_TABLE = "fare_snapshot"
 SNAPSHOT_REJECTS_TABLE = "fare_snapshot_rejects"
 
+# Catalog names of the production fare table and of the history rows that do not fit it.
+FARES_TABLE = "fares"
+FARES_REJECTS_TABLE = "fares_rejects"
+
 # Carriers the airline comparison chart shows unless told otherwise.
 COMPARED_AIRLINES = ["Aerlinde", "easyFlug", "Falkenair"]
 
@@ -86,6 +101,19 @@ def write_fare_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.read()
 
 
+def fare_snapshot_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of all landed data that no snapshot or load can store, with the reasons."""
+    lake = _lake(spark, tables_dir)
+    rows = [df.select(*schemas.RAW_COLUMNS, "batch_id") for df in (lake.raw_fare_rows, CSV.ingest_scrape_files(lake.scrape_file_lines))]
+    rejects = C.storage_rejects(C.clean_fares(rows[0].unionByName(rows[1]), keep=("batch_id",)))
+    return rejects.select("batch_id", *schemas.CLEAN_COLUMNS, "reasons")
+
+
+def conform_fare_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned fares with one spelling per city and airline, so that variants do not split reports."""
+    return conform_names(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
+
+
 def deduplicate_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned fare rows over all landed Parquet rows."""
     return D.deduplicate_fares(C.clean_fares(_lake(spark, tables_dir).raw_fare_rows))
@@ -271,6 +299,16 @@ def price_changes_per_flight_job(spark: SparkSession, tables_dir: str) -> DataFr
     return FL.price_changes_per_flight(_history(spark, tables_dir))
 
 
+def cheapest_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city pair and day, the cheapest trip with one change beside the cheapest direct flight."""
+    return TR.cheapest_connections(_history(spark, tables_dir))
+
+
+def savings_from_waiting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and days before departure, how often and by how much fares fell later: when to book."""
+    return TR.savings_from_waiting(_history(spark, tables_dir))
+
+
 def history_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business values stored more than once, left behind by non-idempotent reloads."""
     return D.history_duplicate_rows(_history(spark, tables_dir))
@@ -316,6 +354,12 @@ def find_redelivered_files_job(spark: SparkSession, tables_dir: str) -> DataFram
     return B.find_redelivered_files(_lake(spark, tables_dir).scrape_batches)
 
 
+def find_resent_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches whose whole content was delivered before, also under another file name."""
+    lake = _lake(spark, tables_dir)
+    return B.find_resent_batches(lake.scrape_batches, lake.raw_fare_rows, lake.scrape_file_lines)
+
+
 def validate_batch_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared against landed rows per batch, to catch truncated or padded deliveries."""
     lake = _lake(spark, tables_dir)
@@ -374,8 +418,9 @@ def next_pending_batch(lake: FareLake) -> tuple[int, datetime] | None:
 
 
 def _history_table(spark: SparkSession, lake: FareLake, label: str) -> VersionedTable:
+    """A table that starts with the lake's own history files; its new versions go to a work folder."""
     table = VersionedTable(spark, unique_name(label), f"{new_work_dir(spark, label)}/fare_history")
-    table.create(lake.fare_history.select(*schemas.STORED_COLUMNS))
+    table.create_at(table_path(lake.root, "fare_history"))
     return table
 
 
@@ -383,7 +428,7 @@ def load_next_batch(
     spark: SparkSession, tables_dir: str, idempotent: bool = False, batch_id: int | None = None,
     stamp: datetime | None = None,
 ) -> DataFrame:
-    """Load one batch (by default the next pending one, stamped with its arrival time) into a copy of the history."""
+    """Load one batch (by default the next pending one, stamped with its arrival time) into the history as a new version."""
     lake = _lake(spark, tables_dir)
     if batch_id is None:
         nxt = next_pending_batch(lake)
@@ -397,7 +442,7 @@ def load_next_batch(
 
 
 def load_fare_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the next pending batch into a copy of the history, stamped with its arrival time."""
+    """Load the next pending batch into the history as a new version, stamped with its arrival time."""
     return load_next_batch(spark, tables_dir, idempotent=False)
 
 
@@ -452,42 +497,81 @@ def compact_fare_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def create_fares_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the production fare table anew and move the history into it; rows that do not fit go to a reject table."""
+    work = new_work_dir(spark, "fares")
+    history = _lake(spark, tables_dir).fare_history.select(*schemas.STORED_COLUMNS)
+    spark.sql(f"DROP TABLE IF EXISTS {FARES_TABLE}")
+    create_fares_table(spark, FARES_TABLE, f"{work}/fares")
+    set_table_description(spark, FARES_TABLE, "Prices of domestic flights, one row per price seen")
+    append_fares(FARES_TABLE, history.where(fits_fares_table()))
+    VersionedTable(spark, FARES_REJECTS_TABLE, f"{work}/rejects").create(history.where(~fits_fares_table()))
+    return spark.table(FARES_TABLE)
+
+
+def _route_price_table(history: DataFrame) -> DataFrame:
+    """The route matrix with a map of arrival cities, so that new cities do not change the table's columns."""
+    means = RP.avg_price_by_route(history).where("price is not null")
+    prices = F.map_from_entries(F.collect_list(F.struct("arrival_city", "price")))
+    return means.groupBy("departure_city").agg(prices.alias("prices"))
+
+
+# Report tables by catalog name; publishing replaces each of them.
 REPORTS = {
     "avg_price_by_route": RP.avg_price_by_route,
-    "avg_price_by_airline": RP.avg_price_by_airline,
-    "avg_price_by_lead_time": RP.avg_price_by_lead_time,
-    "avg_price_by_route_airline": RP.avg_price_by_route_airline,
     "price_stats_by_hour": RP.price_stats_by_hour,
+    "avg_price_by_lead_time": RP.avg_price_by_lead_time,
     "rank_airlines_by_price": RP.rank_airlines_by_price,
-    "airlines_per_route": RP.airlines_per_route,
+    "avg_price_by_route_airline": RP.avg_price_by_route_airline,
+    "compare_airlines": lambda history: RP.compare_airlines(history, COMPARED_AIRLINES, min_airlines=2, n=15),
+    "route_price_matrix": _route_price_table,
 }
 
 
+def publish_reports(spark: SparkSession, history: DataFrame) -> None:
+    """Replace every report table by its report on ``history``."""
+    work = new_work_dir(spark, "reports")
+    for name, report in REPORTS.items():
+        VersionedTable(spark, name, f"{work}/{name}").create(report(history))
+
+
+def publish_price_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the report tables from the current history, and list their prices in one table."""
+    publish_reports(spark, _history(spark, tables_dir))
+    keys = {
+        "departure_city": "string",
+        "arrival_city": "string",
+        "airline": "string",
+        "departure_hour": "int",
+        "departure_date_distance": "int",
+    }
+    stacked = []
+    for name in REPORTS:
+        table = spark.table(name)
+        if name != "route_price_matrix":
+            copied = [F.col(k) if k in table.columns else F.lit(None).cast(kind).alias(k) for k, kind in keys.items()]
+            price = F.col("mean" if name == "price_stats_by_hour" else "price").alias("price")
+            stacked.append(table.select(F.lit(name).alias("report"), *copied, price))
+    return reduce(DataFrame.unionByName, stacked)
+
+
 def daily_fare_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled run: load all pending batches, then rewrite each report table from the new history.
+    """Scheduled run: load all pending batches, then replace the report tables from the new history.
 
-    Returns one row per report table written, with its name, location and row count.
+    Returns one row per report table, with its name, location and row count.
     """
     lake = _lake(spark, tables_dir)
     table = _history_table(spark, lake, "fare_history_daily")
     log = L.LoadLog(spark, f"{new_work_dir(spark, 'load_log')}/load_log")
     lake.load_log.select(*L.LOG_SCHEMA.fieldNames()).write.parquet(log.path)
     L.resume_loads(table, _landed(lake), log, latest_arrival(lake))
-    history = table.read()
-    work = new_work_dir(spark, "reports")
+    publish_reports(spark, table.read())
     written = []
-    for name, report in REPORTS.items():
-        path = f"{work}/{name}"
-        report(history).write.parquet(path)
-        written.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report"), F.lit(path).alias("location"), "row_count"
-            )
-        )
-    out = written[0]
-    for df in written[1:]:
-        out = out.unionByName(df)
-    return out
+    for name in REPORTS:
+        location = VersionedTable(spark, name, "").location()
+        counted = spark.table(name).agg(F.count("*").alias("row_count"))
+        written.append(counted.select(F.lit(name).alias("report"), F.lit(location).alias("location"), "row_count"))
+    return reduce(DataFrame.unionByName, written)
 
 
 # --- The same results in DuckDB SQL over views of the lake tables. ------------
@@ -508,3 +592,10 @@ LOAD_FARE_BATCH_IDEMPOTENT_SQL = M.load_batch_idempotent_sql(_NEXT_BATCH_CLEAN_S
 MERGE_BATCH_SUMMARY_SQL = M.merge_summary_sql(_ALL_BATCHES_CLEAN_SQL)
 DETECT_AMBIGUOUS_MATCHES_SQL = M.ambiguous_matches_sql(_ALL_BATCHES_CLEAN_SQL)
 RECONCILE_COMMITTED_BATCHES_SQL = M.reconcile_sql(_ALL_BATCHES_CLEAN_SQL)
+CONFORM_FARE_NAMES_SQL = conform_names_sql(C.CLEAN_FARES_SQL)
+FARE_SNAPSHOT_REJECTS_SQL = C.storage_rejects_sql(
+    C.clean_fares_sql(
+        f"(SELECT * FROM raw_fare_rows UNION ALL BY NAME SELECT * EXCLUDE (line_no) FROM ({CSV.INGEST_SCRAPE_FILES_SQL})) AS landed",
+        with_batch=True,
+    )
+)

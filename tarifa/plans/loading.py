@@ -90,18 +90,33 @@ def load_batch_into_partitioned(store: PartitionedFareHistory, clean: DataFrame,
 
 
 class LoadLog:
-    """An append-only Parquet load log of attempts."""
+    """A Parquet load log with one row per attempt.
+
+    Files are only added: an attempt is written as running when it starts, and
+    again with its end. ``read`` shows each attempt's latest state.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def append(self, run_id: int, batch_id: int, target: str, started: datetime, finished, status: str) -> None:
-        row = [(run_id, batch_id, target, started, finished, status)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def append(self, attempts: list[tuple]) -> None:
+        """Write attempts, each (run_id, batch_id, target_table, started_at, finished_at, status), in one job."""
+        if attempts:
+            self.spark.createDataFrame(attempts, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        written = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        state = F.struct((F.col("status") != "running").alias("ended"), *[F.col(c) for c in LOG_SCHEMA.fieldNames()[1:]])
+        latest = written.groupBy("run_id").agg(F.max(state).alias("s"))
+        return latest.select("run_id", "s.*").select(*LOG_SCHEMA.fieldNames())
+
+    def close_published(self, table: VersionedTable) -> None:
+        """Mark attempts as committed that ``table`` holds but whose end was not logged before a stop."""
+        runs = table.published_runs()
+        if runs:
+            left = self.read().where((F.col("status") == "running") & F.col("run_id").between(*runs)).collect()
+            self.append([(*r[:4], datetime.now(), "committed") for r in left])
 
 
 def ordered_batch_ids(batch_list: DataFrame) -> list[int]:
@@ -132,7 +147,7 @@ def load_in_order(
     for batch_id in batch_ids:
         started = datetime.now()
         if log is not None:
-            log.append(run_id, batch_id, target, started, None, "running")
+            log.append([(run_id, batch_id, target, started, None, "running")])
         try:
             loaded = load_batch_into(table, landed.clean_rows_of(batch_id), stamp)
             status = "committed"
@@ -141,8 +156,8 @@ def load_in_order(
             status = "failed"
             outcomes[batch_id] = "failed"
         if log is not None:
-            log.append(run_id + 1, batch_id, target, started, datetime.now(), status)
-        run_id += 2
+            log.append([(run_id, batch_id, target, started, datetime.now(), status)])
+        run_id += 1
     return outcomes
 
 
@@ -160,15 +175,17 @@ def load_all_in_order(
     All batches up to the first one that would fail are merged in one pass
     (``merge_in_order``) and published as one new version; a failing batch
     is skipped, as a sequential load would leave the table unchanged, and
-    the pass continues after it.  The log gets a running and a final row per
-    batch.
+    the pass continues after it.  All attempts are logged as running before
+    the first merge, and as committed or failed after their pass.
     """
     spark = table.spark
     outcomes: dict[int, str] = {}
     remaining = list(batch_ids)
-    run_id = first_run_id
+    runs = {batch_id: first_run_id + i for i, batch_id in enumerate(remaining)}
+    started = datetime.now()
+    if log is not None:
+        log.append([(runs[b], b, target, started, None, "running") for b in remaining])
     while remaining:
-        started = datetime.now()
         order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(remaining)], "batch_id BIGINT, seq INT")
         ids = order.select("batch_id")
         rows = B.batch_raw_rows(
@@ -181,18 +198,14 @@ def load_all_in_order(
         merged, failing = merge_in_order(table.read(), clean)
         done = remaining if failing is None else remaining[: failing - 1]
         if done:
-            table.publish(require_stamps(merged))
-        finished = datetime.now()
+            table.publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
         for batch_id in done:
             outcomes[batch_id] = "committed"
         if failing is not None:
             outcomes[remaining[failing - 1]] = "failed"
         if log is not None:
-            for batch_id in remaining[: len(done) + (failing is not None)]:
-                status = outcomes[batch_id]
-                log.append(run_id, batch_id, target, started, None, "running")
-                log.append(run_id + 1, batch_id, target, started, finished, status)
-                run_id += 2
+            ended = remaining[: len(done) + (failing is not None)]
+            log.append([(runs[b], b, target, started, datetime.now(), outcomes[b]) for b in ended])
         remaining = [] if failing is None else remaining[failing:]
     return outcomes
 
@@ -204,7 +217,12 @@ def resume_loads(
     stamp: datetime,
     target: str = B.HISTORY_TABLE,
 ) -> dict[int, str]:
-    """Load every batch without a committed attempt in the log, in arrival order, logging each."""
+    """Load every batch without a committed attempt in the log, in arrival order, logging each.
+
+    If an earlier run stopped after publishing but before logging it, the
+    published version tells which batches it holds, and they are not loaded again.
+    """
+    load_log.close_published(table)
     pending = landed.batches.join(B.committed_batches(load_log.read(), target), "batch_id", "left_anti")
     ids = ordered_batch_ids(pending)
     next_run = load_log.read().agg(F.max("run_id")).first()[0] or 0

@@ -16,10 +16,11 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa import schemas
@@ -46,14 +47,15 @@ class VersionedTable:
         self.name = name
         self.root = root.rstrip("/")
 
-    def _new_version_path(self) -> str:
-        return f"{self.root}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    def _new_version_path(self, runs: tuple[int, int] | None = None) -> str:
+        loaded = "" if runs is None else f"-runs-{runs[0]}-{runs[1]}"
+        return f"{self.root}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}{loaded}"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _write(self, df: DataFrame) -> str:
-        path = self._new_version_path()
+    def _write(self, df: DataFrame, runs: tuple[int, int] | None = None) -> str:
+        path = self._new_version_path(runs)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -74,13 +76,32 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def publish(self, df: DataFrame) -> None:
-        """Write ``df`` as a new version, then switch the table to it in one catalog change."""
-        path = self._write(df)
+    def location(self) -> str:
+        """The folder of the current version."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.name}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def published_runs(self) -> tuple[int, int] | None:
+        """The first and last load run whose result the current version was published with."""
+        found = re.search(r"-runs-(\d+)-(\d+)$", self.location())
+        return found and (int(found[1]), int(found[2]))
+
+    def publish(self, df: DataFrame, runs: tuple[int, int] | None = None) -> None:
+        """Write ``df`` as a new version, then switch the table to it in one catalog change.
+
+        ``runs``, the first and last load run behind the version, become part of
+        its folder's name, so they are published in that same change.
+        """
+        path = self._write(df, runs)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.name)
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows dealt by scrape date, so that each date gets few files; large dates are split."""
+    return rows.hint("rebalance", "scrape_date")
+
+
 class PartitionedFareHistory:
     """The fare history stored as Parquet partitioned by ``scrape_date`` (NULL dates included)."""
 
@@ -90,9 +111,8 @@ class PartitionedFareHistory:
         self.staging_root = staging_root.rstrip("/")
 
     def create(self, df: DataFrame) -> None:
-        require_stamps(df.select(*schemas.STORED_COLUMNS)).write.mode("errorifexists").partitionBy(
-            "scrape_date"
-        ).parquet(self.path)
+        stamped = require_stamps(df.select(*schemas.STORED_COLUMNS))
+        _by_date(stamped).write.mode("errorifexists").partitionBy("scrape_date").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.STORED_SCHEMA).parquet(self.path).select(*schemas.STORED_COLUMNS)
@@ -116,7 +136,7 @@ class PartitionedFareHistory:
         """
         staged = self.spark.read.schema(schemas.STORED_SCHEMA).parquet(staged_path)
         (
-            staged.select(*schemas.STORED_COLUMNS)
+            _by_date(staged.select(*schemas.STORED_COLUMNS))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("scrape_date")
@@ -127,17 +147,37 @@ class PartitionedFareHistory:
 def create_fares_table(spark: SparkSession, name: str, location: str) -> None:
     """Create an empty production fare table; ``last_update`` defaults to the load time.
 
-    Parquet tables accept NOT NULL without enforcing it, so writers check the
-    stamp themselves (``require_stamps``).
+    Parquet tables accept NOT NULL without enforcing it, so rows are added with
+    ``append_fares``, which checks the stamp.
     """
     spark.sql(
-        f"CREATE TABLE {name} (departure_city STRING, arrival_city STRING, scrape_date DATE, "
+        f"CREATE TABLE {name} (departure_city VARCHAR(30), arrival_city VARCHAR(30), scrape_date DATE, "
         "departure_date DATE, departure_date_distance INT, departure_time STRING, arrival_time STRING, "
-        "airline STRING, stops STRING, price INT, last_update TIMESTAMP_NTZ DEFAULT localtimestamp()) "
+        "airline VARCHAR(30), stops VARCHAR(2), price INT, last_update TIMESTAMP_NTZ NOT NULL DEFAULT localtimestamp()) "
         f"USING parquet LOCATION '{location}'"
     )
 
 
+def fits_fares_table() -> Column:
+    """True for stored rows whose texts fit the production table: their widths, and ``HH:mm:ss`` clocks."""
+    fits = F.coalesce(F.length("stops") <= 2, F.lit(True))
+    for c in schemas.WIDTH_LIMITED_COLUMNS:
+        fits = fits & F.coalesce(F.length(c) <= schemas.TEXT_WIDTH, F.lit(True))
+    for c in ("departure_time", "arrival_time"):
+        fits = fits & F.coalesce(F.col(c).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"), F.lit(True))
+    return fits
+
+
+def append_fares(name: str, rows: DataFrame) -> None:
+    """Add rows to a production fare table; a NULL ``last_update`` fails the write.
+
+    Rows without that column get the time of their insertion.
+    """
+    if "last_update" not in rows.columns:
+        rows = rows.withColumn("last_update", F.localtimestamp())
+    require_stamps(rows.select(*schemas.STORED_COLUMNS)).write.insertInto(name)
+
+
 def set_table_description(spark: SparkSession, name: str, text: str) -> None:
     """Attach a description to a catalog table."""
     escaped = text.replace("'", "\\'")

@@ -172,6 +172,31 @@ def test_one_pass_load_equals_one_after_another(spark):
     assert finals == [(1, "committed"), (2, "failed"), (3, "committed"), (4, "failed")]
 
 
+def test_stop_between_publishing_and_logging_loads_nothing_twice(spark):
+    import datetime as dt
+
+    class StoppingLog(L.LoadLog):
+        def append(self, attempts):
+            if any(a[-1] != "running" for a in attempts):
+                raise InterruptedError("stopped before the end was logged")
+            super().append(attempts)
+
+    landed = _made_up_lake(spark)
+    landed.raw_rows = landed.raw_rows.where("batch_id in (1, 3)").withColumn("price", F.lit("99.50"))
+    stamp = dt.datetime(2020, 2, 1)
+    table = VersionedTable(spark, unique_name("stopped"), new_work_dir(spark, "stopped"))
+    table.create(L.empty_history(spark))
+    path = f"{new_work_dir(spark, 'log')}/load_log"
+    spark.createDataFrame([], L.LOG_SCHEMA).write.parquet(path)
+    with pytest.raises(InterruptedError):
+        L.resume_loads(table, landed, StoppingLog(spark, path), stamp)
+    published = rows_of_spark(table.read())
+    log = L.LoadLog(spark, path)
+    assert L.resume_loads(table, landed, log, stamp) == {}
+    assert published and rows_of_spark(table.read()) == published
+    assert sorted((r.batch_id, r.status) for r in log.read().collect()) == [(b, "committed") for b in (1, 2, 3, 4)]
+
+
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_stream_loads_restart_from_checkpoint(spark, sf0001, partitioned):
     lake = FareLake(spark, sf0001)
@@ -212,7 +237,7 @@ def test_daily_refresh_reports_match_the_loaded_history(spark, sf0001):
     summary = {r.report: r for r in jobs.daily_fare_refresh_job(spark, sf0001).collect()}
     resumed = jobs.resume_fare_loads_job(spark, sf0001)
     assert summary["avg_price_by_route"].row_count == RP.avg_price_by_route(resumed).count()
-    written = spark.read.parquet(summary["price_stats_by_hour"].location)
+    written = spark.table("price_stats_by_hour")
     assert rows_of_spark(written) == rows_of_spark(RP.price_stats_by_hour(resumed))
     assert lake.fare_history.count() <= resumed.count()
 

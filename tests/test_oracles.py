@@ -11,6 +11,7 @@ from tarifa.operators import dedupe as D
 from tarifa.operators import flights as FL
 from tarifa.operators import quality as Q
 from tarifa.operators import reports as RP
+from tarifa.operators import trips as TR
 from tarifa.plans import jobs
 from tarifa.sources import csv_files as CSV
 from tarifa.streaming import jobs as streams
@@ -49,6 +50,11 @@ CASES = {
     "price_changes_per_flight": (jobs.price_changes_per_flight_job, FL.PRICE_CHANGES_PER_FLIGHT_SQL),
     "history_duplicate_rows": (jobs.history_duplicate_rows_job, D.HISTORY_DUPLICATE_ROWS_SQL),
     "compact_fare_history": (jobs.compact_fare_history_job, D.COMPACT_FARE_HISTORY_SQL),
+    "cheapest_connections": (jobs.cheapest_connections_job, TR.CHEAPEST_CONNECTIONS_SQL),
+    "savings_from_waiting": (jobs.savings_from_waiting_job, TR.SAVINGS_FROM_WAITING_SQL),
+    "conform_fare_names": (jobs.conform_fare_names_job, jobs.CONFORM_FARE_NAMES_SQL),
+    "fare_snapshot_rejects": (jobs.fare_snapshot_rejects_job, jobs.FARE_SNAPSHOT_REJECTS_SQL),
+    "find_resent_batches": (jobs.find_resent_batches_job, B.FIND_RESENT_BATCHES_SQL),
     "pending_batches": (jobs.pending_batches_job, B.PENDING_BATCHES_SQL),
     "find_redelivered_files": (jobs.find_redelivered_files_job, B.FIND_REDELIVERED_FILES_SQL),
     "validate_batch_counts": (jobs.validate_batch_counts_job, B.VALIDATE_BATCH_COUNTS_SQL),
@@ -69,6 +75,9 @@ CASES = {
     ),
 }
 
+# Statements whose columns stand in another order than the job's.
+ANY_ORDER = {"cheapest_connections"}
+
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -77,4 +86,6 @@ def test_job_matches_sql(spark, name, table_set):
 
     folder = data_dir(table_set)
     job, sql = CASES[name]
-    assert_same_rows(job(spark, folder), duck(folder), sql)
+    found = job(spark, folder)
+    con = duck(folder)
+    assert_same_rows(found, con, f"SELECT {', '.join(found.columns)} FROM ({sql})" if name in ANY_ORDER else sql)

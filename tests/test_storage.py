@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarifa import schemas
-from tarifa.plans.storage import VersionedTable, create_fares_table, require_stamps, set_table_description, unique_name
+from tarifa.plans.storage import VersionedTable, append_fares, create_fares_table, require_stamps, set_table_description, unique_name
 from tarifa.session import new_work_dir
 
 
@@ -50,3 +50,26 @@ def test_replace_table_and_scans(spark, sf0001):
     replace_table(spark, history.limit(3), name, f"{new_work_dir(spark, 'replace')}/v1")
     replace_table(spark, history.limit(5), name, f"{new_work_dir(spark, 'replace')}/v2")
     assert batch_row_count(spark.table(name)).first().row_count == 5
+
+
+def test_production_table_takes_what_fits(spark, odd):
+    from tarifa.plans import jobs
+
+    table = jobs.create_fares_table_job(spark, odd)
+    history = spark.read.parquet(f"{odd}/fare_history.parquet")
+    assert table.count() + spark.table(jobs.FARES_REJECTS_TABLE).count() == history.count()
+    with pytest.raises(Exception, match="last_update must not be NULL"):
+        append_fares(jobs.FARES_TABLE, history.limit(1).withColumn("last_update", F.lit(None).cast("timestamp_ntz")))
+    before = table.count()
+    append_fares(jobs.FARES_TABLE, history.limit(1).drop("last_update"))
+    assert spark.table(jobs.FARES_TABLE).count() == before + 1
+
+
+def test_publishing_reports_twice_gives_the_same_tables(spark, sf0001):
+    from conftest import rows_of_spark
+    from tarifa.plans import jobs
+
+    first = rows_of_spark(jobs.publish_price_reports_job(spark, sf0001))
+    assert first == rows_of_spark(jobs.publish_price_reports_job(spark, sf0001))
+    assert {row[0] for row in first} == set(jobs.REPORTS) - {"route_price_matrix"}
+    assert spark.table("route_price_matrix").count() > 0
