@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifa import schemas
@@ -334,7 +334,27 @@ def reconcile_sql(clean_sql: str) -> str:
     )
 
 
-def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int | None]:
+def _effects_in_order(history: DataFrame, segment: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per ``seq``: the rows its batch refreshed in the history as it found it, and the rows it inserted.
+
+    Stored rows and source keys are first counted per match key and batch, so
+    the running totals go over one row per key and batch, however often a row is repeated.
+    """
+    asked = segment.filter(_all_keys_present()).select(*KEYS, "seq").distinct()
+    keyed = keyed_history(history).select(*KEYS).join(asked.select(*KEYS).distinct(), KEYS, "left_semi")
+    stored = keyed.select(*KEYS, F.lit(0).alias("seq")).unionByName(inserted.select(*KEYS, "seq"))
+    events = stored.select("*", F.lit(1).alias("added"), F.lit(False).alias("asks")).unionByName(
+        asked.select("*", F.lit(0).alias("added"), F.lit(True).alias("asks"))
+    )
+    per_batch = events.groupBy(*KEYS, "seq").agg(F.sum("added").alias("added"), F.max("asks").alias("asks"))
+    earlier = Window.partitionBy(*KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    met = per_batch.withColumn("refreshed", F.sum("added").over(earlier)).filter("asks")
+    refreshed = met.groupBy("seq").agg(F.sum("refreshed").alias("refreshed"))
+    added = inserted.groupBy("seq").agg(F.count(F.lit(1)).alias("inserted"))
+    return refreshed.join(added, "seq", "full").na.fill(0)
+
+
+def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int | None, DataFrame]:
     """The result of merging many batches one after another, computed in one pass.
 
     ``clean`` holds cleaned rows with ``seq`` (1, 2, ... in load order) and
@@ -347,7 +367,9 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int
 
     Returns the history after every batch before the first one that would
     fail the ambiguity rule, and that batch's ``seq`` (None when none fails);
-    the caller skips it and continues from the returned history.
+    the caller skips it and continues from the returned history.  The third
+    result counts, per ``seq``, the rows ``refreshed`` and ``inserted``; batches
+    without any are left out, and nothing is computed unless it is read.
     """
     source = materialize(prepared_source(clean, keep=("seq", "stamp")), "ordered-sources")
     typed_keys = [F.col(k) for k in KEYS[:-1]] + [F.col("price").cast("double").alias("m_price")]
@@ -389,4 +411,5 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int
         .otherwise(F.col("stamp"))
         .alias("last_update"),
     )
-    return kept.unionByName(stamped), failing
+    effects = _effects_in_order(history, segment, inserted)
+    return kept.unionByName(stamped), failing, effects

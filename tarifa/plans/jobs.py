@@ -9,6 +9,7 @@ then return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import datetime
 from functools import reduce
 
@@ -469,14 +470,28 @@ def latest_arrival(lake: FareLake) -> datetime:
     return lake.scrape_batches.agg(F.max("received_at")).first()[0]
 
 
-def resume_fare_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart the loader: load every uncommitted batch in arrival order, logging each attempt."""
+def _load_pending(
+    spark: SparkSession, tables_dir: str, label: str, report: list[L.AttemptReport] | None = None
+) -> VersionedTable:
+    """The history after loading every uncommitted batch in arrival order, each attempt logged."""
     lake = _lake(spark, tables_dir)
-    table = _history_table(spark, lake, "fare_history_resume")
+    table = _history_table(spark, lake, label)
     log = L.LoadLog(spark, f"{new_work_dir(spark, 'load_log')}/load_log")
     lake.load_log.select(*L.LOG_SCHEMA.fieldNames()).write.parquet(log.path)
-    L.resume_loads(table, _landed(lake), log, latest_arrival(lake))
-    return table.read()
+    L.resume_loads(table, _landed(lake), log, latest_arrival(lake), report=report)
+    return table
+
+
+def resume_fare_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart the loader: load every uncommitted batch in arrival order, logging each attempt."""
+    return _load_pending(spark, tables_dir, "fare_history_resume").read()
+
+
+def load_run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart the loader and report what each attempt did: rows refreshed, rows inserted and the version holding them."""
+    report: list[L.AttemptReport] = []
+    _load_pending(spark, tables_dir, "fare_history_report", report)
+    return spark.createDataFrame([astuple(r) for r in report], L.REPORT_SCHEMA)
 
 
 def replay_all_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -560,12 +575,7 @@ def daily_fare_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per report table, with its name, location and row count.
     """
-    lake = _lake(spark, tables_dir)
-    table = _history_table(spark, lake, "fare_history_daily")
-    log = L.LoadLog(spark, f"{new_work_dir(spark, 'load_log')}/load_log")
-    lake.load_log.select(*L.LOG_SCHEMA.fieldNames()).write.parquet(log.path)
-    L.resume_loads(table, _landed(lake), log, latest_arrival(lake))
-    publish_reports(spark, table.read())
+    publish_reports(spark, _load_pending(spark, tables_dir, "fare_history_daily").read())
     written = []
     for name in REPORTS:
         location = VersionedTable(spark, name, "").location()

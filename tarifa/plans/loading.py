@@ -89,6 +89,20 @@ def load_batch_into_partitioned(store: PartitionedFareHistory, clean: DataFrame,
     return True
 
 
+@dataclass(frozen=True)
+class AttemptReport:
+    """What one load attempt did; ``table_version`` is the folder of the version that holds it, if it changed anything."""
+
+    batch_id: int
+    status: str
+    refreshed: int = 0
+    inserted: int = 0
+    table_version: str | None = None
+
+
+REPORT_SCHEMA = "batch_id BIGINT, status STRING, refreshed BIGINT, inserted BIGINT, table_version STRING"
+
+
 class LoadLog:
     """A Parquet load log with one row per attempt.
 
@@ -169,6 +183,7 @@ def load_all_in_order(
     log: LoadLog | None = None,
     target: str = B.HISTORY_TABLE,
     first_run_id: int = 1,
+    report: list[AttemptReport] | None = None,
 ) -> dict[int, str]:
     """Load the batches in the given order with the same result as one load after another.
 
@@ -176,7 +191,8 @@ def load_all_in_order(
     (``merge_in_order``) and published as one new version; a failing batch
     is skipped, as a sequential load would leave the table unchanged, and
     the pass continues after it.  All attempts are logged as running before
-    the first merge, and as committed or failed after their pass.
+    the first merge, and as committed or failed after their pass.  A list
+    given as ``report`` gets one entry per attempt.
     """
     spark = table.spark
     outcomes: dict[int, str] = {}
@@ -195,10 +211,19 @@ def load_all_in_order(
         )
         clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
         clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
-        merged, failing = merge_in_order(table.read(), clean)
+        merged, failing, effects = merge_in_order(table.read(), clean)
         done = remaining if failing is None else remaining[: failing - 1]
+        # One row per batch, read before the new version replaces the history it counts.
+        counts = {} if report is None else {r.seq: (r.refreshed, r.inserted) for r in effects.collect()}
         if done:
             table.publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
+        if report is not None:
+            version = table.location().rsplit("/", 1)[-1]
+            for seq, batch_id in enumerate(done, start=1):
+                changed = counts.get(seq, (0, 0))
+                report.append(AttemptReport(batch_id, "committed", *changed, version if any(changed) else None))
+            if failing is not None:
+                report.append(AttemptReport(remaining[failing - 1], "failed"))
         for batch_id in done:
             outcomes[batch_id] = "committed"
         if failing is not None:
@@ -216,6 +241,7 @@ def resume_loads(
     load_log: LoadLog,
     stamp: datetime,
     target: str = B.HISTORY_TABLE,
+    report: list[AttemptReport] | None = None,
 ) -> dict[int, str]:
     """Load every batch without a committed attempt in the log, in arrival order, logging each.
 
@@ -226,7 +252,7 @@ def resume_loads(
     pending = landed.batches.join(B.committed_batches(load_log.read(), target), "batch_id", "left_anti")
     ids = ordered_batch_ids(pending)
     next_run = load_log.read().agg(F.max("run_id")).first()[0] or 0
-    return load_all_in_order(table, landed, ids, stamp, load_log, target, first_run_id=next_run + 1)
+    return load_all_in_order(table, landed, ids, stamp, load_log, target, next_run + 1, report)
 
 
 def empty_history(spark: SparkSession) -> DataFrame:

@@ -12,8 +12,12 @@ drops nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarifa import schemas
 from tarifa.operators import cleaning as C
@@ -114,6 +118,64 @@ def stream_dedupe_fares(
     return spark.read.schema(distinct.schema).parquet(out)
 
 
+# --- Price drops ----------------------------------------------------------------------
+
+FLIGHT = ["departure_city", "arrival_city", "airline", "departure_date", "cleaned_departure_time"]
+
+PRICE_DROP_SCHEMA = (
+    "batch_id BIGINT, departure_city STRING, arrival_city STRING, airline STRING, departure_date DATE, "
+    "cleaned_departure_time STRING, scrape_date DATE, previous_price DOUBLE, price DOUBLE"
+)
+
+
+def _price_drops(flight: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator[pd.DataFrame]:
+    """One flight's drops in new rows; ``last`` remembers its newest scrape date and the price seen then."""
+    newest: dict[tuple, tuple] = {}
+    for part in parts:
+        for arrived, batch_id, day, price in zip(
+            part["received_at"], part["batch_id"], part["scrape_date"], part["price"], strict=True
+        ):
+            seen = (day, -price)
+            newest[arrived, batch_id] = max(newest.get((arrived, batch_id), seen), seen)
+    known = last.getOption
+    drops = []
+    for (_, batch_id), (day, negated) in sorted(newest.items()):
+        if known is None or day > known[0]:
+            if known is not None and -negated < known[1]:
+                drops.append((batch_id, *flight, day, known[1], -negated))
+            known = (day, -negated)
+    last.update(known)
+    if drops:
+        names = ["batch_id", *FLIGHT, "scrape_date", "previous_price", "price"]
+        yield pd.DataFrame(drops, columns=names)
+
+
+def stream_price_drops(
+    spark: SparkSession, landing_dir: str, arrivals: DataFrame, work: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Emit an alert whenever a flight's newest price is lower than the one remembered for it.
+
+    Of each batch, a flight's lowest price on its newest scrape date counts. It is
+    remembered if that date is later than the remembered one, so late and re-sent
+    rows raise no alert. Rows lacking a part of the flight, a scrape date or a
+    price above 0 are left out. ``arrivals`` holds each batch's ``received_at``,
+    which orders batches that share a trigger.
+    """
+    out = f"{work}/price_drops"
+    clean = C.clean_fares(read_landed_stream(spark, landing_dir), keep=("batch_id",))
+    priced = clean.dropna(subset=[*FLIGHT, "scrape_date"]).where("price > 0")
+    ordered = priced.join(arrivals.select("batch_id", "received_at"), "batch_id")
+    drops = ordered.groupBy(*FLIGHT).applyInPandasWithState(
+        _price_drops, PRICE_DROP_SCHEMA, "scrape_date DATE, price DOUBLE", "append", GroupStateTimeout.NoTimeout
+    )
+    _run(
+        drops.writeStream.format("parquet").option("path", out).outputMode("append"),
+        f"{work}/checkpoint",
+        _state_partitions(spark, state_partitions),
+    )
+    return spark.read.schema(PRICE_DROP_SCHEMA).parquet(out)
+
+
 # --- Watermarks on scrape date ------------------------------------------------------
 
 
@@ -346,6 +408,12 @@ def stream_dedupe_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_dedupe_fares(spark, landing, work)
 
 
+def stream_price_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed batches as a stream and list every drop of a flight's newest price, to alert travellers."""
+    lake, landing, work = _landed(spark, tables_dir, "stream-price-drops")
+    return stream_price_drops(spark, landing, lake.scrape_batches, work)
+
+
 def stream_late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the landed batches as a stream and report rows later than the two-day scrape-date watermark."""
     _, landing, work = _landed(spark, tables_dir, "stream-late-rows")
@@ -401,6 +469,19 @@ STREAM_DEDUPE_FARES_SQL = (
     f"FROM c JOIN a USING (batch_id) GROUP BY {', '.join(schemas.CLEAN_COLUMNS)}"
 )
 
+_FLIGHT_SQL = ", ".join(FLIGHT)
+# A batch's sighting replaces the remembered one if its date is later than all before; then prices are compared.
+STREAM_PRICE_DROPS_SQL = (
+    f"WITH c AS ({_CLEAN_WITH_BATCH_SQL}), a AS ({_ARRIVAL_SQL}), "
+    f"days AS (SELECT seq, batch_id, {_FLIGHT_SQL}, scrape_date, min(price) AS price FROM c JOIN a USING (batch_id) "
+    f"WHERE price > 0 AND scrape_date IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in FLIGHT)} GROUP BY ALL), "
+    f"newest AS (SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY {_FLIGHT_SQL}, seq ORDER BY scrape_date DESC) = 1), "
+    f"kept AS (SELECT * FROM newest QUALIFY coalesce(scrape_date > max(scrape_date) OVER (PARTITION BY {_FLIGHT_SQL} "
+    "ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)), "
+    f"steps AS (SELECT *, lag(price) OVER (PARTITION BY {_FLIGHT_SQL} ORDER BY seq) AS previous_price FROM kept) "
+    f"SELECT batch_id, {_FLIGHT_SQL}, scrape_date, previous_price, price FROM steps WHERE price < previous_price"
+)
+
 STREAM_LATE_ROWS_SQL = (
     _WATERMARK_SQL + "SELECT c.batch_id, c.scrape_date, wm.watermark, count(*) AS late_rows "
     "FROM c JOIN wm USING (batch_id) WHERE c.scrape_date < wm.watermark GROUP BY ALL"

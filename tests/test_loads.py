@@ -172,6 +172,60 @@ def test_one_pass_load_equals_one_after_another(spark):
     assert finals == [(1, "committed"), (2, "failed"), (3, "committed"), (4, "failed")]
 
 
+def test_report_counts_each_attempt_against_the_history_it_found(spark):
+    import datetime as dt
+
+    landed, stamp = _made_up_lake(spark), dt.datetime(2020, 2, 1)
+    table = VersionedTable(spark, unique_name("reported"), new_work_dir(spark, "reported"))
+    table.create(L.empty_history(spark))
+    first, second = [], []
+    L.load_all_in_order(table, landed, [1, 2, 3, 4], stamp, report=first)
+    # Batch 3 meets both rows of batch 1; its price of 55.50 equals no whole stored price.
+    counts = [(r.batch_id, r.status, r.refreshed, r.inserted) for r in first]
+    assert counts == [(1, "committed", 0, 2), (2, "failed", 0, 0), (3, "committed", 2, 1), (4, "failed", 0, 0)]
+    assert [r.table_version is None for r in first] == [False, True, False, True]
+    assert table.read().count() == 3
+    L.load_all_in_order(table, landed, [1, 3], stamp, report=second)
+    # The price of 55.00 now meets three stored rows, one of them just inserted by batch 1.
+    assert [(r.batch_id, r.refreshed, r.inserted) for r in second] == [(1, 1, 1), (3, 4, 1)]
+    assert table.read().count() == 5
+
+
+def test_report_adds_up_to_the_growth_of_the_history(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    report = jobs.load_run_report_job(spark, sf0001)
+    grown = jobs.resume_fare_loads_job(spark, sf0001).count() - lake.fare_history.count()
+    pending = {r.batch_id for r in jobs.pending_batches_job(spark, sf0001).collect()}
+    rows = report.collect()
+    assert {r.batch_id for r in rows} == pending and len(rows) == len(pending)
+    assert sum(r.inserted for r in rows) == grown > 0
+
+
+def test_price_drops_are_remembered_across_a_restart(spark):
+    import datetime as dt
+
+    # Made-up sightings of one flight: batch, scrape date, price.
+    seen = [
+        (1, "17.10.2019", "50"), (1, "18.10.2019", "100"),
+        (2, "19.10.2019", "95"), (2, "19.10.2019", "90"), (2, "19.10.2019", "90"), (2, "20.10.2019", "0"),
+        (3, "18.10.2019", "10"),
+        (4, "20.10.2019", "80"),
+        (5, "20.10.2019", "70"),
+        (6, "21.10.2019", "85"),
+    ]
+    rows = [("Berlin", "Dresden", day, "25.10.2019", "1 week", "18:30", "19:30", "Aerlinde", "direct", p, b) for b, day, p in seen]
+    raw = spark.createDataFrame(rows, schemas.RAW_ROWS_SCHEMA)
+    batches = spark.createDataFrame([(b, dt.datetime(2020, 1, b)) for b in range(1, 7)], "batch_id BIGINT, received_at TIMESTAMP_NTZ")
+    work = new_work_dir(spark, "drops")
+    land_batches(spark, raw.where("batch_id <= 3"), batches, f"{work}/landing")
+    first = streams.stream_price_drops(spark, f"{work}/landing", batches, work, 2)
+    assert [(r.batch_id, r.previous_price, r.price) for r in first.collect()] == [(2, 100.0, 90.0)]
+    land_batches(spark, raw.where("batch_id > 3"), batches, f"{work}/landing", first_seq=3)
+    both = streams.stream_price_drops(spark, f"{work}/landing", batches, work, 2)
+    drops = [(r.batch_id, r.scrape_date.day, r.previous_price, r.price) for r in both.orderBy("batch_id").collect()]
+    assert drops == [(2, 19, 100.0, 90.0), (4, 20, 90.0, 80.0)]
+
+
 def test_stop_between_publishing_and_logging_loads_nothing_twice(spark):
     import datetime as dt
 

@@ -67,6 +67,7 @@ CASES = {
     "load_fare_batch_partitioned": (jobs.load_fare_batch_partitioned_job, jobs.LOAD_FARE_BATCH_SQL),
     "stream_route_mean_prices": (streams.stream_route_mean_prices_job, streams.STREAM_ROUTE_MEAN_PRICES_SQL),
     "stream_dedupe_fares": (streams.stream_dedupe_fares_job, streams.STREAM_DEDUPE_FARES_SQL),
+    "stream_price_drops": (streams.stream_price_drops_job, streams.STREAM_PRICE_DROPS_SQL),
     "stream_late_rows": (streams.stream_late_rows_job, streams.STREAM_LATE_ROWS_SQL),
     "stream_daily_scrape_counts": (streams.stream_daily_scrape_counts_job, streams.STREAM_DAILY_SCRAPE_COUNTS_SQL),
     "stream_quarantine_raw_fares": (
