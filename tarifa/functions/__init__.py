@@ -1,33 +0,0 @@
-"""Column expressions: the per-value rules the table jobs are built from."""
-
-from tarifa.functions.cleaning import (
-    clean_arrival_clock,
-    clean_clock,
-    day_first_date,
-    has_digit,
-    has_non_digit,
-    lead_time_days,
-    lead_unit,
-    price_value,
-    route_label,
-    stop_count,
-    stored_clock,
-    stored_hour,
-    value_shape,
-)
-
-__all__ = [
-    "clean_arrival_clock",
-    "clean_clock",
-    "day_first_date",
-    "has_digit",
-    "has_non_digit",
-    "lead_time_days",
-    "lead_unit",
-    "price_value",
-    "route_label",
-    "stop_count",
-    "stored_clock",
-    "stored_hour",
-    "value_shape",
-]

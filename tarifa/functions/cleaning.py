@@ -120,42 +120,19 @@ def ends_with_marker(raw: Column | str, marker: str) -> Column:
     return F.lower(F.right(_col(raw), F.lit(2))) == F.lit(marker)
 
 
-def clean_clock(raw: Column | str, fix_midnight: bool = False) -> Column:
-    """A scraped time as ``HH:mm`` on a 24-hour clock.
-
-    The clock is the text up to its last digit.  When that is H:mm or H:mm:ss
-    with an hour of 0-23, twelve hours are added (modulo 24) if the raw text
-    ends in pm and the clock does not start with 12; seconds are dropped.
-    Without ``fix_midnight`` a 12 o'clock am time keeps hour 12, as the
-    production load always did; with it, such a time gets hour 00.
-    Digit-free text passes through trimmed; any other text gives NULL.
-    """
-    raw = _col(raw)
-    clock = clock_text(raw)
-    parts = F.split(clock, ":")
-    hour = F.get(parts, 0).try_cast("int")
-    is_clock = clock.rlike(CLOCK_PATTERN) & (hour <= 23)
-    noon_hour = clock.startswith("12")
-    hour24 = F.when(ends_with_marker(raw, "pm") & ~noon_hour, (hour + 12) % 24)
-    if fix_midnight:
-        hour24 = hour24.when(ends_with_marker(raw, "am") & noon_hour, F.lit(0))
-    hour24 = hour24.otherwise(hour)
-    formatted = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), F.get(parts, 1))
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("string"))
-        .when(~has_digit(raw), F.trim(raw))
-        .when(is_clock, formatted)
-        .otherwise(F.lit(None).cast("string"))
-    )
-
-
 def clock_hour(clock: Column | str) -> Column:
     """The hour field of a clock text as an integer; NULL when it has none."""
     return F.get(F.split(_col(clock), ":"), 0).try_cast("int")
 
 
 def clean_clock_from(raw: Column | str, clock: Column | str, hour: Column | str, fix_midnight: bool = False) -> Column:
-    """``clean_clock`` from precomputed parts: the raw text, its clock text and the clock's hour.
+    """A scraped time as ``HH:mm`` on a 24-hour clock, from the raw text, its clock text and the clock's hour.
+
+    When the clock text is H:mm or H:mm:ss with an hour of 0-23, twelve hours are
+    added (modulo 24) if the raw text ends in pm and the clock does not start with
+    12; seconds are dropped.  Without ``fix_midnight`` a 12 o'clock am time keeps
+    hour 12, as the production load always did; with it, such a time gets hour 00.
+    Digit-free text passes through trimmed; any other text gives NULL.
 
     Computing the parts once in an earlier projection keeps each regular
     expression to one evaluation per row and the generated code small.
@@ -184,7 +161,12 @@ def stored_clock_parts(c: Column | str) -> tuple[Column, Column]:
 
 
 def stored_clock_from(text: Column | str, body: Column | str) -> Column:
-    """``stored_clock`` from precomputed parts: the trimmed text and its clock body."""
+    """A cleaned time as the stored ``HH:mm:ss`` clock, from its trimmed text and clock body.
+
+    H:mm or H:mm:ss is a 24-hour clock (seconds kept, else :00); with an am or pm
+    marker, after a space or not, it is a 12-hour clock with hour 1-12 (12am is
+    00, 12pm is 12).  Any other text gives NULL.
+    """
     text, body = _col(text), _col(body)
     is24 = text.rlike(CLOCK_PATTERN)
     is12 = text.rlike(CLOCK_12H_PATTERN)
@@ -197,42 +179,6 @@ def stored_clock_from(text: Column | str, body: Column | str) -> Column:
     return F.when(valid, F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), F.get(parts, 1), seconds))
 
 
-def clean_arrival_clock(
-    raw_arrival: Column | str,
-    raw_departure: Column | str,
-    fix_midnight: bool = False,
-    arrival_fallback: bool = True,
-) -> Column:
-    """The arrival clock; a NULL or digit-free arrival takes the raw departure text.
-
-    With ``arrival_fallback=False`` such an arrival is NULL instead.
-    """
-    arrival = _col(raw_arrival)
-    missing = arrival.isNull() | ~has_digit(arrival)
-    fallback = _col(raw_departure) if arrival_fallback else F.lit(None).cast("string")
-    return F.when(missing, fallback).otherwise(clean_clock(arrival, fix_midnight))
-
-
-def stored_clock(c: Column | str) -> Column:
-    """A cleaned time text as the stored ``HH:mm:ss`` clock.
-
-    Trimmed H:mm or H:mm:ss is a 24-hour clock (seconds kept, else :00); with
-    an am or pm marker, after a space or not, it is a 12-hour clock with hour
-    1-12 (12am is 00, 12pm is 12).  Any other text gives NULL.
-    """
-    text = F.trim(_col(c))
-    is24 = text.rlike(CLOCK_PATTERN)
-    is12 = text.rlike(CLOCK_12H_PATTERN)
-    body = F.when(is12, F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.lit(2)))).otherwise(text)
-    parts = F.split(body, ":")
-    hour = F.get(parts, 0).try_cast("int")
-    pm = F.lower(F.right(text, F.lit(2))) == "pm"
-    hour24 = F.when(is24, hour).otherwise(hour % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-    valid = (is24 & (hour <= 23)) | (is12 & hour.between(1, 12))
-    seconds = F.coalesce(F.get(parts, 2), F.lit("00"))
-    return F.when(valid, F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), F.get(parts, 1), seconds))
-
-
 def stored_hour(c: Column | str) -> Column:
     """Hour 0-23 of a stored ``HH:mm:ss`` text; NULL for NULL or other text."""
     text = _col(c)
