@@ -15,8 +15,14 @@ from tarifa.session import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Drop documents without any letter, whose language cannot be told.
+
+    If no document has a language to learn from, all others are kept.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(found["lang_pred"] != UNDETERMINED).select(*docs.columns)
 
 

@@ -120,6 +120,14 @@ def test_languages_are_told_apart(spark, docs, no_docs):
     assert identify_languages(no_docs, model).count() == 0
 
 
+def test_unlabelled_documents_are_kept(spark):
+    from corpus_pipeline import keep_identified_languages
+
+    rows = [(1, "some words", None), (2, "12 34 !!", None), (3, None, None), (4, "слово", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified_languages(spark, table, "").collect()} == {1, 4}
+
+
 def test_license_places(docs, no_docs):
     found = {r.doc_id: r for r in scan_licenses(docs).collect()}
     first = found[1]
