@@ -116,7 +116,8 @@ def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 20, ta
     cannot be compared take no part. Rows with the same ``vec_id`` count once.
     """
     rows = materialize(_one_per_id(comparable_vectors(embeddings)), "vectors")
-    asked = materialize(_one_per_id(comparable_vectors(queries)), "queries")
+    size = rows.select(F.size("vector")).first()
+    asked = materialize(_one_per_id(comparable_vectors(queries, size and size[0])), "queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest, total = rows.agg(F.max(norm), F.count("*")).first()
     if not total:

@@ -58,3 +58,13 @@ def test_search_finds_nearly_all_neighbours(spark, table, vectors):
     assert len(found) == 20 and hits >= 0.9 * 200
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbors(empty, table).count() == 0 and nearest_neighbors(table, empty).count() == 0
+
+
+def test_one_longer_vector_changes_nothing(spark, table):
+    longer = spark.createDataFrame([(900, [1.0] * 13, 1, 2, 3)], SCHEMA)
+    more = table.unionByName(longer)
+    expected = {tuple(r) for r in near_duplicate_vectors(table).collect()}
+    assert {tuple(r) for r in near_duplicate_vectors(more).collect()} == expected | {(900, 0, 900, True)}
+    asked = table.where("vec_id in (20, 40)")
+    expected = nearest_neighbors(table, asked, k=5).collect()
+    assert len(expected) == 10 and set(nearest_neighbors(more, asked.unionByName(longer), k=5).collect()) == set(expected)
