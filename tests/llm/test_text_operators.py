@@ -105,6 +105,21 @@ def test_repeated_passages_are_removed_once(spark, docs, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_passages_are_removed_to_their_ends(spark):
+    rows, kept = [], {}
+    for i in range(12):
+        passage = [" ".join(f"p{i}w{line}x{n}" for n in range(60 // (2 + i % 5) + 1)) for line in range(2 + i % 5)]
+        few = f"few words of {i}"
+        rows.append((i, "\n".join([f"start {i}", *passage, f"middle {i}", few, f"end {i}"])))
+        rows.append((100 + i, "\n".join([f"other start {i}", "more", *passage, "", few, f"other end {i}"])))
+        kept[i] = rows[-2][1]
+        kept[100 + i] = "\n".join([f"other start {i}", "more", "", few, f"other end {i}"])
+    rows.append((200, "\n".join(["same"] * 120)))
+    cleaned = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned.pop(200).split("\n") == ["same"] * 50
+    assert cleaned == kept
+
+
 def test_languages_are_told_apart(spark, docs, no_docs):
     words = {"aa": "bada lomi reka tulo".split(), "bb": "quix zorf wekk jynd".split()}
     rng = np.random.default_rng(5)
