@@ -34,6 +34,8 @@ NOTICES = {
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 CONTAINMENT = 0.8
+# A block has this many pieces, each half as long as the longest notice; one block starts at each piece.
+PIECES = 4
 
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"0-9A-Za-z\x80-\x{10FFFF}"
@@ -67,6 +69,12 @@ def _words(text: str) -> list[str]:
     return sorted(set(re.findall(rf"[^{_GAP}]+", text.lower())))
 
 
+def _telling_words(notice: str, containment: float) -> list[str]:
+    """The longest words of a notice, so many that a block with enough of its words has one of them."""
+    words = sorted(_words(notice), key=len, reverse=True)
+    return words[: len(words) - ceil(containment * len(words)) + 1]
+
+
 def _matching_blocks(blocks: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
     """Blocks that hold at least ``containment`` of a notice's distinct words, with its label and their share.
 
@@ -114,28 +122,35 @@ def scan_licenses(
     ``doc_id``, ``n_words``, ``n_base`` (places where the words of a phrase
     follow each other), ``first_word`` and ``last_word`` (the first and last
     such place in words from 0, or NULL), ``base_labels`` (of the phrases),
-    ``labels`` (also of notices whose distinct words are found in one line to at
-    least ``containment``), both sorted and joined by commas, and ``score``: 1
+    ``labels`` (also of notices whose distinct words are found to at least
+    ``containment`` in one block), both sorted and joined by commas, and ``score``: 1
     with a phrase, else the best share of a notice, or 0.
 
+    Blocks are overlapping runs of words, twice as long as the longest notice and
+    whatever the line breaks, so a wrapped notice is found like one on one line.
+
     NULL texts count as empty. Repeated rows each keep their row. Other columns
     are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for t in notices.values() for w in _words(t)})])
     least = min(ceil(containment * len(_words(t))) for t in notices.values())
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(F.split(F.lower(line), rf"[{_GAP}]+"), vocabulary))
-    scanned = materialize(
-        docs.select(
-            F.col("doc_id").cast("long").alias("id"),
-            F.xxhash64("text").alias("key"),
-            _count_words(text).alias("n_words"),
-            _phrases(text, phrases).alias("base"),
-            F.filter(lines, lambda words: F.size(words) >= least).alias("lines"),
-        ),
-        "licenses",
+    telling = F.array(*[F.lit(w) for w in sorted({w for t in notices.values() for w in _telling_words(t, containment)})])
+    piece = ceil(max(len(re.findall(rf"[^{_GAP}]+", t)) for t in notices.values()) / 2)
+    split = docs.select(
+        F.col("doc_id").cast("long").alias("id"),
+        F.xxhash64("text").alias("key"),
+        _count_words(text).alias("n_words"),
+        _phrases(text, phrases).alias("base"),
+        F.split(F.lower(text), rf"[{_GAP}]+").alias("words"),
     )
-    blocks = scanned.select("id", "key", F.explode("lines").alias("words"))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(piece))
+    pieces = F.transform(starts, lambda at: F.array_intersect(F.slice("words", at, F.lit(piece)), vocabulary))
+    pieced = split.select("id", "key", "n_words", "base", pieces.alias("pieces"))
+    runs = F.transform("pieces", lambda _, i: F.array_distinct(F.flatten(F.slice("pieces", i + 1, F.lit(PIECES)))))
+    runs = F.filter(runs, lambda words: (F.size(words) >= least) & F.arrays_overlap(words, telling))
+    scanned = materialize(pieced.select("id", "key", "n_words", "base", runs.alias("blocks")), "licenses")
+    blocks = scanned.select("id", "key", F.explode("blocks").alias("words"))
     found = _matching_blocks(blocks, notices, containment).groupBy(F.col("id").alias("of"), F.col("key").alias("of_key"))
     found = found.agg(F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
     same = scanned["id"].eqNullSafe(found["of"]) & (scanned["key"] == found["of_key"])

@@ -158,6 +158,18 @@ def test_license_notice_without_phrase(spark):
     assert (row.base_labels, row.labels) == ("", "bsd") and 0.8 <= row.score < 1
 
 
+def test_wrapped_license_notices(spark):
+    from textwrap import fill
+
+    from tarifa.llm.licenses import NOTICES
+
+    filler = " ".join(f"filler{i}" for i in range(41))
+    rows = [(label, f"{filler[: 90 * i]}\n{fill(text, 70, initial_indent=' * ', subsequent_indent=' * ')}\n{filler}") for i, (label, text) in enumerate(NOTICES.items())]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r for r in scan_licenses(table, phrases={"no such phrase": "none"}).collect()}
+    assert all(label in found[i].labels.split(",") and found[i].score == 1 for i, (label, _) in enumerate(rows))
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = {2048: 3, 1500: 4, 548: 3, 300: 9, 7: 50}
     plan = packing_plan(counts, 2048)
