@@ -16,6 +16,7 @@ from tarifa.llm.sharding import assign_shards
 from tarifa.llm.simhash import simhash_groups
 from tarifa.llm.token_files import read_token_files, write_token_files
 from tarifa.llm.tokens import tokenizer_file
+from tarifa.llm.top_products import largest_products
 from tarifa.session import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -100,3 +101,8 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's near-duplicates at a cosine of 0.95, and which vectors to keep."""
     return near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def largest_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five other embeddings with the largest inner product, for every fiftieth one."""
+    return largest_products(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
