@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ LANDMARKS = 256
 RIDGE = 1e-2
 # Labelled texts per language that the classifier is fitted on.
 SAMPLE_PER_LANGUAGE = 400
-_LETTER = re.compile(r"[^\W\d_]")
 _ROWS_PER_PRODUCT = 32
 
 
@@ -137,7 +135,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for first in range(0, len(texts), _ROWS_PER_PRODUCT):
             some = texts[first : first + _ROWS_PER_PRODUCT]
             best, score = model.predict(some)
-            lettered = [_LETTER.search(text) is not None for text in some]
+            lettered = [any(map(str.isalpha, text)) for text in some]
             names += [model.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered, strict=True)]
             scores += [float(s) if known else 0.0 for s, known in zip(score, lettered, strict=True)]
         return pd.DataFrame({"lang_pred": names, "score": scores})

@@ -10,11 +10,13 @@ from tarifa.session import materialize
 # One line in this many ends a chunk, so chunks hold about six lines.
 CUT_EVERY = 4
 LONG_LINE_WORDS = 50
+# Chunks of fewer words, such as closing brackets and blank lines, recur in unrelated texts.
+LEAST_CHUNK_WORDS = 20
 
 
-def _chunks(lines: Column, hashes: Column, passages: Column) -> Column:
-    """The chunks and ``passages`` of a document as an array of (start, length, hash), in lines."""
-    n = F.size(lines)
+def _chunks(hashes: Column, words: Column, passages: Column) -> Column:
+    """The wordy chunks and ``passages`` of a document as an array of (start, length, hash), in lines."""
+    n = F.size(hashes)
 
     def marked(i: Column) -> Column:
         rolling = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
@@ -31,7 +33,11 @@ def _chunks(lines: Column, hashes: Column, passages: Column) -> Column:
         )
 
     runs = F.transform(starts, lambda s, j: chunk(s, F.get(stops, j) - s))
-    runs = F.filter(runs, lambda c: c["length"] > 1)
+
+    def words_in(c: Column) -> Column:
+        return F.aggregate(F.slice(words, c["start"] + 1, c["length"]), F.lit(0), lambda total, n: total + n)
+
+    runs = F.filter(runs, lambda c: (c["length"] > 1) & (words_in(c) >= LEAST_CHUNK_WORDS))
     return F.array_union(runs, F.transform(passages, lambda p: chunk(p["start"], p["length"])))
 
 
@@ -42,7 +48,7 @@ def _with_shortest_passages(lined: DataFrame, least_words: int) -> DataFrame:
     that many words is covered by the same ones wherever it stands. The counts
     are columns, as an expression inside a lambda is computed for each element.
     """
-    counted = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
+    counted = F.transform("words", lambda words, i: F.struct(i.alias("at"), words.alias("words")))
     counted = lined.withColumn("onward", F.filter(counted, lambda line: line["words"] > 0)).withColumn("back", F.reverse("onward"))
 
     def reach(ordered: Column) -> Column:
@@ -68,7 +74,8 @@ def remove_repeated_lines(docs: DataFrame, long_line_words: int = LONG_LINE_WORD
 
     Every run of lines with ``long_line_words`` words or more that stands
     earlier in the corpus goes, however its words are spread over lines and
-    whatever surrounds it. So do repeated chunks, which may have fewer words.
+    whatever surrounds it. So do repeated chunks of at least
+    ``LEAST_CHUNK_WORDS`` words; shorter ones stay.
 
     A rolling hash over the hashes of two neighbouring lines decides where a
     chunk ends, so an inserted or deleted line moves only the boundaries beside
@@ -84,8 +91,9 @@ def remove_repeated_lines(docs: DataFrame, long_line_words: int = LONG_LINE_WORD
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
     lined = keyed.select("id", "key", F.split("text", "\n").alias("lines"))
     hashed = lined.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    hashed = hashed.withColumn("words", F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))))
     hashed = _with_shortest_passages(hashed, long_line_words)
-    chunks = hashed.select("id", "key", F.explode(_chunks(F.col("lines"), F.col("hashes"), F.col("passages"))).alias("c"))
+    chunks = hashed.select("id", "key", F.explode(_chunks(F.col("hashes"), F.col("words"), F.col("passages"))).alias("c"))
     chunks = materialize(chunks.select("id", "key", "c.*"), "line-chunks")
 
     place = F.struct("id", "key", "start")

@@ -10,14 +10,20 @@ from itertools import batched
 import numpy as np
 from tokenizers import Tokenizer
 
+# Spark gives a task one core, and threads of the library would each take memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 # Words that a worker process remembers, about 35 bytes each.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
+# Text is encoded in windows of about this many bytes.
+WINDOW_BYTES = 1 << 18
 _WORDS_PER_CALL = 1024
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _PRINTED = (np.arange(256) > 32) & (np.arange(256) < 127)
 _LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) >= 65) & (np.arange(256) < 123)
 _STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_STEP, _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BYTE_HASHES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
 
 
@@ -50,12 +56,20 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
 
 def word_keys(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of each word; ``starts`` are the words' offsets in ``data``."""
+    """Two 64-bit hashes of each word; ``starts`` are the words' offsets in ``data``.
+
+    Each byte is mixed with its place in the word before the sum, so no pattern
+    of letters cancels out.
+    """
     lengths = np.diff(np.append(starts, len(data)))
-    powers = np.cumprod(np.full(lengths.max(initial=1), 0x9E3779B97F4A7C15, np.uint64))
-    place = np.arange(len(data)) - np.repeat(starts, lengths)
-    mixed = _BYTE_HASHES[data] * powers[place]
-    return np.add.reduceat(mixed, starts), np.add.reduceat((mixed >> np.uint64(29)) ^ mixed, starts)
+    mixed = _BYTE_HASHES[data]
+    mixed += np.arange(len(data), dtype=np.uint64) * _STEP
+    mixed -= np.repeat(starts.astype(np.uint64) * _STEP, lengths)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _MULTIPLIER
+    keys = np.add.reduceat(mixed, starts)
+    mixed ^= mixed >> np.uint64(29)
+    return keys, np.add.reduceat(mixed, starts)
 
 
 class WordTokenizer:
@@ -83,14 +97,44 @@ class WordTokenizer:
         self.pool = np.empty(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in one array, and each text's offset in it, with the end as last offset."""
-        if not len(data):
-            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+        """Token ids of all texts in one array, and each text's offset in it, with the end as last offset.
+
+        Only a window of the text is worked on at a time, however long one text is.
+        """
+        parts, bounds, first, done = [np.empty(0, np.uint32)], np.zeros(len(offsets), np.int64), 0, 0
+        while first < len(data):
+            last = self._window_end(data, offsets, first)
+            own = slice(np.searchsorted(offsets, first), np.searchsorted(offsets, last))
+            inner = np.unique(np.concatenate([[0], offsets[own] - first, [last - first]]))
+            ids, ends = self._encode_window(data[first:last], inner)
+            bounds[own] = done + ends[np.searchsorted(inner, offsets[own] - first)]
+            parts.append(ids)
+            first, done = last, done + len(ids)
+        bounds[np.searchsorted(offsets, len(data)) :] = done
+        return np.concatenate(parts), bounds
+
+    @staticmethod
+    def _window_end(data: np.ndarray, offsets: np.ndarray, first: int) -> int:
+        """The last place within the window where text can be cut, or the first one beyond it."""
+        size = WINDOW_BYTES
+        while first + size < len(data):
+            text_start = offsets[np.searchsorted(offsets, first + size, "right") - 1]
+            cuts = cut_points(data[first : first + size])
+            last = max(int(text_start), first + int(cuts[-1]) if len(cuts) else 0)
+            if last > first:
+                return last
+            size *= 2
+        return len(data)
+
+    def _encode_window(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self.span_starts(data, offsets)
         keys, checks = word_keys(data, starts)
         distinct, sample, codes = np.unique(keys, return_index=True, return_inverse=True)
         if not np.array_equal(checks[sample][codes], checks):
-            raise ValueError("two words share a hash; encode this text with another hash seed")
+            # Different words share the first hash, so both hashes tell them apart.
+            both = np.stack([keys, checks], axis=1)
+            distinct, sample, codes = np.unique(both, axis=0, return_index=True, return_inverse=True)
+            distinct = distinct[:, 0]
         first, size, pool = self._look_up(data, np.append(starts, len(data)), distinct, checks[sample], sample)
         lengths = size[codes].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])

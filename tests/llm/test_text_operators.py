@@ -120,6 +120,44 @@ def test_short_passages_are_removed_to_their_ends(spark):
     assert cleaned == kept
 
 
+def test_texts_that_share_only_brackets_stay_whole(spark):
+    close = "        return a;\n    }\n\n}\n\n\n"
+    rows = [(i, "".join(f"int f{i}x{n}(int a{n}) {{\n    if (a{n} > {i}) {{\n{close}" for n in range(9))) for i in range(30)]
+    cleaned = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, cleaned.collect())) == rows
+
+
+def lines_repeated_from(earlier, text, least_words):
+    """Which lines of ``text`` lie in a run of lines of an earlier text that has enough words."""
+    lines, repeated = text.split("\n"), set()
+    for start in range(len(lines)):
+        for other in earlier:
+            for first in range(len(other)):
+                length = 0
+                while start + length < len(lines) and other[first + length : first + length + 1] == [lines[start + length]]:
+                    length += 1
+                if sum(len(line.split()) for line in lines[start : start + length]) >= least_words:
+                    repeated |= set(range(start, start + length))
+    return repeated
+
+
+def test_removed_lines_equal_brute_force(spark):
+    rng = np.random.default_rng(12)
+    pool = [[" ".join(f"p{p}l{line}w{w}" for w in range(rng.integers(1, 14))) for line in range(rng.integers(2, 25))] for p in range(8)]
+    rows = []
+    for i in range(40):
+        parts = [[f"own {i} line {n}" for n in range(3)], pool[rng.integers(8)], ["", "}"], [f"more of {i}"], pool[rng.integers(8)]]
+        rows.append((i, "\n".join(line for part in parts for line in part)))
+    cleaned = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        earlier, lines = [t.split("\n") for _, t in rows[:i]], text.split("\n")
+        certain, possible = lines_repeated_from(earlier, text, 50), lines_repeated_from([*earlier, lines[: len(lines) // 2]], text, 20)
+        wordy = Counter(line for n, line in enumerate(lines) if n not in possible)
+        assert not wordy - Counter(cleaned[i])
+        once = {line for n, line in enumerate(lines) if n in certain and line.split()}
+        assert not once & set(cleaned[i])
+
+
 def test_languages_are_told_apart(spark, docs, no_docs):
     words = {"aa": "bada lomi reka tulo".split(), "bb": "quix zorf wekk jynd".split()}
     rng = np.random.default_rng(5)
@@ -128,6 +166,8 @@ def test_languages_are_told_apart(spark, docs, no_docs):
     model = fit_language_model(table.where("doc_id < 40"))
     found = identify_languages(table.where("doc_id >= 40"), model).collect()
     assert all(r.lang == r.lang_pred and 0.5 < r.score <= 1 for r in found)
+    signs = spark.createDataFrame([(1, "½ ² ①"), (2, "½ a")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == UNDETERMINED for r in identify_languages(signs, model).collect()} == {1: True, 2: False}
     odd = {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()}
     assert odd[2] == odd[3] == odd[4] == odd[9] == UNDETERMINED != odd[5]
     unlabelled = fit_language_model(table.limit(0))
