@@ -22,14 +22,16 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
-    return found.where(found["lang_pred"] != UNDETERMINED).select(*docs.columns)
+    found = identify_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    return found.where(found["lang_pred"] != UNDETERMINED).select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; documents without any other text go."""
-    shorter = remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return shorter.where(F.trim("text") != "").select(*docs.columns)
+    shorter = remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shorter.select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
