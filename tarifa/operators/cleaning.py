@@ -102,6 +102,14 @@ def stored_price(c: Column | str) -> Column:
     return col.try_cast("int")
 
 
+def does_not_fit() -> Column:
+    """True for cleaned rows that cannot be stored: a city or airline is too wide, or the price no INT."""
+    rejected = F.col("price").isNotNull() & stored_price("price").isNull()
+    for c in schemas.WIDTH_LIMITED_COLUMNS:
+        rejected = rejected | F.coalesce(F.length(c) > schemas.TEXT_WIDTH, F.lit(False))
+    return rejected
+
+
 def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned fares with the production types, keeping the ``cleaned_*`` names.
 
@@ -109,11 +117,6 @@ def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     30 characters, or a price lies outside the INT range.  Such rows cannot be
     stored; writers route them to a reject table.
     """
-    too_long = F.lit(False)
-    for c in schemas.WIDTH_LIMITED_COLUMNS:
-        too_long = too_long | F.coalesce(F.length(c) > schemas.TEXT_WIDTH, F.lit(False))
-    price_int = stored_price("price")
-    out_of_range = F.col("price").isNotNull() & price_int.isNull()
     dep_text = F.trim(F.col("cleaned_departure_time"))
     arr_text = F.trim(F.col("cleaned_arrival_time"))
     parts = clean.select(
@@ -126,8 +129,8 @@ def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         arr_text.alias("_arr_text"),
         "airline",
         F.col("stops").cast("string").alias("stops"),
-        price_int.alias("price"),
-        (too_long | out_of_range).alias("rejected"),
+        stored_price("price").alias("price"),
+        does_not_fit().alias("rejected"),
         *keep,
     )
     bodies = parts.select(

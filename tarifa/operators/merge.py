@@ -108,7 +108,11 @@ def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column)
     Raises ``AmbiguousMatchError`` before anything is written when two source
     rows match one history row.  Callers skip the write when the batch is empty.
     """
-    source = materialize(prepared_source(clean), "batch-source")
+    return merge_prepared(history, materialize(prepared_source(clean), "batch-source"), stamp).drop("change")
+
+
+def merge_prepared(history: DataFrame, source: DataFrame, stamp: datetime | Column) -> DataFrame:
+    """``merge_batch`` for a written ``prepared_source``; ``change`` marks rows as refreshed or inserted."""
     counts = source_key_counts(source)
     candidates, untouched = split_candidates(history, source)
     if not ambiguous_keys(candidates, counts).isEmpty():
@@ -118,15 +122,17 @@ def merge_batch(history: DataFrame, clean: DataFrame, stamp: datetime | Column)
     refreshed = flagged.select(
         *schemas.BUSINESS_COLUMNS,
         F.when(F.col("matched"), _stamp(stamp)).otherwise(F.col("last_update")).alias("last_update"),
+        F.when(F.col("matched"), "refreshed").alias("change"),
     )
     # Keys of the batch that the history holds: bounded by the batch, never by the history.
     matched = keyed_history(candidates).select(*KEYS).join(counts.select(*KEYS), KEYS, "left_semi").distinct()
     inserts = (
         source.join(matched, KEYS, "left_anti")
         .filter(~F.col("rejected"))
-        .select(*schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update"))
+        .select(*schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update"), F.lit("inserted").alias("change"))
     )
-    return untouched.select(*schemas.STORED_COLUMNS).unionByName(refreshed).unionByName(inserts)
+    same = untouched.select(*schemas.STORED_COLUMNS, F.lit(None).cast("string").alias("change"))
+    return same.unionByName(refreshed).unionByName(inserts)
 
 
 def typed_distinct_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -149,7 +155,11 @@ def merge_batch_idempotent(history: DataFrame, clean: DataFrame, stamp: datetime
     Distinct typed rows can each match only their own equal history rows, so
     this merge cannot be ambiguous.
     """
-    typed = materialize(typed_distinct_source(clean), "typed-batch")
+    return merge_typed(history, materialize(typed_distinct_source(clean), "typed-batch"), stamp).drop("change")
+
+
+def merge_typed(history: DataFrame, typed: DataFrame, stamp: datetime | Column) -> DataFrame:
+    """``merge_batch_idempotent`` for a written ``typed_distinct_source``; ``change`` as in ``merge_prepared``."""
     candidates, untouched = split_candidates(history, typed)
     # NULL scrape dates match NULL-safely, so they are candidates too.
     null_dated = untouched.filter(F.col("scrape_date").isNull())
@@ -163,12 +173,14 @@ def merge_batch_idempotent(history: DataFrame, clean: DataFrame, stamp: datetime
     refreshed = flagged.select(
         *[candidates[c] for c in schemas.BUSINESS_COLUMNS],
         F.when(F.col("matched"), _stamp(stamp)).otherwise(candidates["last_update"]).alias("last_update"),
+        F.when(F.col("matched"), "refreshed").alias("change"),
     )
     existing = candidates.select(*schemas.BUSINESS_COLUMNS)
     inserts = typed.join(existing, null_safe_on(typed, existing, schemas.BUSINESS_COLUMNS), "left_anti").select(
-        *schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update")
+        *schemas.BUSINESS_COLUMNS, _stamp(stamp).alias("last_update"), F.lit("inserted").alias("change")
     )
-    return untouched.select(*schemas.STORED_COLUMNS).unionByName(refreshed).unionByName(inserts)
+    same = untouched.select(*schemas.STORED_COLUMNS, F.lit(None).cast("string").alias("change"))
+    return same.unionByName(refreshed).unionByName(inserts)
 
 
 def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:

@@ -425,11 +425,18 @@ def _history_table(spark: SparkSession, lake: FareLake, label: str) -> Versioned
     return table
 
 
+def _daily_history(spark: SparkSession, history: DataFrame, label: str) -> PartitionedFareHistory:
+    """A production table of its own, partitioned by scrape date and filled with ``history``."""
+    store = PartitionedFareHistory(spark, unique_name(label), f"{new_work_dir(spark, label)}/fare_history")
+    store.create(history)
+    return store
+
+
 def load_next_batch(
     spark: SparkSession, tables_dir: str, idempotent: bool = False, batch_id: int | None = None,
     stamp: datetime | None = None,
 ) -> DataFrame:
-    """Load one batch (by default the next pending one, stamped with its arrival time) into the history as a new version."""
+    """Load one batch (by default the next pending one, stamped with its arrival time); only the days it holds are rewritten."""
     lake = _lake(spark, tables_dir)
     if batch_id is None:
         nxt = next_pending_batch(lake)
@@ -437,13 +444,13 @@ def load_next_batch(
             return lake.fare_history
         batch_id, arrived = nxt
         stamp = stamp or arrived
-    table = _history_table(spark, lake, "fare_history_load")
-    L.load_batch_into(table, _landed(lake).clean_rows_of(batch_id), stamp, idempotent=idempotent)
-    return table.read()
+    store = _daily_history(spark, lake.fare_history, "fare_history_load")
+    L.load_batch_by_day(store, _landed(lake).clean_rows_of(batch_id), stamp, idempotent=idempotent)
+    return store.read()
 
 
 def load_fare_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the next pending batch into the history as a new version, stamped with its arrival time."""
+    """Load the next pending batch into the history, stamped with its arrival time."""
     return load_next_batch(spark, tables_dir, idempotent=False)
 
 
@@ -452,19 +459,6 @@ def load_fare_batch_idempotent_job(spark: SparkSession, tables_dir: str) -> Data
     return load_next_batch(spark, tables_dir, idempotent=True)
 
 
-def load_fare_batch_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the next pending batch into a history partitioned by scrape date."""
-    lake = _lake(spark, tables_dir)
-    work = new_work_dir(spark, "fare_history_partitioned")
-    store = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
-    store.create(lake.fare_history)
-    nxt = next_pending_batch(lake)
-    if nxt is not None:
-        batch_id, arrived = nxt
-        L.load_batch_into_partitioned(store, _landed(lake).clean_rows_of(batch_id), arrived)
-    return store.read()
-
-
 def latest_arrival(lake: FareLake) -> datetime:
     """The newest arrival time among landed batches, the default stamp of multi-batch loads."""
     return lake.scrape_batches.agg(F.max("received_at")).first()[0]

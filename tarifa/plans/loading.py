@@ -22,15 +22,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarifa import schemas
 from tarifa.operators import batches as B
-from tarifa.operators.cleaning import clean_fares
-from tarifa.operators.merge import AmbiguousMatchError, merge_batch, merge_batch_idempotent, merge_in_order
+from tarifa.operators.cleaning import clean_fares, does_not_fit
+from tarifa.operators.merge import (
+    AmbiguousMatchError,
+    merge_batch,
+    merge_batch_idempotent,
+    merge_in_order,
+    merge_prepared,
+    merge_typed,
+    prepared_source,
+    typed_distinct_source,
+)
 from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps
+from tarifa.session import materialize
 
 LOG_SCHEMA = T.StructType(
     [
@@ -74,19 +85,39 @@ def load_batch_into(
     return True
 
 
-def load_batch_into_partitioned(store: PartitionedFareHistory, clean: DataFrame, stamp: datetime) -> bool:
-    """Merge one cleaned batch, rewriting only the scrape-date partitions the batch contains."""
-    if clean.isEmpty():
-        return False
-    dates = clean.select("scrape_date").distinct()
-    history = store.read()
-    has_null_date = not dates.filter(F.col("scrape_date").isNull()).isEmpty()
-    # The batch's dates are bounded by the calendar; broadcasting them is safe.
-    touched = history.join(F.broadcast(dates.filter(F.col("scrape_date").isNotNull())), "scrape_date", "left_semi")
-    if has_null_date:
-        touched = touched.unionByName(history.filter(F.col("scrape_date").isNull()))
-    store.replace_partitions(merge_batch(touched, clean, stamp))
-    return True
+@dataclass(frozen=True)
+class LoadCounts:
+    """What one load saw and did, in rows: cleaned rows, distinct rows that cannot be stored, and changed history rows."""
+
+    cleaned: int
+    rejected: int = 0
+    refreshed: int = 0
+    inserted: int = 0
+
+
+def load_batch_by_day(store: PartitionedFareHistory, clean: DataFrame, stamp: datetime, idempotent: bool = False) -> LoadCounts:
+    """Merge one cleaned batch, reading and writing only the scrape dates it contains.
+
+    The batch is cleaned once. All counts are taken while its rows and the new
+    days are written, so they cost no further pass. An empty batch writes
+    nothing, and an ambiguous one raises before the table changes.
+    """
+    read, done = Observation(), Observation()
+    counts = [F.count(F.lit(1)).alias("cleaned"), F.count_if(does_not_fit()).alias("rejected")]
+    counted = clean.observe(read, *counts)
+    source = materialize(typed_distinct_source(counted) if idempotent else prepared_source(counted), "batch-source")
+    # A batch's scrape dates are bounded by the calendar.
+    days = [r["scrape_date"] for r in source.select("scrape_date").distinct().collect()]
+    if not days:
+        return LoadCounts(**clean.agg(*counts).first().asDict())
+    merged = (merge_typed if idempotent else merge_prepared)(store.read_days(days), source, stamp)
+    changes = [F.count_if(F.col("change") == change).alias(change) for change in ("refreshed", "inserted")]
+    store.replace_days(merged.observe(done, *changes))
+    try:
+        return LoadCounts(**read.get, **done.get)
+    except Py4JJavaError:
+        # Spark keeps no counts of a write that it found to be empty.
+        return LoadCounts(**read.get)
 
 
 @dataclass(frozen=True)

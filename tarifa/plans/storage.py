@@ -9,9 +9,9 @@
   the old or the new version, and a failed write leaves the table as it was.
   Parquet tables cannot be merged or overwritten while being read, which is
   why every version gets its own folder.
-* ``PartitionedFareHistory`` stores the history partitioned by scrape date
-  and replaces only the partitions a load touches, using Spark's dynamic
-  partition overwrite from a staged copy of the new partition contents.
+* ``PartitionedFareHistory`` is the production table with one partition per
+  scrape date, each in a folder of its own. A load writes only the days it
+  touches, then points their partitions to the new folders.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,58 +104,90 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 
 class PartitionedFareHistory:
-    """The fare history stored as Parquet partitioned by ``scrape_date`` (NULL dates included)."""
+    """The production fare table ``name`` with one partition and one folder per ``scrape_date``, NULL included.
 
-    def __init__(self, spark: SparkSession, path: str, staging_root: str):
+    New contents of some days are written completely to a fresh folder below
+    ``root``. Then each day's partition is pointed there, so readers see either
+    the old or the new version of a day. The folder is noted in the table's
+    properties before the first day is switched; if the job stops halfway, the
+    next load switches the remaining days first.
+    """
+
+    _SWITCHING = "switching_to"
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.staging_root = staging_root.rstrip("/")
+        self.name = name
+        self.root = root.rstrip("/")
 
     def create(self, df: DataFrame) -> None:
-        stamped = require_stamps(df.select(*schemas.STORED_COLUMNS))
-        _by_date(stamped).write.mode("errorifexists").partitionBy("scrape_date").parquet(self.path)
+        """Create the table from ``df``, replacing any earlier definition of the name."""
+        path = self.write_days(df)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        create_fares_table(self.spark, self.name, path, by_day=True)
+        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.STORED_SCHEMA).parquet(self.path).select(*schemas.STORED_COLUMNS)
+        return self.spark.table(self.name).select(*schemas.STORED_COLUMNS)
+
+    def read_days(self, days: list[date | None]) -> DataFrame:
+        """The rows of some scrape dates; only their partitions are scanned."""
+        self.finish_switch()
+        dated = F.col("scrape_date").isin([d for d in days if d is not None])
+        return self.read().where(dated | F.col("scrape_date").isNull() if None in days else dated)
+
+    def write_days(self, rows: DataFrame, path: str | None = None) -> str:
+        """Write new contents of the days in ``rows``, without changing the table; returns their folder."""
+        path = path or f"{self.root}/days-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        _by_date(require_stamps(rows.select(*schemas.STORED_COLUMNS))).write.partitionBy("scrape_date").mode("overwrite").parquet(path)
+        return path
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions present in ``rows`` with those rows.
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days present in ``rows`` by these rows; other days stay as they are."""
+        self.switch_to(self.write_days(rows))
+
+    def switch_to(self, path: str) -> None:
+        """Point the partitions of the days in a folder of ``write_days`` to it; doing so again changes nothing."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._SWITCHING}' = '{path}')")
+        known = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        added = []
+        for folder in _day_folders(self.spark, path):
+            day = folder.partition("=")[2]
+            spec = "PARTITION (scrape_date = " + ("NULL)" if day == "__HIVE_DEFAULT_PARTITION__" else f"DATE'{day}')")
+            if folder in known or f"scrape_date={None if 'NULL' in spec else day}".lower() in known:
+                self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION '{path}/{folder}'")
+            else:
+                added.append(f"{spec} LOCATION '{path}/{folder}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS " + " ".join(added))
+        self.spark.catalog.refreshTable(self.name)
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{self._SWITCHING}')")
 
-        The rows usually derive from the partitions they replace, so they are
-        first written to a staging folder; the overwrite then reads only the
-        staged copy.  Partitions absent from ``rows`` are not touched.
-        """
-        staged_path = f"{self.staging_root}/stage-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        require_stamps(rows.select(*schemas.STORED_COLUMNS)).write.mode("errorifexists").parquet(staged_path)
-        self.replace_partitions_from(staged_path)
+    def finish_switch(self) -> None:
+        """Switch the days that a stopped job left behind."""
+        for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == self._SWITCHING).collect():
+            self.switch_to(row["value"])
 
-    def replace_partitions_from(self, staged_path: str) -> None:
-        """Replace the partitions present in a staged Parquet folder with its rows.
 
-        Applying the same staged folder twice gives the same table, which makes
-        a replayed load step harmless.
-        """
-        staged = self.spark.read.schema(schemas.STORED_SCHEMA).parquet(staged_path)
-        (
-            _by_date(staged.select(*schemas.STORED_COLUMNS))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("scrape_date")
-            .parquet(self.path)
-        )
+def _day_folders(spark: SparkSession, path: str) -> list[str]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return sorted(name for name in names if name.startswith("scrape_date="))
 
 
-def create_fares_table(spark: SparkSession, name: str, location: str) -> None:
+def create_fares_table(spark: SparkSession, name: str, location: str, by_day: bool = False) -> None:
     """Create an empty production fare table; ``last_update`` defaults to the load time.
 
-    Parquet tables accept NOT NULL without enforcing it, so rows are added with
+    With ``by_day`` it is partitioned by ``scrape_date``, which then becomes the
+    last column. Parquet tables accept NOT NULL without enforcing it, so rows are added with
     ``append_fares``, which checks the stamp.
     """
     spark.sql(
         f"CREATE TABLE {name} (departure_city VARCHAR(30), arrival_city VARCHAR(30), scrape_date DATE, "
         "departure_date DATE, departure_date_distance INT, departure_time STRING, arrival_time STRING, "
         "airline VARCHAR(30), stops VARCHAR(2), price INT, last_update TIMESTAMP_NTZ NOT NULL DEFAULT localtimestamp()) "
-        f"USING parquet LOCATION '{location}'"
+        f"USING parquet {'PARTITIONED BY (scrape_date)' if by_day else ''} LOCATION '{location}' "
+        "COMMENT 'Prices of domestic flights, one row per price seen'"
     )
 
 
@@ -175,7 +208,7 @@ def append_fares(name: str, rows: DataFrame) -> None:
     """
     if "last_update" not in rows.columns:
         rows = rows.withColumn("last_update", F.localtimestamp())
-    require_stamps(rows.select(*schemas.STORED_COLUMNS)).write.insertInto(name)
+    require_stamps(rows.select(*rows.sparkSession.table(name).columns)).write.insertInto(name)
 
 
 def set_table_description(spark: SparkSession, name: str, text: str) -> None:

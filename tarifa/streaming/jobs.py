@@ -351,13 +351,9 @@ def stream_fare_loads_partitioned(
             ids = batch.select("batch_id").distinct()
             ordered = arrivals.join(ids, "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
             cleaned = C.clean_fares(batch, keep=("batch_id",))
-            dates = cleaned.select("scrape_date").distinct()
-            history = store.read()
-            # An epoch's scrape dates are bounded by the calendar, so broadcasting them is safe.
-            touched = history.join(F.broadcast(dates.filter(F.col("scrape_date").isNotNull())), "scrape_date", "left_semi")
-            if not dates.filter(F.col("scrape_date").isNull()).isEmpty():
-                touched = touched.unionByName(history.filter(F.col("scrape_date").isNull()))
-            current = materialize(touched, "stream-partitions")
+            # An epoch's scrape dates are bounded by the calendar.
+            days = [r["scrape_date"] for r in cleaned.select("scrape_date").distinct().collect()]
+            current = materialize(store.read_days(days), "stream-partitions")
             changed = False
             for row in ordered:
                 clean = cleaned.filter(F.col("batch_id") == F.lit(row.batch_id)).drop("batch_id")
@@ -370,9 +366,9 @@ def stream_fare_loads_partitioned(
                     continue
             if not changed:
                 return
-            current.write.mode("overwrite").parquet(stage)
+            store.write_days(current, stage)
             fs.create(ready, True).close()
-        store.replace_partitions_from(stage)
+        store.switch_to(stage)
 
     _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(load), f"{work}/checkpoint")
 
@@ -435,7 +431,7 @@ def stream_quarantine_raw_fares_job(spark: SparkSession, tables_dir: str) -> Dat
 def stream_fare_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously load landed batches into a copy of the history partitioned by scrape date."""
     lake, landing, work = _landed(spark, tables_dir, "stream-loads")
-    store = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+    store = PartitionedFareHistory(spark, unique_name("fare_history_stream"), f"{work}/fare_history")
     store.create(lake.fare_history)
     stream_fare_loads_partitioned(spark, landing, store, lake.scrape_batches.select("batch_id", "received_at"), work)
     return store.read()

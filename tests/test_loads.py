@@ -47,26 +47,69 @@ def test_resume_twice_changes_nothing(spark, sf0001):
     assert rows_of_spark(table.read()) == before
 
 
-def test_partitioned_load_touches_only_batch_partitions(spark, sf0001):
+def _folders(store):
+    """Each day's folder, as the catalog has it."""
+    days = [r["partition"] for r in store.spark.sql(f"SHOW PARTITIONS {store.name}").collect()]
+    files = store.spark.table(store.name).select("scrape_date", F.input_file_name().alias("file")).distinct().collect()
+    folders = {r["scrape_date"]: os.path.dirname(r["file"]) for r in files}
+    assert len(days) == len(folders)
+    return folders
+
+
+def test_load_writes_only_the_days_of_the_batch(spark, sf0001):
     lake = FareLake(spark, sf0001)
     work = new_work_dir(spark, "partitioned")
-    store = PartitionedFareHistory(spark, f"{work}/h", f"{work}/stage")
+    store = PartitionedFareHistory(spark, unique_name("by_day"), work)
     store.create(lake.fare_history)
-    local = store.path.replace("file:", "")
-
-    def listing():
-        return {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("scrape_date=")}
-
-    before = listing()
+    before, size = _folders(store), store.read().count()
     batch_id, arrived = jobs.next_pending_batch(lake)
     clean = jobs._landed(lake).clean_rows_of(batch_id)
-    dates = {f"scrape_date={r.scrape_date}" for r in clean.select("scrape_date").distinct().collect() if r.scrape_date}
-    L.load_batch_into_partitioned(store, clean, arrived)
-    after = listing()
-    untouched = [d for d in before if d not in dates and d != "scrape_date=__HIVE_DEFAULT_PARTITION__"]
-    assert untouched and all(after[d] == before[d] for d in untouched)
-    plain = jobs.load_fare_batch_job(spark, sf0001)
-    assert rows_of_spark(store.read()) == rows_of_spark(plain)
+    dates = {r.scrape_date for r in clean.select("scrape_date").distinct().collect()}
+    counts = L.load_batch_by_day(store, clean, arrived)
+    after = _folders(store)
+    assert dates == {d for d in after if after[d] != before.get(d)} and set(before) - dates
+    whole = _copy(spark, lake, "whole")
+    L.load_batch_into(whole, clean, arrived)
+    assert rows_of_spark(store.read()) == rows_of_spark(whole.read())
+    assert counts.cleaned == clean.count() and counts.inserted == store.read().count() - size > 0
+    assert spark.catalog.getTable(store.name).description.startswith("Prices of domestic flights")
+    types = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE {store.name}").collect()}
+    assert (types["airline"], types["stops"], types["scrape_date"]) == ("varchar(30)", "varchar(2)", "date")
+
+
+def test_empty_batch_changes_no_day(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    store = PartitionedFareHistory(spark, unique_name("by_day"), new_work_dir(spark, "empty"))
+    store.create(lake.fare_history)
+    before = _folders(store)
+    clean = jobs._landed(lake).clean_rows_of(-1)
+    for idempotent in (False, True):
+        assert L.load_batch_by_day(store, clean, jobs.latest_arrival(lake), idempotent) == L.LoadCounts(0)
+    assert _folders(store) == before
+
+
+def test_batch_that_cannot_be_stored_is_counted(spark):
+    landed = _made_up_lake(spark)
+    store = PartitionedFareHistory(spark, unique_name("by_day"), new_work_dir(spark, "rejected"))
+    store.create(L.empty_history(spark))
+    clean = landed.clean_rows_of(3).withColumn("airline", F.lit("x" * 31))
+    for idempotent in (False, True):
+        assert L.load_batch_by_day(store, clean, jobs.datetime(2020, 2, 1), idempotent) == L.LoadCounts(3, 3)
+    assert store.read().isEmpty()
+
+
+def test_switch_that_stopped_halfway_is_finished_by_the_next_load(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    store = PartitionedFareHistory(spark, unique_name("by_day"), new_work_dir(spark, "halfway"))
+    store.create(lake.fare_history)
+    raised = store.read().withColumn("price", F.col("price") + 1)
+    expected = rows_of_spark(raised)
+    path = store.write_days(raised)
+    spark.sql(f"ALTER TABLE {store.name} SET TBLPROPERTIES ('switching_to' = '{path}')")
+    assert rows_of_spark(store.read()) != expected
+    store.read_days([])
+    assert rows_of_spark(store.read()) == expected
+    assert spark.sql(f"SHOW TBLPROPERTIES {store.name}").where("key = 'switching_to'").isEmpty()
 
 
 def test_stream_loads_equal_sequential_loads(spark, sf0001):
@@ -104,13 +147,13 @@ def test_replay_does_not_depend_on_storage(spark, sf0001):
     lake = FareLake(spark, sf0001)
     plain = jobs.replay_all_batches_job(spark, sf0001)
     work = new_work_dir(spark, "replay-partitioned")
-    store = PartitionedFareHistory(spark, f"{work}/h", f"{work}/stage")
+    store = PartitionedFareHistory(spark, unique_name("by_day"), work)
     store.create(L.empty_history(spark))
     stamp = jobs.latest_arrival(lake)
     landed = jobs._landed(lake)
     for batch_id in L.ordered_batch_ids(lake.scrape_batches):
         try:
-            L.load_batch_into_partitioned(store, landed.clean_rows_of(batch_id), stamp)
+            L.load_batch_by_day(store, landed.clean_rows_of(batch_id), stamp)
         except AmbiguousMatchError:
             pass
     assert rows_of_spark(store.read()) == rows_of_spark(plain)
@@ -264,7 +307,7 @@ def test_stream_loads_restart_from_checkpoint(spark, sf0001, partitioned):
     arrivals = lake.scrape_batches.select("batch_id", "received_at")
     raw = lake.raw_fare_rows
     if partitioned:
-        table = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+        table = PartitionedFareHistory(spark, unique_name("by_day"), f"{work}/fare_history")
         table.create(lake.fare_history)
 
         def run():
@@ -303,7 +346,7 @@ def test_replayed_trigger_changes_nothing(spark, sf0001, partitioned):
     landing = f"{work}/landing"
     arrivals = lake.scrape_batches.select("batch_id", "received_at")
     if partitioned:
-        table = PartitionedFareHistory(spark, f"{work}/fare_history", f"{work}/staging")
+        table = PartitionedFareHistory(spark, unique_name("by_day"), f"{work}/fare_history")
         table.create(lake.fare_history)
 
         def run():

@@ -64,7 +64,6 @@ CASES = {
     "reconcile_committed_batches": (jobs.reconcile_committed_batches_job, jobs.RECONCILE_COMMITTED_BATCHES_SQL),
     "load_fare_batch": (jobs.load_fare_batch_job, jobs.LOAD_FARE_BATCH_SQL),
     "load_fare_batch_idempotent": (jobs.load_fare_batch_idempotent_job, jobs.LOAD_FARE_BATCH_IDEMPOTENT_SQL),
-    "load_fare_batch_partitioned": (jobs.load_fare_batch_partitioned_job, jobs.LOAD_FARE_BATCH_SQL),
     "stream_route_mean_prices": (streams.stream_route_mean_prices_job, streams.STREAM_ROUTE_MEAN_PRICES_SQL),
     "stream_dedupe_fares": (streams.stream_dedupe_fares_job, streams.STREAM_DEDUPE_FARES_SQL),
     "stream_price_drops": (streams.stream_price_drops_job, streams.STREAM_PRICE_DROPS_SQL),
