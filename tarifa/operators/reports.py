@@ -20,6 +20,8 @@ from tarifa.session import materialize
 
 ROUTE = ["departure_city", "arrival_city"]
 QUARTILES = [0.25, 0.5, 0.75]
+# What price totals are kept for, besides the scrape date.
+TOTAL_KEYS = [*ROUTE, "airline", "departure_date_distance"]
 
 
 def _keys_present(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,11 +31,27 @@ def _keys_present(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
+def price_totals(history: DataFrame) -> DataFrame:
+    """Rows, priced rows and the sum of prices per scrape date and ``TOTAL_KEYS``, NULL keys included.
+
+    ``mean_price`` takes these totals in place of the history.
+    """
+    return history.groupBy("scrape_date", *TOTAL_KEYS).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("price").alias("priced_rows"),
+        F.sum(F.col("price").cast("long")).alias("price_sum"),
+    )
+
+
 def mean_price(df: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
     """Mean of non-NULL prices per key; ``row_count`` counts all rows when asked."""
-    aggs = [F.avg(F.col("price").cast("double")).alias("price")]
+    if "price_sum" in df.columns:
+        mean, rows = F.try_divide(F.sum("price_sum"), F.sum("priced_rows")), F.sum("row_count")
+    else:
+        mean, rows = F.avg(F.col("price").cast("double")), F.count(F.lit(1))
+    aggs = [mean.alias("price")]
     if with_count:
-        aggs.append(F.count(F.lit(1)).alias("row_count"))
+        aggs.append(rows.alias("row_count"))
     return _keys_present(df, keys).groupBy(*keys).agg(*aggs)
 
 
@@ -420,3 +438,9 @@ HISTORY_LOAD_AUDIT_SQL = (
     "SELECT last_update, count(*) AS row_count, count(*) FILTER (WHERE price IS NULL) AS null_price_rows, "
     "count(DISTINCT scrape_date) AS scrape_dates FROM fare_history GROUP BY last_update"
 )
+
+# Price totals per scrape date, route, airline and lead time of a view named fare_history.
+PRICE_TOTALS_SQL = (
+    "SELECT scrape_date, departure_city, arrival_city, airline, departure_date_distance, count(*) AS row_count, "
+    "count(price) AS priced_rows, CAST(sum(price) AS BIGINT) AS price_sum FROM fare_history GROUP BY ALL"
+)

@@ -9,6 +9,7 @@ then return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import astuple
 from datetime import datetime
 from functools import reduce
@@ -30,6 +31,7 @@ from tarifa.operators import trips as TR
 from tarifa.operators.names import conform_names, conform_names_sql
 from tarifa.plans import loading as L
 from tarifa.plans.storage import (
+    DailyTable,
     PartitionedFareHistory,
     VersionedTable,
     append_fares,
@@ -459,6 +461,26 @@ def load_fare_batch_idempotent_job(spark: SparkSession, tables_dir: str) -> Data
     return load_next_batch(spark, tables_dir, idempotent=True)
 
 
+def maintain_price_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the next pending batch and bring the price totals up to date for the days it holds.
+
+    The four mean price reports are then replaced from the totals, without
+    reading the history. A batch that cannot be merged changes nothing.
+    """
+    lake = _lake(spark, tables_dir)
+    store = _daily_history(spark, lake.fare_history, "fare_history_totals")
+    totals = DailyTable(spark, unique_name("price_totals"), f"{new_work_dir(spark, 'price-totals')}/totals")
+    totals.create(RP.price_totals(store.read()))
+    nxt = next_pending_batch(lake)
+    if nxt is not None:
+        try:
+            L.load_batch_with_totals(store, totals, _landed(lake).clean_rows_of(nxt[0]), nxt[1])
+        except M.AmbiguousMatchError:
+            pass
+    publish_reports(spark, totals.read(), MEAN_PRICE_REPORTS)
+    return totals.read().select("scrape_date", *RP.TOTAL_KEYS, "row_count", "priced_rows", "price_sum")
+
+
 def latest_arrival(lake: FareLake) -> datetime:
     """The newest arrival time among landed batches, the default stamp of multi-batch loads."""
     return lake.scrape_batches.agg(F.max("received_at")).first()[0]
@@ -537,11 +559,15 @@ REPORTS = {
 }
 
 
-def publish_reports(spark: SparkSession, history: DataFrame) -> None:
-    """Replace every report table by its report on ``history``."""
+# Reports that need no more than price totals.
+MEAN_PRICE_REPORTS = ("avg_price_by_route", "avg_price_by_lead_time", "avg_price_by_route_airline", "rank_airlines_by_price")
+
+
+def publish_reports(spark: SparkSession, history: DataFrame, names: Iterable[str] = REPORTS) -> None:
+    """Replace the named report tables by their reports on ``history``, or on its price totals where these suffice."""
     work = new_work_dir(spark, "reports")
-    for name, report in REPORTS.items():
-        VersionedTable(spark, name, f"{work}/{name}").create(report(history))
+    for name in names:
+        VersionedTable(spark, name, f"{work}/{name}").create(REPORTS[name](history))
 
 
 def publish_price_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -593,6 +619,7 @@ _ALL_BATCHES_CLEAN_SQL = C.clean_fares_sql(f"({B.BATCH_RAW_ROWS_SQL}) AS landed"
 # The history after loading the next pending batch, stamped with its arrival time.
 LOAD_FARE_BATCH_SQL = M.load_batch_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
 LOAD_FARE_BATCH_IDEMPOTENT_SQL = M.load_batch_idempotent_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
+MAINTAIN_PRICE_TOTALS_SQL = f"WITH loaded AS ({LOAD_FARE_BATCH_SQL}) {RP.PRICE_TOTALS_SQL.replace('FROM fare_history', 'FROM loaded')}"
 MERGE_BATCH_SUMMARY_SQL = M.merge_summary_sql(_ALL_BATCHES_CLEAN_SQL)
 DETECT_AMBIGUOUS_MATCHES_SQL = M.ambiguous_matches_sql(_ALL_BATCHES_CLEAN_SQL)
 RECONCILE_COMMITTED_BATCHES_SQL = M.reconcile_sql(_ALL_BATCHES_CLEAN_SQL)

@@ -19,8 +19,8 @@ the one-pass loader against it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,7 +40,8 @@ from tarifa.operators.merge import (
     prepared_source,
     typed_distinct_source,
 )
-from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps
+from tarifa.operators.reports import price_totals
+from tarifa.plans.storage import DailyTable, PartitionedFareHistory, VersionedTable, require_stamps
 from tarifa.session import materialize
 
 LOG_SCHEMA = T.StructType(
@@ -87,12 +88,13 @@ def load_batch_into(
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What one load saw and did, in rows: cleaned rows, distinct rows that cannot be stored, and changed history rows."""
+    """What one load saw and did: cleaned rows, those that cannot be stored, changed history rows, and the scrape dates written."""
 
     cleaned: int
     rejected: int = 0
     refreshed: int = 0
     inserted: int = 0
+    days: tuple[date | None, ...] = field(default=(), compare=False)
 
 
 def load_batch_by_day(store: PartitionedFareHistory, clean: DataFrame, stamp: datetime, idempotent: bool = False) -> LoadCounts:
@@ -114,10 +116,22 @@ def load_batch_by_day(store: PartitionedFareHistory, clean: DataFrame, stamp: da
     changes = [F.count_if(F.col("change") == change).alias(change) for change in ("refreshed", "inserted")]
     store.replace_days(merged.observe(done, *changes))
     try:
-        return LoadCounts(**read.get, **done.get)
+        return LoadCounts(**read.get, **done.get, days=tuple(days))
     except Py4JJavaError:
         # Spark keeps no counts of a write that it found to be empty.
-        return LoadCounts(**read.get)
+        return LoadCounts(**read.get, days=tuple(days))
+
+
+def load_batch_with_totals(store: PartitionedFareHistory, totals: DailyTable, clean: DataFrame, stamp: datetime) -> LoadCounts:
+    """Merge one cleaned batch, then renew the price totals of the scrape dates it contains.
+
+    ``totals`` holds ``price_totals`` of the history. Only the loaded days are
+    read again, so reports from the totals stay cheap however long the history is.
+    """
+    counts = load_batch_by_day(store, clean, stamp)
+    if counts.days:
+        totals.replace_days(price_totals(store.read_days(list(counts.days))))
+    return counts
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@
   the old or the new version, and a failed write leaves the table as it was.
   Parquet tables cannot be merged or overwritten while being read, which is
   why every version gets its own folder.
-* ``PartitionedFareHistory`` is the production table with one partition per
-  scrape date, each in a folder of its own. A load writes only the days it
+* ``DailyTable`` has one partition per scrape date, each in a folder of its own;
+  ``PartitionedFareHistory`` is the production table in that form. A load writes only the days it
   touches, then points their partitions to the new folders.
 """
 
@@ -103,8 +103,8 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "scrape_date")
 
 
-class PartitionedFareHistory:
-    """The production fare table ``name`` with one partition and one folder per ``scrape_date``, NULL included.
+class DailyTable:
+    """A catalog table ``name`` with one partition and one folder per ``scrape_date``, NULL included.
 
     New contents of some days are written completely to a fresh folder below
     ``root``. Then each day's partition is pointed there, so readers see either
@@ -124,11 +124,18 @@ class PartitionedFareHistory:
         """Create the table from ``df``, replacing any earlier definition of the name."""
         path = self.write_days(df)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        create_fares_table(self.spark, self.name, path, by_day=True)
+        self._declare(df, path)
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
+    def _declare(self, df: DataFrame, path: str) -> None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY (scrape_date) LOCATION '{path}'")
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*schemas.STORED_COLUMNS)
+        return self.spark.table(self.name)
 
     def read_days(self, days: list[date | None]) -> DataFrame:
         """The rows of some scrape dates; only their partitions are scanned."""
@@ -139,7 +146,7 @@ class PartitionedFareHistory:
     def write_days(self, rows: DataFrame, path: str | None = None) -> str:
         """Write new contents of the days in ``rows``, without changing the table; returns their folder."""
         path = path or f"{self.root}/days-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        _by_date(require_stamps(rows.select(*schemas.STORED_COLUMNS))).write.partitionBy("scrape_date").mode("overwrite").parquet(path)
+        _by_date(self._checked(rows)).write.partitionBy("scrape_date").mode("overwrite").parquet(path)
         return path
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -169,6 +176,19 @@ class PartitionedFareHistory:
             self.switch_to(row["value"])
 
 
+class PartitionedFareHistory(DailyTable):
+    """The production fare table as a ``DailyTable``, with its declared types, default stamp and description."""
+
+    def _declare(self, df: DataFrame, path: str) -> None:
+        create_fares_table(self.spark, self.name, path, by_day=True)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return require_stamps(rows.select(*schemas.STORED_COLUMNS))
+
+    def read(self) -> DataFrame:
+        return super().read().select(*schemas.STORED_COLUMNS)
+
+
 def _day_folders(spark: SparkSession, path: str) -> list[str]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     names = [s.getPath().getName() for s in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]

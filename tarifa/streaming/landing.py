@@ -30,16 +30,15 @@ def land_batches(
 ) -> list[int]:
     """Write each batch present in ``raw_rows`` as one Parquet file in ``landing_dir``, in arrival order.
 
-    Returns the batch ids in the order they were landed.  One pass over the rows
+    Batches missing from ``batches`` come last. Returns the batch ids in the order they were landed.  One pass over the rows
     distributes them by batch.  Files are written
     through a staging folder and renamed into place, so the stream never
     sees a partial file.  ``first_seq`` numbers the files after those of an
     earlier landing into the same folder.
     """
     present = raw_rows.select("batch_id").distinct()
-    ordered = (
-        batches.join(present, "batch_id", "left_semi").orderBy("received_at", "batch_id").select("batch_id").collect()
-    )
+    arrived = present.join(batches.select("batch_id", "received_at"), "batch_id", "left")
+    ordered = arrived.orderBy(F.asc_nulls_last("received_at"), "batch_id").select("batch_id").collect()
     ids = [r.batch_id for r in ordered]
     base_ms = int(time.time() * 1000) - 1000 * (len(ids) + 1)
     landing, fs = _fs(spark, landing_dir)
@@ -47,7 +46,8 @@ def land_batches(
     jvm = spark._jvm
     staging = f"{landing_dir}/_staging/{uuid.uuid4().hex}"
     staged = raw_rows.select(*schemas.RAW_COLUMNS, "batch_id", F.col("batch_id").alias("landed_batch"))
-    staged.repartition("batch_id").write.partitionBy("landed_batch").parquet(staging)
+    # One file per batch, whatever record limit the session sets for files.
+    staged.repartition("batch_id").write.option("maxRecordsPerFile", 0).partitionBy("landed_batch").parquet(staging)
     for seq, batch_id in enumerate(ids, start=first_seq):
         stage = f"{staging}/landed_batch={batch_id}"
         stage_path, _ = _fs(spark, stage)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark
 from tarifa import schemas
 from tarifa.operators import batches as B
+from tarifa.operators import cleaning as C
 from tarifa.operators.merge import AmbiguousMatchError
 from tarifa.plans import jobs
 from tarifa.plans import loading as L
@@ -112,6 +113,28 @@ def test_switch_that_stopped_halfway_is_finished_by_the_next_load(spark, sf0001)
     assert spark.sql(f"SHOW TBLPROPERTIES {store.name}").where("key = 'switching_to'").isEmpty()
 
 
+def test_reports_from_totals_equal_reports_from_the_history(spark, odd):
+    from tarifa.operators import reports as RP
+
+    history = FareLake(spark, odd).fare_history
+    totals = RP.price_totals(history)
+    for name in jobs.MEAN_PRICE_REPORTS:
+        assert rows_of_spark(jobs.REPORTS[name](totals)) == rows_of_spark(jobs.REPORTS[name](history)), name
+
+
+def test_unlisted_batches_land_last_and_whole(spark):
+    landed = _made_up_lake(spark)
+    listed = landed.batches.where("batch_id <> 2")
+    work = new_work_dir(spark, "unlisted")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        assert land_batches(spark, landed.raw_rows, listed, f"{work}/landing") == [1, 3, 4, 2]
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    one = streams.stream_dedupe_fares(spark, f"{work}/landing", work, 2)
+    assert one.count() == C.clean_fares(landed.raw_rows).distinct().count()
+
+
 def test_stream_loads_equal_sequential_loads(spark, sf0001):
     lake = FareLake(spark, sf0001)
     streamed = streams.stream_fare_loads_job(spark, sf0001)

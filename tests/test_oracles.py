@@ -63,6 +63,7 @@ CASES = {
     "detect_ambiguous_matches": (jobs.detect_ambiguous_matches_job, jobs.DETECT_AMBIGUOUS_MATCHES_SQL),
     "reconcile_committed_batches": (jobs.reconcile_committed_batches_job, jobs.RECONCILE_COMMITTED_BATCHES_SQL),
     "load_fare_batch": (jobs.load_fare_batch_job, jobs.LOAD_FARE_BATCH_SQL),
+    "maintain_price_totals": (jobs.maintain_price_totals_job, jobs.MAINTAIN_PRICE_TOTALS_SQL),
     "load_fare_batch_idempotent": (jobs.load_fare_batch_idempotent_job, jobs.LOAD_FARE_BATCH_IDEMPOTENT_SQL),
     "stream_route_mean_prices": (streams.stream_route_mean_prices_job, streams.STREAM_ROUTE_MEAN_PRICES_SQL),
     "stream_dedupe_fares": (streams.stream_dedupe_fares_job, streams.STREAM_DEDUPE_FARES_SQL),
