@@ -24,8 +24,8 @@ DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 # A 24-hour clock, H:mm or H:mm:ss; groups are hour, minute, seconds.
 CLOCK_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$"
 
-# A 12-hour clock with its marker, with or without a space before it.
-CLOCK_12H_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))? *([AaPp][Mm])$"
+# A 24-hour clock, or a 12-hour clock with its marker, with or without a space before it.
+STORED_CLOCK_PATTERN = r"^[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?( *[AaPp][Mm])?\z"
 
 # Empty date text reads as this day, as the source database converts ''.
 EMPTY_DATE = _dt.date(1900, 1, 1)
@@ -153,30 +153,35 @@ def clean_clock_from(raw: Column | str, clock: Column | str, hour: Column | str,
     )
 
 
-def stored_clock_parts(c: Column | str) -> tuple[Column, Column]:
-    """(trimmed text, its clock body without an am/pm marker) for ``stored_clock_from``."""
-    text = F.trim(_col(c))
-    body = F.when(text.rlike(CLOCK_12H_PATTERN), F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.lit(2))))
-    return text, body.otherwise(text)
+def _clock_fields(text: Column) -> Column:
+    """The fields of a 24-hour or 12-hour clock: hour, minute, seconds if any, and am or pm; NULL for other text."""
+    fields = F.split(F.regexp_replace(F.lower(text), "^([0-9:]+) *([ap]m)?$", "$1:$2"), ":")
+    return F.when(text.rlike(STORED_CLOCK_PATTERN), fields)
+
+
+def _clock_of_fields(fields: Column) -> Column:
+    hour, marker = F.get(fields, F.lit(0)).cast("int"), F.element_at(fields, -1)
+    hour24 = F.when(marker == "", F.when(hour <= 23, hour)).when(
+        hour.between(1, 12), hour % 12 + F.when(marker == "pm", F.lit(12)).otherwise(F.lit(0))
+    )
+    seconds = F.when(F.size(fields) == 4, F.get(fields, F.lit(2))).otherwise("00")
+    return F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), F.get(fields, F.lit(1)), F.lit(":"), seconds)
 
 
-def stored_clock_from(text: Column | str, body: Column | str) -> Column:
-    """A cleaned time as the stored ``HH:mm:ss`` clock, from its trimmed text and clock body.
+def stored_clock(c: Column | str) -> Column:
+    """A cleaned time as the stored ``HH:mm:ss`` clock.
 
     H:mm or H:mm:ss is a 24-hour clock (seconds kept, else :00); with an am or pm
     marker, after a space or not, it is a 12-hour clock with hour 1-12 (12am is
     00, 12pm is 12).  Any other text gives NULL.
+
+    Nearly all cleaned times are ``HH:mm`` already.  The others are read by array
+    functions, which Spark keeps out of the generated method; with them, the
+    method would be too long for the JVM to compile.
     """
-    text, body = _col(text), _col(body)
-    is24 = text.rlike(CLOCK_PATTERN)
-    is12 = text.rlike(CLOCK_12H_PATTERN)
-    hour = clock_hour(body)
-    pm = F.lower(F.right(text, F.lit(2))) == "pm"
-    hour24 = F.when(is24, hour).otherwise(hour % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-    valid = (is24 & (hour <= 23)) | (is12 & hour.between(1, 12))
-    parts = F.split(body, ":")
-    seconds = F.coalesce(F.get(parts, 2), F.lit("00"))
-    return F.when(valid, F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), F.get(parts, 1), seconds))
+    text = _col(c)
+    other = F.transform(F.transform(F.array(F.trim(text)), _clock_fields), _clock_of_fields)
+    return F.when(text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"), F.concat(text, F.lit(":00"))).otherwise(F.get(other, F.lit(0)))
 
 
 def stored_hour(c: Column | str) -> Column:

@@ -117,49 +117,33 @@ def type_as_stored(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     30 characters, or a price lies outside the INT range.  Such rows cannot be
     stored; writers route them to a reject table.
     """
-    dep_text = F.trim(F.col("cleaned_departure_time"))
-    arr_text = F.trim(F.col("cleaned_arrival_time"))
-    parts = clean.select(
+    return clean.select(
         "departure_city",
         "arrival_city",
         "scrape_date",
         "departure_date",
         "departure_date_distance",
-        dep_text.alias("_dep_text"),
-        arr_text.alias("_arr_text"),
+        fn.stored_clock("cleaned_departure_time").alias("cleaned_departure_time"),
+        fn.stored_clock("cleaned_arrival_time").alias("cleaned_arrival_time"),
         "airline",
         F.col("stops").cast("string").alias("stops"),
         stored_price("price").alias("price"),
         does_not_fit().alias("rejected"),
         *keep,
     )
-    bodies = parts.select(
-        "*",
-        fn.stored_clock_parts("_dep_text")[1].alias("_dep_body"),
-        fn.stored_clock_parts("_arr_text")[1].alias("_arr_body"),
-    )
-    return bodies.select(
-        "departure_city",
-        "arrival_city",
-        "scrape_date",
-        "departure_date",
-        "departure_date_distance",
-        fn.stored_clock_from("_dep_text", "_dep_body").alias("cleaned_departure_time"),
-        fn.stored_clock_from("_arr_text", "_arr_body").alias("cleaned_arrival_time"),
-        "airline",
-        "stops",
-        "price",
-        "rejected",
-        *keep,
-    )
 
 
-def storage_rejects(clean: DataFrame) -> DataFrame:
-    """Cleaned rows that do not fit the stored types, with the sorted ``reasons``; NULLs always fit."""
+def storage_reasons() -> Column:
+    """The sorted reasons why a cleaned row does not fit the stored types; NULLs always fit."""
     price = F.col("price")
     reasons = [F.when(F.length(c) > schemas.TEXT_WIDTH, f"{c}_too_long") for c in schemas.WIDTH_LIMITED_COLUMNS]
     reasons.append(F.when(price.isNotNull() & stored_price(price).isNull(), "price_out_of_range"))
-    return clean.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons)))).where(F.size("reasons") > 0)
+    return F.array_sort(F.array_compact(F.array(*reasons)))
+
+
+def storage_rejects(clean: DataFrame) -> DataFrame:
+    """Cleaned rows that do not fit the stored types, with their ``reasons``."""
+    return clean.withColumn("reasons", storage_reasons()).where(F.size("reasons") > 0)
 
 
 def as_business_columns(typed: DataFrame) -> DataFrame:

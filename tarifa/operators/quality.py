@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tarifa import schemas
 from tarifa.functions import cleaning as fn
-from tarifa.operators.cleaning import filter_valid_rows, sql_clean_clock, sql_day_first_date, sql_price_value
+from tarifa.operators.cleaning import (
+    clean_fares,
+    filter_valid_rows,
+    sql_clean_clock,
+    sql_day_first_date,
+    sql_price_value,
+    storage_reasons,
+)
 
 REASON_CODES = [
     "bad_arrival_time",
@@ -96,6 +103,24 @@ def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+# Rules whose breaking makes a strict load refuse a row: text that is no date or clock.
+CONVERSION_CODES = ["bad_arrival_time", "bad_departure_date", "bad_departure_time", "bad_scrape_date"]
+
+
+def clean_strictly(raw: DataFrame) -> DataFrame:
+    """Cleaned rows with ``batch_id`` and the sorted ``reasons`` why a row cannot be stored without losing a value.
+
+    Rows with a reason hold text that is no date or clock, or a value that does
+    not fit the stored types. Unreadable prices are stored as NULL and no reason.
+    """
+    clean = clean_fares(_marked(raw), keep=("batch_id", "reasons"))
+    broken = F.array_intersect("reasons", F.array(*[F.lit(code) for code in CONVERSION_CODES]))
+    arrival = F.col("cleaned_arrival_time")
+    lost = F.when(arrival.isNotNull() & fn.stored_clock(arrival).isNull(), F.array(F.lit("bad_arrival_time")))
+    found = clean.withColumn("reasons", F.array_union(broken, F.coalesce(lost, F.array().cast("array<string>"))))
+    return found.withColumn("reasons", F.array_sort(F.array_union("reasons", storage_reasons())))
+
+
 def _unpivot(raw: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{c}', {c}" for c in schemas.RAW_COLUMNS)
     return raw.select(F.expr(f"stack({len(schemas.RAW_COLUMNS)}, {pairs}) AS (column_name, value)"))

@@ -52,6 +52,9 @@ SNAPSHOT_REJECTS_TABLE = "fare_snapshot_rejects"
 FARES_TABLE = "fares"
 FARES_REJECTS_TABLE = "fares_rejects"
 
+# Catalog name of the landed rows that a strict load refused.
+LOAD_REJECTS_TABLE = "fare_load_rejects"
+
 # Carriers the airline comparison chart shows unless told otherwise.
 COMPARED_AIRLINES = ["Aerlinde", "easyFlug", "Falkenair"]
 
@@ -540,6 +543,23 @@ def create_fares_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(FARES_TABLE)
 
 
+def load_production_fares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the production table from the history and load all pending batches into it, converting strictly.
+
+    Rows that do not convert go to a reject table with their batch and the reasons.
+    """
+    lake = _lake(spark, tables_dir)
+    history = lake.fare_history.select(*schemas.STORED_COLUMNS)
+    store = _daily_history(spark, history.where(fits_fares_table()), "production_fares")
+    work = new_work_dir(spark, "production-fares")
+    VersionedTable(spark, FARES_REJECTS_TABLE, f"{work}/history-rejects").create(history.where(~fits_fares_table()))
+    log = L.LoadLog(spark, f"{work}/load_log")
+    lake.load_log.select(*L.LOG_SCHEMA.fieldNames()).write.parquet(log.path)
+    refused = L.load_strictly(store, _landed(lake), log, latest_arrival(lake))
+    VersionedTable(spark, LOAD_REJECTS_TABLE, f"{work}/load-rejects").create(refused)
+    return store.read()
+
+
 def _route_price_table(history: DataFrame) -> DataFrame:
     """The route matrix with a map of arrival cities, so that new cities do not change the table's columns."""
     means = RP.avg_price_by_route(history).where("price is not null")

@@ -40,6 +40,7 @@ from tarifa.operators.merge import (
     prepared_source,
     typed_distinct_source,
 )
+from tarifa.operators.quality import clean_strictly
 from tarifa.operators.reports import price_totals
 from tarifa.plans.storage import DailyTable, PartitionedFareHistory, VersionedTable, require_stamps
 from tarifa.session import materialize
@@ -170,7 +171,7 @@ class LoadLog:
         latest = written.groupBy("run_id").agg(F.max(state).alias("s"))
         return latest.select("run_id", "s.*").select(*LOG_SCHEMA.fieldNames())
 
-    def close_published(self, table: VersionedTable) -> None:
+    def close_published(self, table: VersionedTable | PartitionedFareHistory) -> None:
         """Mark attempts as committed that ``table`` holds but whose end was not logged before a stop."""
         runs = table.published_runs()
         if runs:
@@ -221,7 +222,7 @@ def load_in_order(
 
 
 def load_all_in_order(
-    table: VersionedTable,
+    table: VersionedTable | PartitionedFareHistory,
     landed: LandedBatches,
     batch_ids: list[int],
     stamp: datetime,
@@ -229,6 +230,7 @@ def load_all_in_order(
     target: str = B.HISTORY_TABLE,
     first_run_id: int = 1,
     report: list[AttemptReport] | None = None,
+    clean_rows: DataFrame | None = None,
 ) -> dict[int, str]:
     """Load the batches in the given order with the same result as one load after another.
 
@@ -237,7 +239,9 @@ def load_all_in_order(
     is skipped, as a sequential load would leave the table unchanged, and
     the pass continues after it.  All attempts are logged as running before
     the first merge, and as committed or failed after their pass.  A list
-    given as ``report`` gets one entry per attempt.
+    given as ``report`` gets one entry per attempt.  ``clean_rows``, cleaned
+    rows with ``batch_id``, take the place of the landed ones; a table stored
+    by day needs them, and then only their scrape dates are read and written.
     """
     spark = table.spark
     outcomes: dict[int, str] = {}
@@ -248,20 +252,27 @@ def load_all_in_order(
         log.append([(runs[b], b, target, started, None, "running") for b in remaining])
     while remaining:
         order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(remaining)], "batch_id BIGINT, seq INT")
-        ids = order.select("batch_id")
-        rows = B.batch_raw_rows(
-            landed.batches.join(ids, "batch_id", "left_semi"),
-            landed.raw_rows.join(ids, "batch_id", "left_semi"),
-            landed.file_lines.join(ids, "batch_id", "left_semi"),
-        )
-        clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
+        if clean_rows is None:
+            ids = order.select("batch_id")
+            rows = B.batch_raw_rows(
+                landed.batches.join(ids, "batch_id", "left_semi"),
+                landed.raw_rows.join(ids, "batch_id", "left_semi"),
+                landed.file_lines.join(ids, "batch_id", "left_semi"),
+            )
+            clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
+            history, publish = table.read(), table.publish
+        else:
+            clean = clean_rows.join(order, "batch_id")
+            # Scrape dates are bounded by the calendar.
+            history = table.read_days([r["scrape_date"] for r in clean.select("scrape_date").distinct().collect()])
+            publish = table.replace_days
         clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
-        merged, failing, effects = merge_in_order(table.read(), clean)
+        merged, failing, effects = merge_in_order(history, clean)
         done = remaining if failing is None else remaining[: failing - 1]
         # One row per batch, read before the new version replaces the history it counts.
         counts = {} if report is None else {r.seq: (r.refreshed, r.inserted) for r in effects.collect()}
         if done:
-            table.publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
+            publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
         if report is not None:
             version = table.location().rsplit("/", 1)[-1]
             for seq, batch_id in enumerate(done, start=1):
@@ -280,6 +291,36 @@ def load_all_in_order(
     return outcomes
 
 
+def load_strictly(
+    store: PartitionedFareHistory, landed: LandedBatches, load_log: LoadLog, stamp: datetime, on_error: str = "reject"
+) -> DataFrame:
+    """Load all pending batches without turning unreadable dates or clocks into NULL; returns the refused rows.
+
+    With ``reject``, rows that do not convert are left out and the others of
+    their batch are loaded. With ``fail``, a batch with such a row changes
+    nothing, is logged as failed, and the next batch follows. The refused rows
+    carry ``batch_id`` and ``reasons``. Only the scrape dates of the loaded rows are rewritten.
+    """
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    load_log.close_published(store)
+    attempts = load_log.read()
+    pending = landed.batches.join(B.committed_batches(attempts), "batch_id", "left_anti")
+    next_run = (attempts.agg(F.max("run_id")).first()[0] or 0) + 1
+    ids = ordered_batch_ids(pending)
+    rows = B.batch_raw_rows(pending, landed.raw_rows, landed.file_lines)
+    rows = materialize(clean_strictly(rows), "strict-rows")
+    refused, fitting = rows.where(F.size("reasons") > 0), rows.where(F.size("reasons") == 0).drop("reasons")
+    if on_error == "fail":
+        broken = {r["batch_id"] for r in refused.select("batch_id").distinct().collect()}
+        failed = [b for b in ids if b in broken]
+        now = datetime.now()
+        load_log.append([(next_run + i, b, B.HISTORY_TABLE, now, now, "failed") for i, b in enumerate(failed)])
+        ids, next_run = [b for b in ids if b not in broken], next_run + len(failed)
+    load_all_in_order(store, landed, ids, stamp, load_log, first_run_id=next_run, clean_rows=fitting)
+    return refused
+
+
 def resume_loads(
     table: VersionedTable,
     landed: LandedBatches,

@@ -40,6 +40,11 @@ def require_stamps(df: DataFrame) -> DataFrame:
     )
 
 
+def _runs_in(path: str) -> tuple[int, int] | None:
+    found = re.search(r"-runs-(\d+)-(\d+)$", path)
+    return found and (int(found[1]), int(found[2]))
+
+
 class VersionedTable:
     """A catalog table whose versions are separate Parquet folders under ``root``."""
 
@@ -84,8 +89,7 @@ class VersionedTable:
 
     def published_runs(self) -> tuple[int, int] | None:
         """The first and last load run whose result the current version was published with."""
-        found = re.search(r"-runs-(\d+)-(\d+)$", self.location())
-        return found and (int(found[1]), int(found[2]))
+        return _runs_in(self.location())
 
     def publish(self, df: DataFrame, runs: tuple[int, int] | None = None) -> None:
         """Write ``df`` as a new version, then switch the table to it in one catalog change.
@@ -113,7 +117,7 @@ class DailyTable:
     next load switches the remaining days first.
     """
 
-    _SWITCHING = "switching_to"
+    _SWITCHING, _LAST = "switching_to", "last_switched_to"
 
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
@@ -149,13 +153,24 @@ class DailyTable:
         _by_date(self._checked(rows)).write.partitionBy("scrape_date").mode("overwrite").parquet(path)
         return path
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days present in ``rows`` by these rows; other days stay as they are."""
-        self.switch_to(self.write_days(rows))
+    def replace_days(self, rows: DataFrame, runs: tuple[int, int] | None = None) -> None:
+        """Replace the days present in ``rows`` by these rows; other days stay as they are.
+
+        ``runs``, the first and last load run behind the rows, become part of
+        their folder's name.
+        """
+        path = f"{self.root}/days-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        self.switch_to(self.write_days(rows, path if runs is None else f"{path}-runs-{runs[0]}-{runs[1]}"))
+
+    def published_runs(self) -> tuple[int, int] | None:
+        """The first and last load run whose days were switched last."""
+        self.finish_switch()
+        last = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == self._LAST).first()
+        return _runs_in(last["value"] if last else "")
 
     def switch_to(self, path: str) -> None:
         """Point the partitions of the days in a folder of ``write_days`` to it; doing so again changes nothing."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._SWITCHING}' = '{path}')")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._SWITCHING}' = '{path}', '{self._LAST}' = '{path}')")
         known = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         added = []
         for folder in _day_folders(self.spark, path):

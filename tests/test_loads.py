@@ -122,6 +122,57 @@ def test_reports_from_totals_equal_reports_from_the_history(spark, odd):
         assert rows_of_spark(jobs.REPORTS[name](totals)) == rows_of_spark(jobs.REPORTS[name](history)), name
 
 
+def test_strict_load_refuses_what_it_cannot_convert(spark):
+    landed, stamp = _made_up_lake(spark), jobs.datetime(2020, 2, 1)
+    good = landed.raw_rows.where("batch_id = 3").limit(1)
+    # Made-up damage: one text per row that the plain load stores as NULL or rejects.
+    damage = {
+        "scrape_date": "31.11.2019",
+        "departure_date": "soon",
+        "departure_time": "tba",
+        "arrival_time": "25:00",
+        "airline": "x" * 31,
+    }
+    landed.raw_rows = landed.raw_rows.where("batch_id in (1, 3)")
+    for column, text in damage.items():
+        landed.raw_rows = landed.raw_rows.unionByName(good.withColumn(column, F.lit(text)))
+    landed.raw_rows = landed.raw_rows.unionByName(good.withColumn("price", F.lit("much")).withColumn("batch_id", F.lit(1).cast("long")))
+    loaded = {}
+    for on_error in ("reject", "fail"):
+        store = PartitionedFareHistory(spark, unique_name("strict"), new_work_dir(spark, "strict"))
+        store.create(L.empty_history(spark))
+        log = L.LoadLog(spark, f"{new_work_dir(spark, 'log')}/load_log")
+        spark.createDataFrame([], L.LOG_SCHEMA).write.parquet(log.path)
+        refused = L.load_strictly(store, landed, log, stamp, on_error)
+        reasons = sorted(reason for r in refused.collect() for reason in r["reasons"])
+        assert reasons == ["airline_too_long", "bad_arrival_time", "bad_departure_date", "bad_departure_time", "bad_scrape_date"]
+        loaded[on_error] = store.read().count()
+        states = {r.batch_id: r.status for r in log.read().collect()}
+        assert states == {1: "committed", 2: "committed", 3: "committed" if on_error == "reject" else "failed", 4: "committed"}
+        again = rows_of_spark(store.read())
+        L.load_strictly(store, landed, log, stamp, on_error)
+        assert rows_of_spark(store.read()) == again
+    assert loaded == {"reject": 4, "fail": 3}
+
+
+def test_strict_loads_equal_one_batch_after_another(spark, sf0001):
+    from tarifa.operators.quality import clean_strictly
+    from tarifa.plans.storage import fits_fares_table
+
+    lake = FareLake(spark, sf0001)
+    table = VersionedTable(spark, unique_name("one_by_one"), new_work_dir(spark, "one-by-one"))
+    table.create(lake.fare_history.select(*schemas.STORED_COLUMNS).where(fits_fares_table()))
+    pending = lake.scrape_batches.join(B.committed_batches(lake.load_log), "batch_id", "left_anti")
+    for batch_id in L.ordered_batch_ids(pending):
+        rows = clean_strictly(jobs._landed(lake).raw_rows_of(batch_id))
+        try:
+            L.load_batch_into(table, rows.where(F.size("reasons") == 0), jobs.latest_arrival(lake))
+        except AmbiguousMatchError:
+            pass
+    assert rows_of_spark(jobs.load_production_fares_job(spark, sf0001)) == rows_of_spark(table.read())
+    assert not spark.table(jobs.LOAD_REJECTS_TABLE).isEmpty()
+
+
 def test_unlisted_batches_land_last_and_whole(spark):
     landed = _made_up_lake(spark)
     listed = landed.batches.where("batch_id <> 2")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tarifa.operators import cleaning as C
 from tarifa.plans import jobs
+from tarifa.sources.tables import FareLake
 
 
 def plan_text(df) -> str:
@@ -61,3 +65,11 @@ def test_latest_price_uses_hash_aggregation(spark, sf0001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_typing_stays_in_one_compiled_method(spark, sf0001):
+    """The JVM interprets methods above 8,000 bytes, which makes typing several times slower."""
+    typed = C.type_as_stored(C.clean_fares(FareLake(spark, sf0001).raw_fare_rows))
+    code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
