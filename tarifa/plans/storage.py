@@ -66,18 +66,29 @@ class VersionedTable:
         return path
 
     def create(self, df: DataFrame) -> None:
-        """Create the table from ``df``, replacing any earlier definition of the name."""
-        path = self._write(df)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
+        """Create the table from ``df``, replacing any earlier table of that name."""
+        self._show(self._write(df))
+
+    def _show(self, path: str) -> None:
+        """Let the table show the files at ``path``.
+
+        A table with the same columns is switched in one catalog change, so
+        readers never miss it; any other one is dropped and created anew.
+        """
+        columns = self.spark.read.parquet(path).schema.simpleString()
+        if self.exists() and self.read().schema.simpleString() == columns:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
 
     def create_at(self, path: str, schema: str | None = None) -> None:
         """Create the table over Parquet files already written at ``path`` (empty when absent)."""
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         if not jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(jpath):
             self.spark.createDataFrame([], schema).write.parquet(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
+        self._show(path)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -38,6 +38,29 @@ def test_failed_publish_leaves_the_table_intact(spark):
     assert table.read().first().price == 100
 
 
+def test_readers_never_miss_a_table_that_is_replaced(spark):
+    from threading import Event, Thread
+
+    table = VersionedTable(spark, unique_name("report"), new_work_dir(spark, "report"))
+    table.create(spark.range(3))
+    done, seen = Event(), []
+
+    def watch() -> None:
+        while not done.is_set():
+            seen.append(spark.catalog.tableExists(table.name))
+
+    watcher = Thread(target=watch)
+    watcher.start()
+    for size in range(4, 9):
+        table.create(spark.range(size))
+        assert table.read().count() == size
+    done.set()
+    watcher.join()
+    assert len(seen) > 20 and all(seen)
+    table.create(spark.range(2).selectExpr("id", "'x' AS name"))
+    assert table.read().columns == ["id", "name"] and table.read().count() == 2
+
+
 def test_replace_table_and_scans(spark, sf0001):
     from tarifa.operators.batches import batch_row_count
     from tarifa.plans.storage import replace_table
