@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarifa.operators.flights import FLIGHT, daily_lowest_prices, day_then_low_price, low_price_of
+from tarifa.operators.flights import (
+    FLIGHT,
+    LATEST_PRICE_PER_FLIGHT_SQL,
+    daily_lowest_prices,
+    day_then_low_price,
+    latest_price_per_flight,
+    low_price_of,
+)
 
 CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 LEAST_TRANSFER_SECONDS = 3600
+LONGEST_STAY_DAYS = 14
 
 
 def _seconds(clock: str) -> F.Column:
@@ -67,6 +75,33 @@ def cheapest_connections(history: DataFrame, least_transfer_seconds: int = LEAST
     )
 
 
+def cheapest_round_trips(history: DataFrame, longest_stay: int = LONGEST_STAY_DAYS) -> DataFrame:
+    """Per city pair and outbound day, the cheapest trip there and back within ``longest_stay`` days.
+
+    Among equally cheap ones the earliest return counts. Each return day's
+    lowest price is offered to the outbound days it can follow, and only the
+    best one per outbound day is joined, so no flights are paired.
+    """
+    route_day = ["departure_city", "arrival_city", "departure_date"]
+    flights = latest_price_per_flight(history).where("departure_city <> arrival_city")
+    cheapest = flights.groupBy(*route_day).agg(F.min("price").alias("price"))
+    day = F.col("departure_date")
+    back = cheapest.select(
+        F.col("arrival_city").alias("departure_city"),
+        F.col("departure_city").alias("arrival_city"),
+        F.struct("price", day.alias("return_date")).alias("back"),
+        F.explode(F.sequence(F.date_sub(day, longest_stay), F.date_sub(day, 1))).alias("departure_date"),
+    )
+    trips = cheapest.join(back.groupBy(*route_day).agg(F.min("back").alias("back")), route_day)
+    return trips.select(
+        *route_day,
+        "back.return_date",
+        (F.col("price").cast("long") + F.col("back.price")).alias("price"),
+        F.col("price").alias("outbound_price"),
+        F.col("back.price").alias("return_price"),
+    )
+
+
 def savings_from_waiting(history: DataFrame) -> DataFrame:
     """Per route and days before departure: how often a flight got cheaper on a later day, and the mean saving.
 
@@ -129,3 +164,16 @@ SELECT departure_city, arrival_city, CAST(days_ahead AS INTEGER) AS days_ahead,
        count(*) FILTER (WHERE later_price < price) AS cheaper_later, avg(price - later_price) AS mean_saving
 FROM l GROUP BY ALL
 """
+
+CHEAPEST_ROUND_TRIPS_SQL = f"""
+WITH flights AS ({LATEST_PRICE_PER_FLIGHT_SQL})
+SELECT o.departure_city, o.arrival_city, o.departure_date, r.departure_date AS return_date,
+       CAST(o.price AS BIGINT) + r.price AS price, o.price AS outbound_price, r.price AS return_price
+FROM flights o
+JOIN flights r ON r.departure_city = o.arrival_city AND r.arrival_city = o.departure_city
+    AND r.departure_date BETWEEN o.departure_date + 1 AND o.departure_date + {LONGEST_STAY_DAYS}
+WHERE o.departure_city <> o.arrival_city
+QUALIFY row_number() OVER (
+    PARTITION BY o.departure_city, o.arrival_city, o.departure_date
+    ORDER BY CAST(o.price AS BIGINT) + r.price, r.departure_date) = 1
+"""

@@ -28,7 +28,10 @@ from tarifa.operators import regression as R
 from tarifa.operators import reports as RP
 from tarifa.operators import sketches as S
 from tarifa.operators import trips as TR
+from tarifa.operators import typical_prices as TP
 from tarifa.operators.names import conform_names, conform_names_sql
+from tarifa.operators.price_index import fare_price_index
+from tarifa.operators.scrapers import compare_scrapers
 from tarifa.plans import loading as L
 from tarifa.plans.storage import (
     DailyTable,
@@ -76,6 +79,12 @@ def _clean_with_batch(lake: FareLake) -> DataFrame:
     return C.clean_fares(rows, keep=("batch_id",))
 
 
+def _clean_landed(lake: FareLake) -> DataFrame:
+    """All landed rows, of listed batches or not, cleaned, with their ``batch_id``."""
+    rows = [df.select(*schemas.RAW_COLUMNS, "batch_id") for df in (lake.raw_fare_rows, CSV.ingest_scrape_files(lake.scrape_file_lines))]
+    return C.clean_fares(rows[0].unionByName(rows[1]), keep=("batch_id",))
+
+
 # --- Cleaning and raw-data quality -------------------------------------------
 
 
@@ -109,9 +118,7 @@ def write_fare_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_snapshot_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows of all landed data that no snapshot or load can store, with the reasons."""
-    lake = _lake(spark, tables_dir)
-    rows = [df.select(*schemas.RAW_COLUMNS, "batch_id") for df in (lake.raw_fare_rows, CSV.ingest_scrape_files(lake.scrape_file_lines))]
-    rejects = C.storage_rejects(C.clean_fares(rows[0].unionByName(rows[1]), keep=("batch_id",)))
+    rejects = C.storage_rejects(_clean_landed(_lake(spark, tables_dir)))
     return rejects.select("batch_id", *schemas.CLEAN_COLUMNS, "reasons")
 
 
@@ -315,6 +322,33 @@ def savings_from_waiting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.savings_from_waiting(_history(spark, tables_dir))
 
 
+def cheapest_round_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest trip there and back per city pair and outbound day, and when to return."""
+    return TR.cheapest_round_trips(_history(spark, tables_dir))
+
+
+def fare_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price index over like-for-like fares."""
+    return fare_price_index(_history(spark, tables_dir))
+
+
+def rolling_typical_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of each route's prices over the last four weeks, for every scrape day.
+
+    The summaries per day are stored first. Loads can renew them for their own
+    days with ``load_batch_with_totals``.
+    """
+    stored = DailyTable(spark, unique_name("price_summaries"), f"{new_work_dir(spark, 'price-summaries')}/days")
+    stored.create(TP.price_summaries(_history(spark, tables_dir)))
+    return TP.rolling_typical_prices(stored.read())
+
+
+def compare_scrapers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the prices of each two scrapers differ on the offers that both saw."""
+    lake = _lake(spark, tables_dir)
+    return compare_scrapers(_clean_landed(lake), lake.scrape_batches)
+
+
 def history_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business values stored more than once, left behind by non-idempotent reloads."""
     return D.history_duplicate_rows(_history(spark, tables_dir))

@@ -19,6 +19,7 @@ the one-pass loader against it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -123,15 +124,22 @@ def load_batch_by_day(store: PartitionedFareHistory, clean: DataFrame, stamp: da
         return LoadCounts(**read.get, days=tuple(days))
 
 
-def load_batch_with_totals(store: PartitionedFareHistory, totals: DailyTable, clean: DataFrame, stamp: datetime) -> LoadCounts:
-    """Merge one cleaned batch, then renew the price totals of the scrape dates it contains.
+def load_batch_with_totals(
+    store: PartitionedFareHistory,
+    totals: DailyTable,
+    clean: DataFrame,
+    stamp: datetime,
+    summarize: Callable[[DataFrame], DataFrame] = price_totals,
+) -> LoadCounts:
+    """Merge one cleaned batch, then renew the totals of the scrape dates it contains.
 
-    ``totals`` holds ``price_totals`` of the history. Only the loaded days are
-    read again, so reports from the totals stay cheap however long the history is.
+    ``totals`` holds ``summarize`` of the history, which must keep each
+    scrape date apart. Only the loaded days are read again, so reports from the
+    totals stay cheap however long the history is.
     """
     counts = load_batch_by_day(store, clean, stamp)
     if counts.days:
-        totals.replace_days(price_totals(store.read_days(list(counts.days))))
+        totals.replace_days(summarize(store.read_days(list(counts.days))))
     return counts
 
 

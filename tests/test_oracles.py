@@ -12,6 +12,8 @@ from tarifa.operators import flights as FL
 from tarifa.operators import quality as Q
 from tarifa.operators import reports as RP
 from tarifa.operators import trips as TR
+from tarifa.operators.price_index import FARE_PRICE_INDEX_SQL
+from tarifa.operators.scrapers import COMPARE_SCRAPERS_SQL
 from tarifa.plans import jobs
 from tarifa.sources import csv_files as CSV
 from tarifa.streaming import jobs as streams
@@ -51,6 +53,9 @@ CASES = {
     "history_duplicate_rows": (jobs.history_duplicate_rows_job, D.HISTORY_DUPLICATE_ROWS_SQL),
     "compact_fare_history": (jobs.compact_fare_history_job, D.COMPACT_FARE_HISTORY_SQL),
     "cheapest_connections": (jobs.cheapest_connections_job, TR.CHEAPEST_CONNECTIONS_SQL),
+    "cheapest_round_trips": (jobs.cheapest_round_trips_job, TR.CHEAPEST_ROUND_TRIPS_SQL),
+    "fare_price_index": (jobs.fare_price_index_job, FARE_PRICE_INDEX_SQL),
+    "compare_scrapers": (jobs.compare_scrapers_job, COMPARE_SCRAPERS_SQL),
     "savings_from_waiting": (jobs.savings_from_waiting_job, TR.SAVINGS_FROM_WAITING_SQL),
     "conform_fare_names": (jobs.conform_fare_names_job, jobs.CONFORM_FARE_NAMES_SQL),
     "fare_snapshot_rejects": (jobs.fare_snapshot_rejects_job, jobs.FARE_SNAPSHOT_REJECTS_SQL),
