@@ -60,6 +60,23 @@ def test_search_finds_nearly_all_neighbours(spark, table, vectors):
     assert nearest_neighbors(empty, table).count() == 0 and nearest_neighbors(table, empty).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5, 1.0])
+def test_search_among_vectors_of_uneven_length(spark, spread):
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(6000, 64))
+    matrix *= np.exp(spread * rng.normal(size=6000) - np.log(np.linalg.norm(matrix, axis=1)))[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbors(table, table.where("vec_id % 60 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for i in range(0, 6000, 60):
+        scores = matrix @ matrix[i]
+        scores[i] = -np.inf
+        hits += len(found[i] & set(np.argsort(-scores)[:20].tolist()))
+    assert len(found) == 100 and hits >= 0.9 * 2000
+
+
 def test_one_longer_vector_changes_nothing(spark, table):
     longer = spark.createDataFrame([(900, [1.0] * 13, 1, 2, 3)], SCHEMA)
     more = table.unionByName(longer)
