@@ -30,8 +30,39 @@ NOTICES = {
     "provided that the following conditions are met",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the "
     "GNU General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU Affero General Public License as published by the Free Software Foundation",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+}
+# Words without which a text is not about this license, however much of the notice it holds.
+REQUIRED = {
+    "apache": ["apache"],
+    "mpl": ["mozilla"],
+    "gpl": ["gnu"],
+    "lgpl": ["gnu", "lesser"],
+    "agpl": ["gnu", "affero"],
+    "cc-by": ["attribution"],
+    "cc-by-sa": ["sharealike"],
+    "cc-by-nd": ["noderivatives"],
+    "cc-by-nc": ["noncommercial"],
+    "cc-by-nc-sa": ["noncommercial", "sharealike"],
+    "cc-by-nc-nd": ["noncommercial", "noderivatives"],
+}
+# Words that make it the notice of a related license instead.
+EXCLUDED = {
+    "gpl": ["lesser", "affero"],
+    "cc-by": ["noncommercial", "noderivatives", "sharealike"],
+    "cc-by-sa": ["noncommercial"],
+    "cc-by-nd": ["noncommercial"],
+    "cc-by-nc": ["noderivatives", "sharealike"],
 }
 CONTAINMENT = 0.8
 # A block has this many pieces, each half as long as the longest notice; one block starts at each piece.
@@ -69,6 +100,12 @@ def _words(text: str) -> list[str]:
     return sorted(set(re.findall(rf"[^{_GAP}]+", text.lower())))
 
 
+def _vocabulary(notices: dict[str, str]) -> set[str]:
+    """All words of the notices, and those that decide between related licenses."""
+    deciding = {w for label in notices for w in REQUIRED.get(label, []) + EXCLUDED.get(label, [])}
+    return deciding.union(*map(_words, notices.values()))
+
+
 def _telling_words(notice: str, containment: float) -> list[str]:
     """The longest words of a notice, so many that a block with enough of its words has one of them."""
     words = sorted(_words(notice), key=len, reverse=True)
@@ -82,19 +119,22 @@ def _matching_blocks(blocks: DataFrame, notices: dict[str, str], containment: fl
     corpus. If enough words of a notice are in a block, one of its first
     ``size - needed + 1`` words is, so only blocks with such a word are joined. A
     pair is dropped if too few words are left after the first common one, and
-    the others are compared word by word.
+    the others are compared word by word. A block must also hold the license's
+    own words, and none that name a related license.
     """
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
     frequency = {r["word"]: r["n"] for r in counts}
-    order = sorted({w for text in notices.values() for w in _words(text)}, key=lambda w: (frequency.get(w, 0), w))
+    order = sorted(_vocabulary(notices), key=lambda w: (frequency.get(w, 0), w))
     rank = {word: i + 1 for i, word in enumerate(order)}
     entries = []
     for label, text in notices.items():
         ranks = sorted(rank[w] for w in _words(text))
         needed = ceil(containment * len(ranks))
         for i, word in enumerate(ranks[: len(ranks) - needed + 1]):
-            entries.append({"label": label, "word": word, "skipped": i, "after": len(ranks) - i, "needed": needed, "ranks": ranks})
-    schema = "array<struct<label:string,word:int,skipped:int,after:int,needed:int,ranks:array<int>>>"
+            entry = {"label": label, "word": word, "skipped": i, "after": len(ranks) - i, "needed": needed, "ranks": ranks}
+            entries.append(entry | {"required": [rank[w] for w in REQUIRED.get(label, [])], "excluded": [rank[w] for w in EXCLUDED.get(label, [])]})
+    numbers = "".join(f",{name}:array<int>" for name in ("ranks", "required", "excluded"))
+    schema = f"array<struct<label:string,word:int,skipped:int,after:int,needed:int{numbers}>>"
     index = blocks.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(entries)), schema)).alias("e")).select("e.*")
     ranks_of = F.array(*[F.lit(w) for w in order])
     ranked = blocks.withColumn("block", F.array_sort(F.transform("words", lambda w: F.array_position(ranks_of, w).cast("int"))))
@@ -105,7 +145,7 @@ def _matching_blocks(blocks: DataFrame, notices: dict[str, str], containment: fl
     common = F.size(F.array_intersect("block", "ranks"))
     return (
         pairs.where((F.size("block") >= F.col("needed")) & (F.least(left, F.col("after")) >= F.col("needed") - F.col("skipped")))
-        .where(common >= F.col("needed"))
+        .where((common >= F.col("needed")) & (F.size(F.array_except("required", "block")) == 0) & ~F.arrays_overlap("block", "excluded"))
         .select("id", "key", "label", (common / F.size("ranks")).alias("share"))
     )
 
@@ -123,7 +163,7 @@ def scan_licenses(
     follow each other), ``first_word`` and ``last_word`` (the first and last
     such place in words from 0, or NULL), ``base_labels`` (of the phrases),
     ``labels`` (also of notices whose distinct words are found to at least
-    ``containment`` in one block), both sorted and joined by commas, and ``score``: 1
+    ``containment`` in one block, see ``REQUIRED`` and ``EXCLUDED`` for the words that decide), both sorted and joined by commas, and ``score``: 1
     with a phrase, else the best share of a notice, or 0.
 
     Blocks are overlapping runs of words, twice as long as the longest notice and
@@ -133,7 +173,7 @@ def scan_licenses(
     are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for t in notices.values() for w in _words(t)})])
+    vocabulary = F.array(*[F.lit(w) for w in sorted(_vocabulary(notices))])
     least = min(ceil(containment * len(_words(t))) for t in notices.values())
     telling = F.array(*[F.lit(w) for w in sorted({w for t in notices.values() for w in _telling_words(t, containment)})])
     piece = ceil(max(len(re.findall(rf"[^{_GAP}]+", t)) for t in notices.values()) / 2)

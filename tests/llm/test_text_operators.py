@@ -210,6 +210,21 @@ def test_wrapped_license_notices(spark):
     assert all(label in found[i].labels.split(",") and found[i].score == 1 for i, (label, _) in enumerate(rows))
 
 
+def test_licenses_named_in_passing_or_related(spark):
+    texts = {
+        "This file is licensed under the GNU General Public License, version 2.0.": "gpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0, and licensed under version 2.0": "mpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation": "lgpl",
+        "Licensed under the Apache License, Version 2.0": "apache",
+    }
+    rows = list(enumerate(texts))
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = {2048: 3, 1500: 4, 548: 3, 300: 9, 7: 50}
     plan = packing_plan(counts, 2048)
