@@ -32,6 +32,7 @@ from tarifa.operators import typical_prices as TP
 from tarifa.operators.names import conform_names, conform_names_sql
 from tarifa.operators.price_index import fare_price_index
 from tarifa.operators.scrapers import compare_scrapers
+from tarifa.operators.withdrawal import withdraw_batches, withdraw_batches_sql
 from tarifa.plans import loading as L
 from tarifa.plans.storage import (
     DailyTable,
@@ -565,6 +566,18 @@ def compact_fare_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def withdraw_batches_job(spark: SparkSession, tables_dir: str, withdrawn: Iterable[int] | None = None) -> DataFrame:
+    """Take deliveries back out of the history: by default those with another number of rows than declared."""
+    lake = _lake(spark, tables_dir)
+    if withdrawn is None:
+        # One small number per faulty delivery.
+        faulty = B.validate_batch_counts(lake.scrape_batches, lake.raw_fare_rows, lake.scrape_file_lines).where("not matches")
+        withdrawn = [r["batch_id"] for r in faulty.select("batch_id").collect()]
+    table = _history_table(spark, lake, "fare_history_withdrawn")
+    table.publish(withdraw_batches(table.read(), lake.scrape_batches, lake.load_log, _clean_with_batch(lake), withdrawn))
+    return table.read()
+
+
 def create_fares_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the production fare table anew and move the history into it; rows that do not fit go to a reject table."""
     work = new_work_dir(spark, "fares")
@@ -672,6 +685,9 @@ _ALL_BATCHES_CLEAN_SQL = C.clean_fares_sql(f"({B.BATCH_RAW_ROWS_SQL}) AS landed"
 
 # The history after loading the next pending batch, stamped with its arrival time.
 LOAD_FARE_BATCH_SQL = M.load_batch_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
+WITHDRAW_BATCHES_SQL = withdraw_batches_sql(
+    _ALL_BATCHES_CLEAN_SQL, f"SELECT batch_id FROM ({B.VALIDATE_BATCH_COUNTS_SQL}) WHERE NOT matches"
+)
 LOAD_FARE_BATCH_IDEMPOTENT_SQL = M.load_batch_idempotent_sql(_NEXT_BATCH_CLEAN_SQL, _NEXT_STAMP_SQL)
 MAINTAIN_PRICE_TOTALS_SQL = f"WITH loaded AS ({LOAD_FARE_BATCH_SQL}) {RP.PRICE_TOTALS_SQL.replace('FROM fare_history', 'FROM loaded')}"
 MERGE_BATCH_SUMMARY_SQL = M.merge_summary_sql(_ALL_BATCHES_CLEAN_SQL)

@@ -67,6 +67,7 @@ CASES = {
     "merge_batch_summary": (jobs.merge_batch_summary_job, jobs.MERGE_BATCH_SUMMARY_SQL),
     "detect_ambiguous_matches": (jobs.detect_ambiguous_matches_job, jobs.DETECT_AMBIGUOUS_MATCHES_SQL),
     "reconcile_committed_batches": (jobs.reconcile_committed_batches_job, jobs.RECONCILE_COMMITTED_BATCHES_SQL),
+    "withdraw_batches": (jobs.withdraw_batches_job, jobs.WITHDRAW_BATCHES_SQL),
     "load_fare_batch": (jobs.load_fare_batch_job, jobs.LOAD_FARE_BATCH_SQL),
     "maintain_price_totals": (jobs.maintain_price_totals_job, jobs.MAINTAIN_PRICE_TOTALS_SQL),
     "load_fare_batch_idempotent": (jobs.load_fare_batch_idempotent_job, jobs.LOAD_FARE_BATCH_IDEMPOTENT_SQL),
