@@ -366,7 +366,33 @@ def _effects_in_order(history: DataFrame, segment: DataFrame, inserted: DataFram
     return refreshed.join(added, "seq", "full").na.fill(0)
 
 
-def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int | None, DataFrame]:
+def _failing_batches(history_keys: DataFrame, source: DataFrame, stored: DataFrame) -> list[int]:
+    """The ``seq`` of every batch that would fail, in load order.
+
+    A batch fails if two of its source rows share the match key of a row that
+    the history or an earlier batch has stored. An earlier batch stores nothing
+    if it fails itself, so batches that share such keys are settled in load
+    order, from one short list per batch; all others store their rows for certain.
+    """
+    multi = source_key_counts(source, keep=("seq",)).filter(F.col("source_matches") >= 2).select(*KEYS, "seq")
+    multi = materialize(multi, "shared-keys")
+    # One row per batch; 0 stands for the starting history and for batches that cannot fail.
+    doubtful = F.broadcast(multi.select(F.col("seq").alias("earlier")).distinct().withColumn("blocker", F.col("earlier")))
+    asked = multi.select(*KEYS).distinct()
+    by_batch = stored.join(asked, KEYS, "left_semi").select(*KEYS, F.col("seq").alias("earlier"))
+    by_batch = by_batch.join(doubtful, "earlier", "left").na.fill(0, ["blocker"])
+    from_start = history_keys.join(asked, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("earlier"), F.lit(0).alias("blocker"))
+    # Of the batches that store a key for certain, the first one decides.
+    holders = by_batch.unionByName(from_start).groupBy(*KEYS, "blocker").agg(F.min("earlier").alias("earlier"))
+    met = multi.join(holders, KEYS).filter(F.col("earlier") < F.col("seq"))
+    failing: set[int] = set()
+    for row in met.groupBy("seq").agg(F.collect_set("blocker").alias("blockers")).orderBy("seq").collect():
+        if any(blocker not in failing for blocker in row["blockers"]):
+            failing.add(row["seq"])
+    return sorted(failing)
+
+
+def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, list[int], DataFrame]:
     """The result of merging many batches one after another, computed in one pass.
 
     ``clean`` holds cleaned rows with ``seq`` (1, 2, ... in load order) and
@@ -377,25 +403,26 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, int
     later batch whose rows match it.  So the whole sequence is a few
     aggregates and joins over all batches at once.
 
-    Returns the history after every batch before the first one that would
-    fail the ambiguity rule, and that batch's ``seq`` (None when none fails);
-    the caller skips it and continues from the returned history.  The third
+    Returns the history after all batches, and the ``seq`` of those that fail
+    the ambiguity rule; these change nothing.  The third
     result counts, per ``seq``, the rows ``refreshed`` and ``inserted``; batches
     without any are left out, and nothing is computed unless it is read.
     """
     source = materialize(prepared_source(clean, keep=("seq", "stamp")), "ordered-sources")
     typed_keys = [F.col(k) for k in KEYS[:-1]] + [F.col("price").cast("double").alias("m_price")]
-    source_events = source.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present())
-    # Only history keys some source row carries can matter; the others never meet a source row.
-    wanted = source.select(*KEYS).unionByName(source.select(*typed_keys)).filter(_all_keys_present()).distinct()
-    history_events = (
-        keyed_history(history).select(*KEYS).join(wanted, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("seq"))
-    )
-    events = history_events.unionByName(source_events)
-    first = events.groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
-    multi = source_key_counts(source, keep=("seq",)).filter(F.col("source_matches") >= 2)
-    failing = multi.join(first, KEYS).filter(F.col("first_seq") < F.col("seq")).agg(F.min("seq")).first()[0]
-    segment = source if failing is None else source.filter(F.col("seq") < failing)
+
+    def stored_keys(rows: DataFrame) -> DataFrame:
+        return rows.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present())
+
+    history_keys = keyed_history(history).select(*KEYS)
+    failing = _failing_batches(history_keys, source, stored_keys(source))
+    segment = source.filter(~F.col("seq").isin(failing)) if failing else source
+
+    # The first batch that stores each key, 0 for the starting history. Only history keys that
+    # some source row carries can matter; the others never meet a source row.
+    asked = segment.select(*KEYS).filter(_all_keys_present()).distinct()
+    history_events = history_keys.join(asked, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("seq"))
+    first = history_events.unionByName(stored_keys(segment)).groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
 
     # The last batch matching each key (a plain max, so a hash aggregate), then its stamp from
     # the per-batch stamps, one row per batch.

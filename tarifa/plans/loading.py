@@ -10,9 +10,9 @@ Loads of several batches behave as if run one after another in arrival
 order, each starting from the table the previous one published, and every
 attempt is appended to the load log (running, then committed or failed).  A
 restart therefore loads exactly the batches the log does not show as
-committed.  ``load_all_in_order`` computes that sequence in one pass per
-stretch of mergeable batches instead of one merge per batch, so a replay of
-thousands of batches rewrites the history a handful of times, not thousands.
+committed.  ``load_all_in_order`` computes that sequence in one pass instead
+of one merge per batch, so a replay of thousands of batches writes the history
+once, however many of them fail.
 ``load_in_order`` is the literal one-after-another form; the tests check
 the one-pass loader against it.
 """
@@ -242,60 +242,54 @@ def load_all_in_order(
 ) -> dict[int, str]:
     """Load the batches in the given order with the same result as one load after another.
 
-    All batches up to the first one that would fail are merged in one pass
-    (``merge_in_order``) and published as one new version; a failing batch
-    is skipped, as a sequential load would leave the table unchanged, and
-    the pass continues after it.  All attempts are logged as running before
-    the first merge, and as committed or failed after their pass.  A list
+    All batches are merged in one pass (``merge_in_order``) and published as
+    one new version; failing batches are left out, as a sequential load would
+    leave the table unchanged.  All attempts are logged as running before the
+    merge, failed ones before the new version is published, and the others as
+    committed after it.  A list
     given as ``report`` gets one entry per attempt.  ``clean_rows``, cleaned
     rows with ``batch_id``, take the place of the landed ones; a table stored
     by day needs them, and then only their scrape dates are read and written.
     """
-    spark = table.spark
-    outcomes: dict[int, str] = {}
-    remaining = list(batch_ids)
-    runs = {batch_id: first_run_id + i for i, batch_id in enumerate(remaining)}
+    if not batch_ids:
+        return {}
+    runs = {batch_id: first_run_id + i for i, batch_id in enumerate(batch_ids)}
     started = datetime.now()
-    if log is not None:
-        log.append([(runs[b], b, target, started, None, "running") for b in remaining])
-    while remaining:
-        order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(remaining)], "batch_id BIGINT, seq INT")
-        if clean_rows is None:
-            ids = order.select("batch_id")
-            rows = B.batch_raw_rows(
-                landed.batches.join(ids, "batch_id", "left_semi"),
-                landed.raw_rows.join(ids, "batch_id", "left_semi"),
-                landed.file_lines.join(ids, "batch_id", "left_semi"),
-            )
-            clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
-            history, publish = table.read(), table.publish
-        else:
-            clean = clean_rows.join(order, "batch_id")
-            # Scrape dates are bounded by the calendar.
-            history = table.read_days([r["scrape_date"] for r in clean.select("scrape_date").distinct().collect()])
-            publish = table.replace_days
-        clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
-        merged, failing, effects = merge_in_order(history, clean)
-        done = remaining if failing is None else remaining[: failing - 1]
-        # One row per batch, read before the new version replaces the history it counts.
-        counts = {} if report is None else {r.seq: (r.refreshed, r.inserted) for r in effects.collect()}
-        if done:
-            publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
-        if report is not None:
-            version = table.location().rsplit("/", 1)[-1]
-            for seq, batch_id in enumerate(done, start=1):
-                changed = counts.get(seq, (0, 0))
-                report.append(AttemptReport(batch_id, "committed", *changed, version if any(changed) else None))
-            if failing is not None:
-                report.append(AttemptReport(remaining[failing - 1], "failed"))
-        for batch_id in done:
-            outcomes[batch_id] = "committed"
-        if failing is not None:
-            outcomes[remaining[failing - 1]] = "failed"
+
+    def note(ids: list[int], status: str) -> None:
+        ended = None if status == "running" else datetime.now()
         if log is not None:
-            ended = remaining[: len(done) + (failing is not None)]
-            log.append([(runs[b], b, target, started, datetime.now(), outcomes[b]) for b in ended])
-        remaining = [] if failing is None else remaining[failing:]
+            log.append([(runs[b], b, target, started, ended, status) for b in ids])
+
+    note(batch_ids, "running")
+    # One row per batch.
+    order = F.broadcast(table.spark.createDataFrame([(b, i) for i, b in enumerate(batch_ids, start=1)], "batch_id BIGINT, seq INT"))
+    if clean_rows is None:
+        wanted = landed.batches.join(order, "batch_id", "left_semi")
+        rows = B.batch_raw_rows(wanted, landed.raw_rows, landed.file_lines.join(order, "batch_id", "left_semi"))
+        clean = clean_fares(rows, keep=("batch_id",)).join(order, "batch_id")
+        history, publish = table.read(), table.publish
+    else:
+        clean = clean_rows.join(order, "batch_id")
+        # Scrape dates are bounded by the calendar.
+        history = table.read_days([r["scrape_date"] for r in clean.select("scrape_date").distinct().collect()])
+        publish = table.replace_days
+    clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
+    merged, failing, effects = merge_in_order(history, clean)
+    failed = [batch_ids[seq - 1] for seq in failing]
+    outcomes = dict.fromkeys(batch_ids, "committed") | dict.fromkeys(failed, "failed")
+    done = [b for b in batch_ids if outcomes[b] == "committed"]
+    # One row per batch, read before the new version replaces the history it counts.
+    counts = {} if report is None else {r.seq: (r.refreshed, r.inserted) for r in effects.collect()}
+    note(failed, "failed")
+    if done:
+        publish(require_stamps(merged), (runs[done[0]], runs[done[-1]]))
+    if report is not None:
+        version = table.location().rsplit("/", 1)[-1]
+        for seq, batch_id in enumerate(batch_ids, start=1):
+            changed = counts.get(seq, (0, 0))
+            report.append(AttemptReport(batch_id, outcomes[batch_id], *changed, version if any(changed) else None))
+    note(done, "committed")
     return outcomes
 
 

@@ -445,3 +445,52 @@ def test_replayed_trigger_changes_nothing(spark, sf0001, partitioned):
     run()
     assert os.path.exists(os.path.join(commits, str(last)))
     assert rows_of_spark(table.read()) == before
+
+
+def _load_all(spark, how, landed, stamp):
+    """Load the made-up batches into an empty history in one of the loaders' ways; returns the history."""
+    root = new_work_dir(spark, "one-merge")
+    table = VersionedTable(spark, unique_name("one_merge"), root)
+    log = L.LoadLog(spark, f"{new_work_dir(spark, 'log')}/load_log")
+    spark.createDataFrame([], L.LOG_SCHEMA).write.parquet(log.path)
+    if how == "strict":
+        table = PartitionedFareHistory(spark, table.name, root)
+    table.create(L.empty_history(spark))
+    if how == "strict":
+        L.load_strictly(table, landed, log, stamp)
+    elif how == "replay":
+        L.load_all_in_order(table, landed, [1, 2, 3, 4], stamp)
+    else:
+        L.resume_loads(table, landed, log, stamp, report=[] if how == "report" else None)
+    return table.read()
+
+
+@pytest.mark.parametrize(
+    "how",
+    [
+        "refresh",
+    ],
+)
+def test_failing_batches_cost_no_further_merge(spark, monkeypatch, how):
+    import datetime as dt
+
+    merges = []
+    merge = L.merge_in_order
+    monkeypatch.setattr(L, "merge_in_order", lambda *tables: merges.append(1) or merge(*tables))
+    # Batches 2 and 4 fail.
+    assert _load_all(spark, how, _made_up_lake(spark), dt.datetime(2020, 2, 1)).count() == 3
+    assert len(merges) == 1
+
+
+def test_a_failed_batch_does_not_make_later_ones_fail(spark):
+    import datetime as dt
+
+    # Batches 2 and 4 load if no earlier batch has stored their common key.
+    landed, stamp = _made_up_lake(spark), dt.datetime(2020, 2, 1)
+    for order in ([2, 4, 1, 3], [4, 3, 2, 1], [3, 2, 4, 1], [2, 3, 4, 1]):
+        tables = [VersionedTable(spark, unique_name("order"), new_work_dir(spark, "order")) for _ in range(2)]
+        for table in tables:
+            table.create(L.empty_history(spark))
+        outcomes = L.load_in_order(tables[0], landed, order, stamp)
+        assert L.load_all_in_order(tables[1], landed, order, stamp) == outcomes
+        assert rows_of_spark(tables[0].read()) == rows_of_spark(tables[1].read())
