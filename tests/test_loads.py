@@ -469,6 +469,7 @@ def _load_all(spark, how, landed, stamp):
     "how",
     [
         "refresh",
+        "report",
     ],
 )
 def test_failing_batches_cost_no_further_merge(spark, monkeypatch, how):
