@@ -470,6 +470,7 @@ def _load_all(spark, how, landed, stamp):
     [
         "refresh",
         "report",
+        "replay",
     ],
 )
 def test_failing_batches_cost_no_further_merge(spark, monkeypatch, how):
