@@ -471,6 +471,7 @@ def _load_all(spark, how, landed, stamp):
         "refresh",
         "report",
         "replay",
+        "resume",
     ],
 )
 def test_failing_batches_cost_no_further_merge(spark, monkeypatch, how):
