@@ -472,6 +472,7 @@ def _load_all(spark, how, landed, stamp):
         "report",
         "replay",
         "resume",
+        "strict",
     ],
 )
 def test_failing_batches_cost_no_further_merge(spark, monkeypatch, how):
