@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed raw fares.
 
-Every job reads the landing folder as a file stream (one landed batch per
-trigger), keeps its progress in a checkpoint folder, and runs with the
+Every job reads the landing folder as a file stream (whole landed batches, many
+in a trigger), keeps its progress in a checkpoint folder, and runs with the
 ``availableNow`` trigger: it processes everything landed so far, in order,
 and stops.  Rerun with the same checkpoint, it continues where it stopped.
 
@@ -12,17 +12,15 @@ drops nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
-from tarifa.operators.merge import AmbiguousMatchError, merge_batch
+from tarifa.operators.merge import merge_in_order, null_safe_on
 from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps, unique_name
 from tarifa.session import materialize, new_work_dir
 from tarifa.sources.tables import FareLake
@@ -104,18 +102,31 @@ def stream_dedupe_fares(
 ) -> DataFrame:
     """Emit each distinct cleaned row once, with the batch that first brought it.
 
-    Every distinct row seen is kept in state for the whole stream; size the
-    state partitions (and use the RocksDB state store) for that.
+    The rows emitted by earlier triggers are the stream's memory: a trigger takes the
+    distinct rows of its batches and leaves out those. ``state_partitions`` limits
+    the number of files a trigger adds.
     """
     out = f"{work}/distinct_fares"
-    clean = C.clean_fares(read_landed_stream(spark, landing_dir), keep=("batch_id",))
-    distinct = clean.dropDuplicates(schemas.CLEAN_COLUMNS).withColumnRenamed("batch_id", "first_batch_id")
-    _run(
-        distinct.writeStream.format("parquet").option("path", out).outputMode("append"),
-        f"{work}/checkpoint",
-        _state_partitions(spark, state_partitions),
-    )
-    return spark.read.schema(distinct.schema).parquet(out)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        # One row per landed batch.
+        landed = batch.groupBy("landed_file", "batch_id").agg(F.min("landed_at").alias("landed_at"))
+        landed = landed.orderBy("landed_at", "landed_file", "batch_id").collect()
+        places = [(place, r["landed_file"], r["batch_id"]) for place, r in enumerate(landed)]
+        order = F.broadcast(spark.createDataFrame(places, "place INT, landed_file STRING, first_batch_id BIGINT"))
+        clean = C.clean_fares(batch, keep=("landed_file", "batch_id"))
+        placed = clean.join(order, (clean["landed_file"] == order["landed_file"]) & clean["batch_id"].eqNullSafe(order["first_batch_id"]))
+        fresh = placed.groupBy(*schemas.CLEAN_COLUMNS).agg(F.min("place").alias("place"))
+        if _exists(spark, out):
+            seen = spark.read.schema(schema).parquet(out).where(F.col("epoch") < epoch)
+            fresh = fresh.join(seen, null_safe_on(fresh, seen, schemas.CLEAN_COLUMNS), "left_anti")
+        fresh = fresh.join(order, "place").select(*schemas.CLEAN_COLUMNS, "first_batch_id")
+        fresh = fresh.coalesce(state_partitions) if state_partitions else fresh
+        fresh.write.mode("overwrite").parquet(_epoch_dir(out, epoch))
+
+    schema = C_SCHEMA_WITH_EPOCH.replace("epoch INT", "first_batch_id BIGINT, epoch INT")
+    _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    return _read_or_empty(spark, out, schema).drop("epoch")
 
 
 # --- Price drops ----------------------------------------------------------------------
@@ -128,26 +139,19 @@ PRICE_DROP_SCHEMA = (
 )
 
 
-def _price_drops(flight: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator[pd.DataFrame]:
-    """One flight's drops in new rows; ``last`` remembers its newest scrape date and the price seen then."""
-    newest: dict[tuple, tuple] = {}
-    for part in parts:
-        for arrived, batch_id, day, price in zip(
-            part["received_at"], part["batch_id"], part["scrape_date"], part["price"], strict=True
-        ):
-            seen = (day, -price)
-            newest[arrived, batch_id] = max(newest.get((arrived, batch_id), seen), seen)
-    known = last.getOption
-    drops = []
-    for (_, batch_id), (day, negated) in sorted(newest.items()):
-        if known is None or day > known[0]:
-            if known is not None and -negated < known[1]:
-                drops.append((batch_id, *flight, day, known[1], -negated))
-            known = (day, -negated)
-    last.update(known)
-    if drops:
-        names = ["batch_id", *FLIGHT, "scrape_date", "previous_price", "price"]
-        yield pd.DataFrame(drops, columns=names)
+def remembered_prices(sightings: DataFrame) -> DataFrame:
+    """The sightings that replace a flight's remembered price, each with the ``previous_price``.
+
+    ``sightings`` holds a flight's lowest price per batch and scrape date, and
+    with a NULL ``received_at`` the one remembered before. A batch's newest date
+    counts, and only if it is later than all before.
+    """
+    arrival = Window.partitionBy(*FLIGHT).orderBy("received_at", "batch_id", F.desc("scrape_date"))
+    first_of_batch = ~F.lag("batch_id").over(arrival).eqNullSafe(F.col("batch_id")) | F.col("batch_id").isNull()
+    newest = sightings.withColumn("newest", first_of_batch).where("newest")
+    before = F.max("scrape_date").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    later = newest.withColumn("before", before).where("before IS NULL OR scrape_date > before")
+    return later.withColumn("previous_price", F.lag("price").over(arrival))
 
 
 def stream_price_drops(
@@ -159,39 +163,63 @@ def stream_price_drops(
     remembered if that date is later than the remembered one, so late and re-sent
     rows raise no alert. Rows lacking a part of the flight, a scrape date or a
     price above 0 are left out. ``arrivals`` holds each batch's ``received_at``,
-    which orders batches that share a trigger.
+    which orders batches that share a trigger. Each trigger adds the prices it
+    remembers to a folder of its own, dealt by flight to ``state_partitions`` if given.
     """
-    out = f"{work}/price_drops"
-    clean = C.clean_fares(read_landed_stream(spark, landing_dir), keep=("batch_id",))
-    priced = clean.dropna(subset=[*FLIGHT, "scrape_date"]).where("price > 0")
-    ordered = priced.join(arrivals.select("batch_id", "received_at"), "batch_id")
-    drops = ordered.groupBy(*FLIGHT).applyInPandasWithState(
-        _price_drops, PRICE_DROP_SCHEMA, "scrape_date DATE, price DOUBLE", "append", GroupStateTimeout.NoTimeout
-    )
-    _run(
-        drops.writeStream.format("parquet").option("path", out).outputMode("append"),
-        f"{work}/checkpoint",
-        _state_partitions(spark, state_partitions),
-    )
-    return spark.read.schema(PRICE_DROP_SCHEMA).parquet(out)
+    out = f"{work}/remembered_prices"
+    schema = PRICE_DROP_SCHEMA + ", epoch INT"
+    received = F.broadcast(arrivals.select("batch_id", "received_at"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        clean = C.clean_fares(batch, keep=("batch_id",))
+        priced = clean.dropna(subset=[*FLIGHT, "scrape_date"]).where("price > 0").join(received, "batch_id")
+        seen = priced.groupBy(*FLIGHT, "received_at", "batch_id", "scrape_date").agg(F.min("price").alias("price"))
+        if _exists(spark, out):
+            earlier = spark.read.schema(schema).parquet(out).where(F.col("epoch") < epoch)
+            last = earlier.groupBy(*FLIGHT).agg(F.max(F.struct("scrape_date", "price")).alias("last"))
+            seen = seen.unionByName(last.select(*FLIGHT, "last.*"), allowMissingColumns=True)
+        dealt = seen.repartition(state_partitions, *FLIGHT) if state_partitions else seen.repartition(*FLIGHT)
+        changes = remembered_prices(dealt).where("batch_id IS NOT NULL")
+        changes.select("batch_id", *FLIGHT, "scrape_date", "previous_price", "price").write.mode("overwrite").parquet(
+            _epoch_dir(out, epoch)
+        )
+
+    _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    return _read_or_empty(spark, out, schema).drop("epoch").where("price < previous_price")
 
 
 # --- Watermarks on scrape date ------------------------------------------------------
 
 
-def _epoch_watermark(spark: SparkSession, clean: DataFrame, epoch: int, maxima: str):
-    """Record this epoch's newest scrape date; return the watermark for its rows (None for none).
+def _with_watermarks(spark: SparkSession, counts: DataFrame, epoch: int, maxima: str) -> DataFrame:
+    """Add each landed file's ``watermark`` to ``counts``, which hold its scrape dates; NULL for none.
 
-    The watermark is the newest scrape date of all earlier epochs minus two
+    The watermark is the newest scrape date of all files landed earlier minus two
     days.  Spark's own watermark filters late rows against the value of one
-    trigger earlier, which with one landed batch per trigger is one batch
-    behind this rule, so the jobs below keep the per-epoch maxima themselves.
+    trigger earlier and is the same for all files of a trigger, so the jobs
+    below keep each epoch's newest date themselves.
     """
-    clean.agg(F.max("scrape_date").alias("max_scrape_date")).write.mode("overwrite").parquet(
+    newest = None
+    if _exists(spark, maxima):
+        newest = spark.read.parquet(maxima).filter(F.col("epoch") < epoch).agg(F.max("max_scrape_date")).first()[0]
+    # One row per landed file.
+    files = counts.groupBy("landed_file").agg(F.min("landed_at").alias("landed_at"), F.max("scrape_date").alias("newest"))
+    watermarks = []
+    for r in files.orderBy("landed_at", "landed_file").collect():
+        watermarks.append((r["landed_file"], newest and newest - timedelta(days=WATERMARK_DAYS)))
+        newest = max(filter(None, (newest, r["newest"])), default=None)
+    spark.createDataFrame([(newest,)], "max_scrape_date DATE").coalesce(1).write.mode("overwrite").parquet(
         _epoch_dir(maxima, epoch)
     )
-    newest = spark.read.parquet(maxima).filter(F.col("epoch") < epoch).agg(F.max("max_scrape_date")).first()[0]
-    return None if newest is None else F.date_sub(F.lit(newest), WATERMARK_DAYS)
+    return counts.join(F.broadcast(spark.createDataFrame(watermarks, "landed_file STRING, watermark DATE")), "landed_file")
+
+
+def _counts_by_file(batch: DataFrame, *keys: str) -> DataFrame:
+    """How many cleaned rows each landed file holds per scrape date and ``keys``."""
+    clean = C.clean_fares(batch, keep=("batch_id", "landed_at", "landed_file"))
+    return materialize(
+        clean.groupBy("landed_at", "landed_file", "scrape_date", *keys).agg(F.count(F.lit(1)).alias("row_count")), "stream-counts"
+    )
 
 
 def stream_late_rows(spark: SparkSession, landing_dir: str, work: str) -> DataFrame:
@@ -200,29 +228,23 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, work: str) -> DataFr
     late = f"{work}/late_rows"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        clean = C.clean_fares(batch, keep=("batch_id",)).persist()
-        try:
-            watermark = _epoch_watermark(spark, clean, epoch, maxima)
-            if watermark is None:
-                return
-            counts = (
-                clean.filter(F.col("scrape_date") < watermark)
-                .groupBy("batch_id", "scrape_date")
-                .agg(F.count(F.lit(1)).alias("late_rows"))
-                .select("batch_id", "scrape_date", watermark.alias("watermark"), "late_rows")
-            )
-            counts.write.mode("overwrite").parquet(_epoch_dir(late, epoch))
-        finally:
-            clean.unpersist()
+        counts = _with_watermarks(spark, _counts_by_file(batch, "batch_id"), epoch, maxima)
+        counts.filter(F.col("scrape_date") < F.col("watermark")).select(
+            "batch_id", "scrape_date", "watermark", F.col("row_count").alias("late_rows")
+        ).write.mode("overwrite").parquet(_epoch_dir(late, epoch))
 
     _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
     schema = "batch_id BIGINT, scrape_date DATE, watermark DATE, late_rows BIGINT, epoch INT"
     return _read_or_empty(spark, late, schema).drop("epoch")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    _, fs = _hadoop_fs(spark, path)
-    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
+    if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -242,20 +264,11 @@ def stream_daily_scrape_counts(spark: SparkSession, landing_dir: str, work: str)
     partial = f"{work}/day_counts"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        clean = C.clean_fares(batch).persist()
-        try:
-            watermark = _epoch_watermark(spark, clean, epoch, maxima)
-            on_time = clean.filter(
-                F.col("scrape_date").isNotNull()
-                & F.col("departure_city").isNotNull()
-                & F.col("arrival_city").isNotNull()
-            )
-            if watermark is not None:
-                on_time = on_time.filter(F.col("scrape_date") >= watermark)
-            counts = on_time.groupBy("scrape_date", *ROUTE).agg(F.count(F.lit(1)).alias("row_count"))
-            counts.write.mode("overwrite").parquet(_epoch_dir(partial, epoch))
-        finally:
-            clean.unpersist()
+        counts = _with_watermarks(spark, _counts_by_file(batch, *ROUTE), epoch, maxima)
+        on_time = counts.dropna(subset=["scrape_date", *ROUTE]).filter("watermark IS NULL OR scrape_date >= watermark")
+        on_time.groupBy("scrape_date", *ROUTE).agg(F.sum("row_count").alias("row_count")).write.mode("overwrite").parquet(
+            _epoch_dir(partial, epoch)
+        )
 
     _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(write), f"{work}/checkpoint")
     schema = "scrape_date DATE, departure_city STRING, arrival_city STRING, row_count BIGINT, epoch INT"
@@ -292,6 +305,16 @@ C_SCHEMA_WITH_EPOCH = (
 # --- Continuous loads -----------------------------------------------------------------
 
 
+def _in_arrival_order(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A trigger's cleaned rows with ``seq``, the place of their batch in arrival order, and its arrival as ``stamp``."""
+    # One row per batch.
+    ordered = arrivals.join(batch.select("batch_id").distinct(), "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
+    places = [(r["batch_id"], seq, r["received_at"]) for seq, r in enumerate(ordered, start=1)]
+    order = batch.sparkSession.createDataFrame(places, "batch_id BIGINT, seq INT, stamp TIMESTAMP_NTZ")
+    clean = C.clean_fares(batch, keep=("batch_id",)).join(F.broadcast(order), "batch_id").drop("batch_id")
+    return materialize(clean, "stream-rows")
+
+
 def stream_fare_loads(
     spark: SparkSession, landing_dir: str, table: VersionedTable, arrivals: DataFrame, work: str
 ) -> None:
@@ -300,32 +323,21 @@ def stream_fare_loads(
     Each epoch publishes a table version whose folder name carries the epoch;
     a replayed epoch finds its version already published and skips the load,
     so a restart neither repeats nor skips a batch.  Batches inside one epoch
-    are loaded one after another in arrival order, never split.
+    are never split, and change the table as if loaded one after another.
     """
 
     def load(batch: DataFrame, epoch: int) -> None:
         marker = f"epoch-{epoch:09d}"
         if _current_location(spark, table.name).rstrip("/").endswith(marker):
             return
-        ids = batch.select("batch_id").distinct()
-        ordered = arrivals.join(ids, "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
-        history = table.read()
-        published = False
-        for row in ordered:
-            clean = C.clean_fares(batch.filter(F.col("batch_id") == F.lit(row.batch_id)))
-            if clean.isEmpty():
-                continue
-            try:
-                merged = merge_batch(history, clean, row.received_at)
-            except AmbiguousMatchError:
-                continue
-            history = materialize(require_stamps(merged), "stream-history")
-            published = True
-        if published:
-            path = f"{table.root}/{marker}"
-            history.write.mode("overwrite").parquet(path)
-            spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(table.name)
+        clean = _in_arrival_order(batch, arrivals)
+        if clean.isEmpty():
+            return
+        merged, _, _ = merge_in_order(table.read(), clean)
+        path = f"{table.root}/{marker}"
+        require_stamps(merged).write.mode("overwrite").parquet(path)
+        spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table.name)
 
     _run(read_landed_stream(spark, landing_dir).writeStream.foreachBatch(load), f"{work}/checkpoint")
 
@@ -336,7 +348,7 @@ def stream_fare_loads_partitioned(
     """Merge each landed batch into a scrape-date-partitioned history, rewriting only the days it holds.
 
     Each epoch first stages the new contents of the partitions its batches
-    touch (loaded one after another in arrival order, each stamped with its
+    touch (as if loaded one after another in arrival order, each stamped with its
     arrival time), then marks the staged folder ready, then replaces those
     partitions from it.  A replayed epoch with a ready stage only re-applies
     the same stage, so a restart neither repeats nor skips a batch.
@@ -344,29 +356,15 @@ def stream_fare_loads_partitioned(
 
     def load(batch: DataFrame, epoch: int) -> None:
         stage = f"{work}/stages/epoch={epoch:09d}"
-        jvm = spark._jvm
-        ready = jvm.org.apache.hadoop.fs.Path(f"{stage}/_READY")
-        fs = ready.getFileSystem(spark._jsc.hadoopConfiguration())
+        ready, fs = _hadoop_fs(spark, f"{stage}/_READY")
         if not fs.exists(ready):
-            ids = batch.select("batch_id").distinct()
-            ordered = arrivals.join(ids, "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
-            cleaned = C.clean_fares(batch, keep=("batch_id",))
+            clean = _in_arrival_order(batch, arrivals)
             # An epoch's scrape dates are bounded by the calendar.
-            days = [r["scrape_date"] for r in cleaned.select("scrape_date").distinct().collect()]
-            current = materialize(store.read_days(days), "stream-partitions")
-            changed = False
-            for row in ordered:
-                clean = cleaned.filter(F.col("batch_id") == F.lit(row.batch_id)).drop("batch_id")
-                if clean.isEmpty():
-                    continue
-                try:
-                    current = materialize(require_stamps(merge_batch(current, clean, row.received_at)), "stream-step")
-                    changed = True
-                except AmbiguousMatchError:
-                    continue
-            if not changed:
+            days = [r["scrape_date"] for r in clean.select("scrape_date").distinct().collect()]
+            if not days:
                 return
-            store.write_days(current, stage)
+            merged, _, _ = merge_in_order(store.read_days(days), clean)
+            store.write_days(merged, stage)
             fs.create(ready, True).close()
         store.switch_to(stage)
 

@@ -498,3 +498,18 @@ def test_a_failed_batch_does_not_make_later_ones_fail(spark):
         outcomes = L.load_in_order(tables[0], landed, order, stamp)
         assert L.load_all_in_order(tables[1], landed, order, stamp) == outcomes
         assert rows_of_spark(tables[0].read()) == rows_of_spark(tables[1].read())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_daily_scrape_counts_job,
+    ],
+)
+def test_waiting_batches_share_a_trigger(spark, sf0001, monkeypatch, job):
+    works = []
+    monkeypatch.setattr(streams, "new_work_dir", lambda *args: works.append(new_work_dir(*args)) or works[-1])
+    job(spark, sf0001)
+    commits = os.listdir(f"{works[0]}/checkpoint/commits".replace("file:", ""))
+    assert [name for name in commits if name.isdigit()] == ["0"]
+    assert FareLake(spark, sf0001).raw_fare_rows.select("batch_id").distinct().count() > 1
