@@ -507,6 +507,7 @@ def test_a_failed_batch_does_not_make_later_ones_fail(spark):
         streams.stream_dedupe_fares_job,
         streams.stream_fare_loads_job,
         streams.stream_price_drops_job,
+        streams.stream_late_rows_job,
     ],
 )
 def test_waiting_batches_share_a_trigger(spark, sf0001, monkeypatch, job):
