@@ -509,6 +509,7 @@ def test_a_failed_batch_does_not_make_later_ones_fail(spark):
         streams.stream_price_drops_job,
         streams.stream_late_rows_job,
         streams.stream_quarantine_raw_fares_job,
+        streams.stream_route_mean_prices_job,
     ],
 )
 def test_waiting_batches_share_a_trigger(spark, sf0001, monkeypatch, job):
