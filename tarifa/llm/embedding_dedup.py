@@ -7,7 +7,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifa.llm.components import connected_components
@@ -77,10 +77,10 @@ def _local_links(keys_a: np.ndarray, keys_b: np.ndarray, partners: np.ndarray) -
 
 
 def _tiles(classes: DataFrame, axes: np.ndarray, cell_width: float) -> DataFrame:
-    """Rotated vectors in tiles, one row for each ``pair`` of tiles to compare.
+    """Rotated vectors, written in tiles of about ``TILE_ROWS``.
 
     A tile's vectors lie in one cell of the first component. Cells are as wide
-    as similar vectors can be apart, so only neighbouring cells are paired.
+    as similar vectors can be apart, so only neighbouring cells need comparing.
     """
 
     def rotated(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,19 +106,18 @@ def _tiles(classes: DataFrame, axes: np.ndarray, cell_width: float) -> DataFrame
     sizes = {r["cell"]: ceil(r["n"] / TILE_ROWS) for r in placed.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     tiles_of = F.create_map(*[F.lit(x) for pair in sorted(sizes.items()) for x in pair])
     numbered = placed.withColumn("tile", F.pmod(F.hash("key"), tiles_of[F.col("cell")]).cast("int"))
-    tiles = materialize(numbered.groupBy("cell", "tile").applyInArrow(packed, _TILE), "tiles")
+    return materialize(numbered.groupBy("cell", "tile").applyInArrow(packed, _TILE), "tiles")
 
-    def numbers(cell: Column) -> Column:
-        return F.when(tiles_of[cell].isNull(), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), tiles_of[cell] - 1))
 
-    def pair(cell: Column, first: Column, second: Column, apart: int) -> Column:
-        return F.struct(cell.alias("cell"), first.alias("a"), second.alias("b"), F.lit(apart).alias("apart"))
+def _pairs_to_compare(tiles: DataFrame) -> DataFrame:
+    """Each two tiles ``a`` and ``b`` of one cell or of neighbouring cells, once, and each tile with itself.
 
-    cell, tile = F.col("cell"), F.col("tile")
-    inside = F.transform(numbers(cell), lambda t: pair(cell, F.least(tile, t), F.greatest(tile, t), 0))
-    above = F.transform(numbers(cell + 1), lambda t: pair(cell, tile, t, 1))
-    below = F.transform(numbers(cell - 1), lambda t: pair(cell - 1, t, tile, 1))
-    return tiles.withColumn("pair", F.explode(F.concat(inside, above, below)))
+    The condition has no equality to deal tiles by, so Spark reads the written
+    tiles again for each pair instead of shuffling a copy of them, which would
+    take disk in proportion to the square of the vectors.
+    """
+    near = F.expr("b.cell - a.cell BETWEEN 0 AND 1 AND (b.cell > a.cell OR b.tile >= a.tile)")
+    return tiles.alias("a").join(tiles.alias("b"), near).select(F.struct("a.*").alias("a"), F.struct("b.*").alias("b"))
 
 
 def vector_links(classes: DataFrame, threshold: float) -> DataFrame:
@@ -130,22 +129,23 @@ def vector_links(classes: DataFrame, threshold: float) -> DataFrame:
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for tiles in part.column(0).to_pylist():
-                tiles = sorted(tiles, key=lambda t: (t["cell"], t["tile"]))
-                read = [[np.frombuffer(t[c], kind) for c, kind in (("keys", np.int64), ("weights", np.int64), ("vectors", np.float64))] for t in tiles]
-                (keys_a, weights_a, a), (keys_b, weights_b, b) = read[0], read[-1]
+            for tiles in zip(part.column(0), part.column(1), strict=True):
+                first, second = (t.as_py() for t in tiles)
+                same = (first["cell"], first["tile"]) == (second["cell"], second["tile"])
+                (keys_a, weights_a, a), (keys_b, weights_b, b) = (
+                    [np.frombuffer(t[c], kind) for c, kind in (("keys", np.int64), ("weights", np.int64), ("vectors", np.float64))]
+                    for t in (first, second)
+                )
                 rows, columns, partners = similar_pairs(a.reshape(len(keys_a), -1), b.reshape(len(keys_b), -1), threshold)
                 keys_a, keys_b, weights_a, weights_b = keys_a[rows], keys_b[columns], weights_a[rows], weights_b[columns]
-                if len(tiles) == 1:
+                if same:
                     partners &= keys_a[:, None] != keys_b[None, :]
                 nodes, labels = _local_links(keys_a, keys_b, partners)
-                found = np.concatenate([partners @ weights_b, (partners.T @ weights_a) * (len(tiles) > 1)])
+                found = np.concatenate([partners @ weights_b, (partners.T @ weights_a) * (not same)])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(labels), pa.array(found)], ["a", "b", "n_links"])
 
     tiles = _tiles(classes, principal_axes(classes), sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6)
-    met = tiles.groupBy("pair").agg(F.collect_list(F.struct("cell", "tile", "keys", "weights", "vectors")).alias("tiles"))
-    full = met.where((F.size("tiles") == 2) | ((F.col("pair.apart") == 0) & (F.col("pair.a") == F.col("pair.b"))))
-    return full.select("tiles").mapInArrow(compare, "a bigint, b bigint, n_links bigint")
+    return _pairs_to_compare(tiles).mapInArrow(compare, "a bigint, b bigint, n_links bigint")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tarifa.llm import embedding_dedup
 from tarifa.llm.embedding_dedup import near_duplicate_vectors
 from tarifa.llm.neighbors import nearest_neighbors
 
@@ -43,6 +44,16 @@ def test_links_and_groups_equal_brute_force(spark, table, vectors):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_of_tiles_are_compared_without_a_shuffle(spark, table, monkeypatch):
+    expected = {tuple(r) for r in near_duplicate_vectors(table).collect()}
+    compared = []
+    links = embedding_dedup.vector_links
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 20)
+    monkeypatch.setattr(embedding_dedup, "vector_links", lambda *args: compared.append(links(*args)) or compared[-1])
+    assert {tuple(r) for r in near_duplicate_vectors(table).collect()} == expected
+    assert "hashpartitioning" not in compared[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_finds_nearly_all_neighbours(spark, table, vectors):
     ids, matrix = comparable(vectors)
     found = {}
