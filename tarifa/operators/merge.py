@@ -30,6 +30,7 @@ from tarifa.operators.cleaning import as_business_columns, type_as_stored
 from tarifa.session import materialize
 
 KEYS = [f"m_{c}" for c in schemas.BUSINESS_COLUMNS]
+KEY_HASHES = ["hash1", "hash2"]
 
 
 class AmbiguousMatchError(RuntimeError):
@@ -55,6 +56,11 @@ def _all_keys_present() -> Column:
     return cond
 
 
+def _key_hashes(price: Column) -> list[Column]:
+    """Two independent hashes of a match key without NULLs, with ``price`` as an INT."""
+    return [F.xxhash64(F.lit(seed), *KEYS[:-1], price).alias(name) for seed, name in enumerate(KEY_HASHES)]
+
+
 def distinct_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct cleaned row (per ``keep`` group, such as a batch)."""
     return clean.select(*keep, *schemas.CLEAN_COLUMNS).dropDuplicates()
@@ -186,16 +192,20 @@ def merge_typed(history: DataFrame, typed: DataFrame, stamp: datetime | Column)
 def merge_summary(history: DataFrame, clean_with_batch: DataFrame) -> DataFrame:
     """Per batch, judged alone against ``history``: source rows, refreshed, inserted, ambiguous.
 
-    Only history rows on the batches' scrape dates whose key some source row
-    carries are counted, so the rest of the history is scanned but not shuffled.
+    Only history rows on the batches' scrape dates are counted. Source rows are
+    dealt by match key once, for counting them and for meeting the history.
     """
     source = materialize(prepared_source(clean_with_batch, keep=("batch_id",)), "batch-sources")
     source_rows = source.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    counts = source_key_counts(source, keep=("batch_id",))
+    # Two 64-bit hashes stand for a key, so that its ten columns are not shuffled. Stored prices are
+    # whole numbers, so only whole source prices can match.
+    whole = F.col("m_price").try_cast("int")
+    asking = source.filter(_all_keys_present() & (whole == F.col("m_price"))).select("batch_id", *_key_hashes(whole))
+    counts = asking.repartition(*KEY_HASHES).groupBy("batch_id", *KEY_HASHES).agg(F.count(F.lit(1)).alias("source_matches"))
     candidates, _ = split_candidates(history, source)
-    met = keyed_history(candidates).select(*KEYS).join(counts.select(*KEYS), KEYS, "left_semi")
-    history_counts = met.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("history_rows"))
-    matched = counts.join(history_counts, KEYS).groupBy("batch_id").agg(
+    stored = keyed_history(candidates).filter(_all_keys_present()).select(*_key_hashes(F.col("price")))
+    history_counts = stored.groupBy(*KEY_HASHES).agg(F.count(F.lit(1)).alias("history_rows"))
+    matched = counts.join(history_counts, KEY_HASHES).groupBy("batch_id").agg(
         F.sum("history_rows").alias("refreshed"),
         F.sum("source_matches").alias("matched_sources"),
         F.max(F.col("source_matches") >= 2).alias("ambiguous"),

@@ -136,6 +136,16 @@ def test_summary_counts_match_a_real_merge(spark):
     assert summary.ambiguous is False
 
 
+def test_summary_deals_source_rows_by_key_once(spark):
+    rows = [clean_row(price=99.0), clean_row(price=99.5), clean_row(price=float("nan")), clean_row(price=3e9)]
+    batch = spark.createDataFrame(rows, schemas.CLEAN_SCHEMA)
+    history = merge_batch(empty_history(spark), batch.limit(1), T1).checkpoint()
+    summary = merge_summary(history, batch.withColumn("batch_id", F.lit(7)))
+    assert [tuple(r) for r in summary.collect()] == [(7, 4, 1, 3, False)]
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi, (m_" not in plan and plan.count("RepartitionByExpression") == 1
+
+
 def test_duplicate_numbering_matches_a_window(spark, sf0001):
     from pyspark.sql import Window
 
