@@ -362,21 +362,20 @@ def _effects_in_order(history: DataFrame, segment: DataFrame, inserted: DataFram
     Stored rows and source keys are first counted per match key and batch, so
     the running totals go over one row per key and batch, however often a row is repeated.
     """
-    asked = segment.filter(_all_keys_present()).select(*KEYS, "seq").distinct()
-    keyed = keyed_history(history).select(*KEYS).join(asked.select(*KEYS).distinct(), KEYS, "left_semi")
-    stored = keyed.select(*KEYS, F.lit(0).alias("seq")).unionByName(inserted.select(*KEYS, "seq"))
+    asked = segment.filter("asks").select(*KEY_HASHES, "seq").distinct()
+    stored = history.unionByName(inserted.filter("keyed")).select(*KEY_HASHES, "seq")
     events = stored.select("*", F.lit(1).alias("added"), F.lit(False).alias("asks")).unionByName(
         asked.select("*", F.lit(0).alias("added"), F.lit(True).alias("asks"))
     )
-    per_batch = events.groupBy(*KEYS, "seq").agg(F.sum("added").alias("added"), F.max("asks").alias("asks"))
-    earlier = Window.partitionBy(*KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = events.groupBy(*KEY_HASHES, "seq").agg(F.sum("added").alias("added"), F.max("asks").alias("asks"))
+    earlier = Window.partitionBy(*KEY_HASHES).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     met = per_batch.withColumn("refreshed", F.sum("added").over(earlier)).filter("asks")
     refreshed = met.groupBy("seq").agg(F.sum("refreshed").alias("refreshed"))
     added = inserted.groupBy("seq").agg(F.count(F.lit(1)).alias("inserted"))
     return refreshed.join(added, "seq", "full").na.fill(0)
 
 
-def _failing_batches(history_keys: DataFrame, source: DataFrame, stored: DataFrame) -> list[int]:
+def _failing_batches(history: DataFrame, source: DataFrame) -> list[int]:
     """The ``seq`` of every batch that would fail, in load order.
 
     A batch fails if two of its source rows share the match key of a row that
@@ -384,17 +383,17 @@ def _failing_batches(history_keys: DataFrame, source: DataFrame, stored: DataFra
     if it fails itself, so batches that share such keys are settled in load
     order, from one short list per batch; all others store their rows for certain.
     """
-    multi = source_key_counts(source, keep=("seq",)).filter(F.col("source_matches") >= 2).select(*KEYS, "seq")
-    multi = materialize(multi, "shared-keys")
+    counts = source.filter("asks").groupBy("seq", *KEY_HASHES).agg(F.count(F.lit(1)).alias("source_matches"))
+    multi = materialize(counts.filter(F.col("source_matches") >= 2).select(*KEY_HASHES, "seq"), "shared-keys")
     # One row per batch; 0 stands for the starting history and for batches that cannot fail.
     doubtful = F.broadcast(multi.select(F.col("seq").alias("earlier")).distinct().withColumn("blocker", F.col("earlier")))
-    asked = multi.select(*KEYS).distinct()
-    by_batch = stored.join(asked, KEYS, "left_semi").select(*KEYS, F.col("seq").alias("earlier"))
-    by_batch = by_batch.join(doubtful, "earlier", "left").na.fill(0, ["blocker"])
-    from_start = history_keys.join(asked, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("earlier"), F.lit(0).alias("blocker"))
+    asked = multi.select(*KEY_HASHES).distinct()
+    stored = source.filter("keyed AND NOT rejected").select(*KEY_HASHES, "seq").unionByName(history.select(*KEY_HASHES, "seq"))
+    holding = stored.join(asked, KEY_HASHES, "left_semi").withColumnRenamed("seq", "earlier")
+    holding = holding.join(doubtful, "earlier", "left").na.fill(0, ["blocker"])
     # Of the batches that store a key for certain, the first one decides.
-    holders = by_batch.unionByName(from_start).groupBy(*KEYS, "blocker").agg(F.min("earlier").alias("earlier"))
-    met = multi.join(holders, KEYS).filter(F.col("earlier") < F.col("seq"))
+    holders = holding.groupBy(*KEY_HASHES, "blocker").agg(F.min("earlier").alias("earlier"))
+    met = multi.join(holders, KEY_HASHES).filter(F.col("earlier") < F.col("seq"))
     failing: set[int] = set()
     for row in met.groupBy("seq").agg(F.collect_set("blocker").alias("blockers")).orderBy("seq").collect():
         if any(blocker not in failing for blocker in row["blockers"]):
@@ -410,55 +409,49 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, lis
     under the production rule has a closed form: a source row is inserted
     unless an earlier load (or the starting history) already stored a row
     with its match key, and a stored row's final stamp is that of the last
-    later batch whose rows match it.  So the whole sequence is a few
-    aggregates and joins over all batches at once.
+    later batch whose rows match it.  So two numbers per match key settle the
+    whole sequence: the first batch that stores it and the last one that asks for it.
+
+    Two 64-bit hashes stand for a match key, so its ten columns are not shuffled;
+    whole rows are dealt only to deduplicate each batch and to meet those two numbers.
 
     Returns the history after all batches, and the ``seq`` of those that fail
     the ambiguity rule; these change nothing.  The third
     result counts, per ``seq``, the rows ``refreshed`` and ``inserted``; batches
     without any are left out, and nothing is computed unless it is read.
     """
-    source = materialize(prepared_source(clean, keep=("seq", "stamp")), "ordered-sources")
-    typed_keys = [F.col(k) for k in KEYS[:-1]] + [F.col("price").cast("double").alias("m_price")]
-
-    def stored_keys(rows: DataFrame) -> DataFrame:
-        return rows.filter(~F.col("rejected")).select(*typed_keys, "seq").filter(_all_keys_present())
-
-    history_keys = keyed_history(history).select(*KEYS)
-    failing = _failing_batches(history_keys, source, stored_keys(source))
-    segment = source.filter(~F.col("seq").isin(failing)) if failing else source
-
-    # The first batch that stores each key, 0 for the starting history. Only history keys that
-    # some source row carries can matter; the others never meet a source row.
-    asked = segment.select(*KEYS).filter(_all_keys_present()).distinct()
-    history_events = history_keys.join(asked, KEYS, "left_semi").select(*KEYS, F.lit(0).alias("seq"))
-    first = history_events.unionByName(stored_keys(segment)).groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
-
-    # The last batch matching each key (a plain max, so a hash aggregate), then its stamp from
-    # the per-batch stamps, one row per batch.
-    stamps = segment.select(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp")).distinct()
-    last_match = (
-        segment.filter(_all_keys_present())
-        .groupBy(*KEYS)
-        .agg(F.max("seq").alias("match_seq"))
-        .join(stamps, "match_seq")
-        .select(*KEYS, F.struct("match_seq", "match_stamp").alias("last"))
+    prepared = prepared_source(clean, keep=("seq", "stamp"))
+    # Stored prices are whole numbers, so a row asks only with a whole price. It is stored under its truncated price.
+    keyed = _all_keys_present() & F.col("price").isNotNull()
+    source = prepared.select(
+        *schemas.BUSINESS_COLUMNS, "seq", "stamp", "rejected", *_key_hashes(F.col("price")),
+        keyed.alias("keyed"), (keyed & (F.col("price") == F.col("m_price"))).alias("asks"),
     )
-    kept = keyed_history(history).join(last_match, KEYS, "left").select(
-        *schemas.BUSINESS_COLUMNS,
-        F.coalesce(F.col("last.match_stamp"), F.col("last_update")).alias("last_update"),
+    source = materialize(source, "ordered-sources")
+    # The starting history counts as batch 0.
+    start = keyed_history(history).select(
+        *schemas.STORED_COLUMNS, F.lit(0).alias("seq"), *_key_hashes(F.col("price")),
+        _all_keys_present().alias("keyed"), F.lit(False).alias("asks"),
     )
-    inserted = (
-        segment.filter(~F.col("rejected"))
-        .join(first, KEYS, "left")
-        .filter(F.col("first_seq").isNull() | (F.col("first_seq") == F.col("seq")))
-        .select(*schemas.BUSINESS_COLUMNS, "seq", "stamp", *typed_keys)
+    start_keys = start.filter("keyed").select(*KEY_HASHES, "seq", "keyed", "asks")
+    failing = _failing_batches(start_keys, source)
+    segment = source.filter(~F.col("seq").isin(failing)) if failing else source
+
+    storing = segment.select(*KEY_HASHES, "seq", (F.col("keyed") & ~F.col("rejected")).alias("keyed"), "asks")
+    by_key = start_keys.unionByName(storing.filter("keyed OR asks")).groupBy(*KEY_HASHES).agg(
+        F.min(F.when(F.col("keyed"), F.col("seq"))).alias("first_seq"),
+        F.max(F.when(F.col("asks"), F.col("seq"))).alias("match_seq"),
     )
-    stamped = inserted.join(last_match, KEYS, "left").select(
-        *schemas.BUSINESS_COLUMNS,
-        F.when(F.col("last.match_seq") > F.col("seq"), F.col("last.match_stamp"))
-        .otherwise(F.col("stamp"))
-        .alias("last_update"),
+    asked = by_key.filter("match_seq IS NOT NULL")
+    # One row per batch.
+    stamps = F.broadcast(segment.select(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp")).distinct())
+    added = segment.filter(~F.col("rejected")).withColumnRenamed("stamp", "last_update").drop("rejected")
+    # A row with a NULL in its key finds no match here, as only complete keys are in ``asked``.
+    met = start.unionByName(added).join(asked, KEY_HASHES, "left")
+    stored = met.filter(~F.col("asks") | (F.col("first_seq") == F.col("seq")))
+    later = F.col("match_seq") > F.col("seq")
+    merged = stored.join(stamps, "match_seq", "left").select(
+        *schemas.BUSINESS_COLUMNS, F.when(later, F.col("match_stamp")).otherwise(F.col("last_update")).alias("last_update")
     )
-    effects = _effects_in_order(history, segment, inserted)
-    return kept.unionByName(stamped), failing, effects
+    inserted = stored.filter("seq > 0").select(*KEY_HASHES, "seq", "keyed", "asks")
+    return merged, failing, _effects_in_order(start_keys, segment, inserted)

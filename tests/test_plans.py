@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tarifa.operators import cleaning as C
+from tarifa.operators.merge import merge_in_order
 from tarifa.plans import jobs
 from tarifa.sources.tables import FareLake
 
@@ -73,3 +74,12 @@ def test_typing_stays_in_one_compiled_method(spark, sf0001):
     code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def test_merging_many_batches_shuffles_no_match_keys(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    clean = C.clean_fares(lake.raw_fare_rows).selectExpr("*", "1 AS seq", "TIMESTAMP_NTZ'2020-01-01' AS stamp")
+    merged, _, effects = merge_in_order(lake.fare_history, clean)
+    for df in (merged, effects):
+        dealt_by = re.findall(r"hashpartitioning\((\w+)#", plan_text(df))
+        assert "hash1" in dealt_by and not [column for column in dealt_by if column.startswith("m_")]
