@@ -21,6 +21,7 @@ from tarifa.operators.cleaning import (
     sql_price_value,
     storage_reasons,
 )
+from tarifa.session import materialize
 
 REASON_CODES = [
     "bad_arrival_time",
@@ -96,8 +97,12 @@ def validate_raw_fares(raw: DataFrame) -> DataFrame:
 
 
 def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows breaking no rule, rows breaking some rule with ``reasons``), from one rule evaluation."""
-    marked = _marked(raw)
+    """(rows breaking no rule, rows breaking some rule with ``reasons``), from one rule evaluation.
+
+    The marked rows are written once. Otherwise Spark would move both filters below
+    the steps that share the rules' parts, and work these out anew for every rule.
+    """
+    marked = materialize(_marked(raw), "marked-rows")
     good = marked.filter(F.size("reasons") == 0).drop("reasons")
     bad = marked.filter(F.size("reasons") > 0)
     return good, bad

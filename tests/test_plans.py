@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tarifa.operators import cleaning as C
+from tarifa.operators import quality as Q
 from tarifa.operators.merge import merge_in_order
 from tarifa.plans import jobs
 from tarifa.sources.tables import FareLake
@@ -83,3 +84,8 @@ def test_merging_many_batches_shuffles_no_match_keys(spark, sf0001):
     for df in (merged, effects):
         dealt_by = re.findall(r"hashpartitioning\((\w+)#", plan_text(df))
         assert "hash1" in dealt_by and not [column for column in dealt_by if column.startswith("m_")]
+
+
+def test_rules_are_checked_once_for_both_outputs(spark, sf0001):
+    for part in Q.split_by_rules(FareLake(spark, sf0001).raw_fare_rows):
+        assert "RLIKE" not in plan_text(part)
