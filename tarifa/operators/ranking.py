@@ -49,14 +49,18 @@ def row_number_within_groups(
     Instead rows are range-sorted by the keys, the order and a per-row
     tiebreaker (its position in the input), which lets even a group of
     identical rows span many sorted partitions; each partition numbers its
-    part of the group, and the group's row counts in earlier partitions (one
-    row per group and partition) are added.  Rows equal in keys and order are
-    numbered in input position.
+    part of the group, and the group's row counts in earlier partitions are
+    added.  Of the groups in a sorted partition only the first can have begun in
+    an earlier one, so these counts are fewer than the partitions.  Rows equal in
+    keys and order are numbered in input position.
+
+    The rows are written once before sorting, as Spark computes them twice
+    otherwise: to draw the partition bounds and to sort.
     """
     part = "__sorted_partition"
     tie = "__position"
     local = "__local_number"
-    with_tie = df.withColumn(tie, F.monotonically_increasing_id())
+    with_tie = materialize(df.withColumn(tie, F.monotonically_increasing_id()), "positioned")
     full_order = [*[F.col(k).asc_nulls_first() for k in keys], *order, F.col(tie)]
     sorted_df = materialize(with_tie.orderBy(*full_order).withColumn(part, F.spark_partition_id()), "sorted")
     numbered = sorted_df.withColumn(
@@ -70,11 +74,11 @@ def row_number_within_groups(
         F.sum("__size")
         .over(Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
         .alias("__offset"),
-    )
+    ).where("__offset IS NOT NULL")
     cond = F.col(part) == F.col("__offset_partition")
     for k, r in zip(keys, renamed):
         cond = cond & F.col(k).eqNullSafe(F.col(r))
-    joined = numbered.join(offsets, cond, "left")
+    joined = numbered.join(F.broadcast(offsets), cond, "left")
     return joined.select(
         *df.columns,
         (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local)).cast("int").alias(name),

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
+from tarifa.operators.dedupe import number_duplicates
 from tarifa.operators.merge import merge_in_order
 from tarifa.plans import jobs
 from tarifa.sources.tables import FareLake
@@ -89,3 +91,13 @@ def test_merging_many_batches_shuffles_no_match_keys(spark, sf0001):
 def test_rules_are_checked_once_for_both_outputs(spark, sf0001):
     for part in Q.split_by_rules(FareLake(spark, sf0001).raw_fare_rows):
         assert "RLIKE" not in plan_text(part)
+
+
+def test_numbering_does_not_shuffle_rows_for_the_counts_of_earlier_partitions(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(number_duplicates(C.clean_fares(FareLake(spark, sf0001).raw_fare_rows), schemas.CLEAN_COLUMNS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
