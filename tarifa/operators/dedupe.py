@@ -4,10 +4,10 @@ Exact duplicates are removed with an aggregate on all value columns rather
 than by numbering rows in a window and deleting numbers above 1: the
 ordering column of that numbering is itself one of the compared columns, so
 the copies of a group are identical and keeping one per group is the same
-result.  The aggregate collapses copies inside each map task before the
-shuffle, so a value repeated a million times moves once per task, while a
-window would pull every copy of a hot value into one task.  Grouping treats
-NULLs as equal, which is the deduplication rule.
+result.  Cleaned fares are dealt by value before they are grouped: a task that
+groups the rows of its input file first holds nearly all of them in memory,
+as few are copies, and a small compressed file holds many millions.  Grouping
+treats NULLs as equal, which is the deduplication rule.
 """
 
 from __future__ import annotations
@@ -34,9 +34,14 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
 
 
+def distinct_rows(df: DataFrame, deal_by: list[str]) -> DataFrame:
+    """One row per distinct row, NULLs equal, for large inputs with few copies; equal rows meet by their ``deal_by`` columns."""
+    return df.repartition(*deal_by).dropDuplicates()
+
+
 def deduplicate_fares(clean: DataFrame) -> DataFrame:
     """One row per distinct combination of the ten cleaned columns."""
-    return clean.select(*schemas.CLEAN_COLUMNS).dropDuplicates()
+    return distinct_rows(clean.select(*schemas.CLEAN_COLUMNS), schemas.CLEAN_COLUMNS)
 
 
 def duplicate_fare_groups(clean: DataFrame) -> DataFrame:

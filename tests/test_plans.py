@@ -9,7 +9,7 @@ import pytest
 from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
-from tarifa.operators.dedupe import number_duplicates
+from tarifa.operators.dedupe import deduplicate_fares, number_duplicates
 from tarifa.operators.merge import merge_in_order
 from tarifa.plans import jobs
 from tarifa.sources.tables import FareLake
@@ -101,3 +101,11 @@ def test_numbering_does_not_shuffle_rows_for_the_counts_of_earlier_partitions(sp
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("group", [deduplicate_fares])
+def test_fares_are_dealt_before_copies_are_grouped(spark, sf0001, group):
+    """Grouping the rows of an input file first would hold nearly all of them in one task's memory."""
+    plan = plan_text(group(C.clean_fares(FareLake(spark, sf0001).raw_fare_rows)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan.partition("Exchange hashpartitioning")[2]
