@@ -47,7 +47,9 @@ def deduplicate_fares(clean: DataFrame) -> DataFrame:
 def duplicate_fare_groups(clean: DataFrame) -> DataFrame:
     """Cleaned rows occurring at least twice, with their number of copies."""
     return (
-        clean.groupBy(*schemas.CLEAN_COLUMNS)
+        clean.select(*schemas.CLEAN_COLUMNS)
+        .repartition(*schemas.CLEAN_COLUMNS)
+        .groupBy(*schemas.CLEAN_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
