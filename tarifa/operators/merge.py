@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tarifa import schemas
 from tarifa.operators.cleaning import as_business_columns, type_as_stored
+from tarifa.operators.dedupe import distinct_rows
 from tarifa.session import materialize
 
 KEYS = [f"m_{c}" for c in schemas.BUSINESS_COLUMNS]
@@ -63,7 +64,7 @@ def _key_hashes(price: Column) -> list[Column]:
 
 def distinct_source(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct cleaned row (per ``keep`` group, such as a batch)."""
-    return clean.select(*keep, *schemas.CLEAN_COLUMNS).dropDuplicates()
+    return distinct_rows(clean.select(*keep, *schemas.CLEAN_COLUMNS), schemas.CLEAN_COLUMNS)
 
 
 def source_key_counts(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

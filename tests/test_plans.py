@@ -10,7 +10,7 @@ from tarifa import schemas
 from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
 from tarifa.operators.dedupe import deduplicate_fares, duplicate_fare_groups, number_duplicates
-from tarifa.operators.merge import merge_in_order
+from tarifa.operators.merge import distinct_source, merge_in_order
 from tarifa.plans import jobs
 from tarifa.sources.tables import FareLake
 
@@ -103,7 +103,7 @@ def test_numbering_does_not_shuffle_rows_for_the_counts_of_earlier_partitions(sp
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("group", [deduplicate_fares, duplicate_fare_groups])
+@pytest.mark.parametrize("group", [deduplicate_fares, duplicate_fare_groups, distinct_source])
 def test_fares_are_dealt_before_copies_are_grouped(spark, sf0001, group):
     """Grouping the rows of an input file first would hold nearly all of them in one task's memory."""
     plan = plan_text(group(C.clean_fares(FareLake(spark, sf0001).raw_fare_rows)))
