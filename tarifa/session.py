@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +32,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tarifa-work/{label}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows known to the driver as a DataFrame that is part of the plan, so no task starts Python to read them."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    columns = [pa.array(values) for values in zip(*rows, strict=True)] or [pa.nulls(0)] * len(names)
+    return spark.createDataFrame(pa.table(columns, names), schema)
+
+
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back, cutting its lineage.
 

@@ -22,7 +22,7 @@ from tarifa.operators import cleaning as C
 from tarifa.operators import quality as Q
 from tarifa.operators.merge import merge_in_order, null_safe_on
 from tarifa.plans.storage import PartitionedFareHistory, VersionedTable, require_stamps, unique_name
-from tarifa.session import materialize, new_work_dir
+from tarifa.session import materialize, new_work_dir, small_table
 from tarifa.sources.tables import FareLake
 from tarifa.streaming.landing import land_batches, read_landed_stream
 
@@ -113,7 +113,7 @@ def stream_dedupe_fares(
         landed = batch.groupBy("landed_file", "batch_id").agg(F.min("landed_at").alias("landed_at"))
         landed = landed.orderBy("landed_at", "landed_file", "batch_id").collect()
         places = [(place, r["landed_file"], r["batch_id"]) for place, r in enumerate(landed)]
-        order = F.broadcast(spark.createDataFrame(places, "place INT, landed_file STRING, first_batch_id BIGINT"))
+        order = F.broadcast(small_table(spark, places, "place INT, landed_file STRING, first_batch_id BIGINT"))
         clean = C.clean_fares(batch, keep=("landed_file", "batch_id"))
         placed = clean.join(order, (clean["landed_file"] == order["landed_file"]) & clean["batch_id"].eqNullSafe(order["first_batch_id"]))
         fresh = placed.groupBy(*schemas.CLEAN_COLUMNS).agg(F.min("place").alias("place"))
@@ -208,10 +208,10 @@ def _with_watermarks(spark: SparkSession, counts: DataFrame, epoch: int, maxima:
     for r in files.orderBy("landed_at", "landed_file").collect():
         watermarks.append((r["landed_file"], newest and newest - timedelta(days=WATERMARK_DAYS)))
         newest = max(filter(None, (newest, r["newest"])), default=None)
-    spark.createDataFrame([(newest,)], "max_scrape_date DATE").coalesce(1).write.mode("overwrite").parquet(
+    small_table(spark, [(newest,)], "max_scrape_date DATE").coalesce(1).write.mode("overwrite").parquet(
         _epoch_dir(maxima, epoch)
     )
-    return counts.join(F.broadcast(spark.createDataFrame(watermarks, "landed_file STRING, watermark DATE")), "landed_file")
+    return counts.join(F.broadcast(small_table(spark, watermarks, "landed_file STRING, watermark DATE")), "landed_file")
 
 
 def _counts_by_file(batch: DataFrame, *keys: str) -> DataFrame:
@@ -310,7 +310,7 @@ def _in_arrival_order(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
     # One row per batch.
     ordered = arrivals.join(batch.select("batch_id").distinct(), "batch_id", "left_semi").orderBy("received_at", "batch_id").collect()
     places = [(r["batch_id"], seq, r["received_at"]) for seq, r in enumerate(ordered, start=1)]
-    order = batch.sparkSession.createDataFrame(places, "batch_id BIGINT, seq INT, stamp TIMESTAMP_NTZ")
+    order = small_table(batch.sparkSession, places, "batch_id BIGINT, seq INT, stamp TIMESTAMP_NTZ")
     clean = C.clean_fares(batch, keep=("batch_id",)).join(F.broadcast(order), "batch_id").drop("batch_id")
     return materialize(clean, "stream-rows")
 

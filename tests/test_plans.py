@@ -12,6 +12,7 @@ from tarifa.operators import quality as Q
 from tarifa.operators.dedupe import deduplicate_fares, duplicate_fare_groups, number_duplicates
 from tarifa.operators.merge import distinct_source, merge_in_order
 from tarifa.plans import jobs
+from tarifa.session import small_table
 from tarifa.sources.tables import FareLake
 
 
@@ -109,3 +110,10 @@ def test_fares_are_dealt_before_copies_are_grouped(spark, sf0001, group):
     plan = plan_text(group(C.clean_fares(FareLake(spark, sf0001).raw_fare_rows)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" not in plan.partition("Exchange hashpartitioning")[2]
+
+
+def test_small_tables_are_part_of_the_plan(spark):
+    rows = [(1, None), (2, "b")]
+    table = small_table(spark, rows, "batch_id BIGINT, landed_file STRING")
+    assert [tuple(r) for r in table.collect()] == rows
+    assert "LocalTableScan" in plan_text(table) and "Scan ExistingRDD" not in plan_text(table)
