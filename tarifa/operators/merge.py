@@ -357,25 +357,6 @@ def reconcile_sql(clean_sql: str) -> str:
     )
 
 
-def _effects_in_order(history: DataFrame, segment: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per ``seq``: the rows its batch refreshed in the history as it found it, and the rows it inserted.
-
-    Stored rows and source keys are first counted per match key and batch, so
-    the running totals go over one row per key and batch, however often a row is repeated.
-    """
-    asked = segment.filter("asks").select(*KEY_HASHES, "seq").distinct()
-    stored = history.unionByName(inserted.filter("keyed")).select(*KEY_HASHES, "seq")
-    events = stored.select("*", F.lit(1).alias("added"), F.lit(False).alias("asks")).unionByName(
-        asked.select("*", F.lit(0).alias("added"), F.lit(True).alias("asks"))
-    )
-    per_batch = events.groupBy(*KEY_HASHES, "seq").agg(F.sum("added").alias("added"), F.max("asks").alias("asks"))
-    earlier = Window.partitionBy(*KEY_HASHES).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    met = per_batch.withColumn("refreshed", F.sum("added").over(earlier)).filter("asks")
-    refreshed = met.groupBy("seq").agg(F.sum("refreshed").alias("refreshed"))
-    added = inserted.groupBy("seq").agg(F.count(F.lit(1)).alias("inserted"))
-    return refreshed.join(added, "seq", "full").na.fill(0)
-
-
 def _failing_batches(history: DataFrame, source: DataFrame) -> list[int]:
     """The ``seq`` of every batch that would fail, in load order.
 
@@ -402,7 +383,7 @@ def _failing_batches(history: DataFrame, source: DataFrame) -> list[int]:
     return sorted(failing)
 
 
-def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, list[int], DataFrame]:
+def merge_in_order(history: DataFrame, clean: DataFrame, read_both: bool = False) -> tuple[DataFrame, list[int], DataFrame]:
     """The result of merging many batches one after another, computed in one pass.
 
     ``clean`` holds cleaned rows with ``seq`` (1, 2, ... in load order) and
@@ -413,13 +394,15 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, lis
     later batch whose rows match it.  So two numbers per match key settle the
     whole sequence: the first batch that stores it and the last one that asks for it.
 
-    Two 64-bit hashes stand for a match key, so its ten columns are not shuffled;
-    whole rows are dealt only to deduplicate each batch and to meet those two numbers.
+    Two 64-bit hashes stand for a match key. Rows are dealt by them once, and
+    only those that can meet another one: rows with a NULL in their key and
+    stored rows of other scrape dates stay where they are.
 
     Returns the history after all batches, and the ``seq`` of those that fail
     the ambiguity rule; these change nothing.  The third
     result counts, per ``seq``, the rows ``refreshed`` and ``inserted``; batches
-    without any are left out, and nothing is computed unless it is read.
+    without any are left out. Callers that use both tables set ``read_both``, so
+    that the merged rows are written once instead of being computed twice.
     """
     prepared = prepared_source(clean, keep=("seq", "stamp"))
     # Stored prices are whole numbers, so a row asks only with a whole price. It is stored under its truncated price.
@@ -429,30 +412,36 @@ def merge_in_order(history: DataFrame, clean: DataFrame) -> tuple[DataFrame, lis
         keyed.alias("keyed"), (keyed & (F.col("price") == F.col("m_price"))).alias("asks"),
     )
     source = materialize(source, "ordered-sources")
+    candidates, untouched = split_candidates(history, source)
     # The starting history counts as batch 0.
-    start = keyed_history(history).select(
-        *schemas.STORED_COLUMNS, F.lit(0).alias("seq"), *_key_hashes(F.col("price")),
+    start = keyed_history(candidates).select(
+        *schemas.STORED_COLUMNS, F.lit(0).alias("seq"), F.lit(False).alias("rejected"), *_key_hashes(F.col("price")),
         _all_keys_present().alias("keyed"), F.lit(False).alias("asks"),
     )
-    start_keys = start.filter("keyed").select(*KEY_HASHES, "seq", "keyed", "asks")
-    failing = _failing_batches(start_keys, source)
+    failing = _failing_batches(start.filter("keyed").select(*KEY_HASHES, "seq"), source)
     segment = source.filter(~F.col("seq").isin(failing)) if failing else source
-
-    storing = segment.select(*KEY_HASHES, "seq", (F.col("keyed") & ~F.col("rejected")).alias("keyed"), "asks")
-    by_key = start_keys.unionByName(storing.filter("keyed OR asks")).groupBy(*KEY_HASHES).agg(
-        F.min(F.when(F.col("keyed"), F.col("seq"))).alias("first_seq"),
-        F.max(F.when(F.col("asks"), F.col("seq"))).alias("match_seq"),
-    )
-    asked = by_key.filter("match_seq IS NOT NULL")
     # One row per batch.
-    stamps = F.broadcast(segment.select(F.col("seq").alias("match_seq"), F.col("stamp").alias("match_stamp")).distinct())
-    added = segment.filter(~F.col("rejected")).withColumnRenamed("stamp", "last_update").drop("rejected")
-    # A row with a NULL in its key finds no match here, as only complete keys are in ``asked``.
-    met = start.unionByName(added).join(asked, KEY_HASHES, "left")
-    stored = met.filter(~F.col("asks") | (F.col("first_seq") == F.col("seq")))
-    later = F.col("match_seq") > F.col("seq")
-    merged = stored.join(stamps, "match_seq", "left").select(
-        *schemas.BUSINESS_COLUMNS, F.when(later, F.col("match_stamp")).otherwise(F.col("last_update")).alias("last_update")
+    stamps = F.broadcast(segment.select(F.col("seq").alias("last_seq"), "stamp").distinct())
+
+    rows = start.unionByName(segment.drop("stamp"), allowMissingColumns=True)
+    in_order = Window.partitionBy(*KEY_HASHES).orderBy("seq")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = rows.filter("keyed").select(
+        "*",
+        F.min(F.when(~F.col("rejected"), F.col("seq"))).over(whole_key).alias("first_seq"),
+        F.max(F.when(F.col("asks"), F.col("seq"))).over(whole_key).alias("match_seq"),
+    )
+    met = met.withColumn("stored", ~F.col("rejected") & (~F.col("asks") | (F.col("first_seq") == F.col("seq"))))
+    # A batch that asks twice for a stored key fails, so each row that meets stored ones is its batch's only one.
+    earlier = F.count_if("stored").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    result = [*schemas.STORED_COLUMNS, "seq", "stored"]
+    met = met.select(*result, F.greatest("seq", "match_seq").alias("last_seq"), F.when(F.col("asks"), earlier).otherwise(0).alias("refreshed"))
+    others = rows.filter("NOT keyed AND NOT rejected").withColumn("stored", F.lit(True))
+    settled = met.unionByName(others.select(*result, F.col("seq").alias("last_seq"), F.lit(0).alias("refreshed")))
+    if read_both:
+        settled = materialize(settled, "merged-rows")
+    merged = settled.filter("stored").join(stamps, "last_seq", "left").select(
+        *schemas.BUSINESS_COLUMNS, F.coalesce("stamp", "last_update").alias("last_update")
     )
-    inserted = stored.filter("seq > 0").select(*KEY_HASHES, "seq", "keyed", "asks")
-    return merged, failing, _effects_in_order(start_keys, segment, inserted)
+    effects = settled.filter("seq > 0").groupBy("seq").agg(F.sum("refreshed").alias("refreshed"), F.count_if("stored").alias("inserted"))
+    return untouched.select(*schemas.STORED_COLUMNS).unionByName(merged), failing, effects.filter("refreshed > 0 OR inserted > 0")

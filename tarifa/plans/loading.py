@@ -44,7 +44,7 @@ from tarifa.operators.merge import (
 from tarifa.operators.quality import clean_strictly
 from tarifa.operators.reports import price_totals
 from tarifa.plans.storage import DailyTable, PartitionedFareHistory, VersionedTable, require_stamps
-from tarifa.session import materialize
+from tarifa.session import materialize, small_table
 
 LOG_SCHEMA = T.StructType(
     [
@@ -263,7 +263,7 @@ def load_all_in_order(
 
     note(batch_ids, "running")
     # One row per batch.
-    order = F.broadcast(table.spark.createDataFrame([(b, i) for i, b in enumerate(batch_ids, start=1)], "batch_id BIGINT, seq INT"))
+    order = F.broadcast(small_table(table.spark, [(b, i) for i, b in enumerate(batch_ids, start=1)], "batch_id BIGINT, seq INT"))
     if clean_rows is None:
         wanted = landed.batches.join(order, "batch_id", "left_semi")
         rows = B.batch_raw_rows(wanted, landed.raw_rows, landed.file_lines.join(order, "batch_id", "left_semi"))
@@ -275,7 +275,7 @@ def load_all_in_order(
         history = table.read_days([r["scrape_date"] for r in clean.select("scrape_date").distinct().collect()])
         publish = table.replace_days
     clean = clean.withColumn("stamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).drop("batch_id")
-    merged, failing, effects = merge_in_order(history, clean)
+    merged, failing, effects = merge_in_order(history, clean, report is not None)
     failed = [batch_ids[seq - 1] for seq in failing]
     outcomes = dict.fromkeys(batch_ids, "committed") | dict.fromkeys(failed, "failed")
     done = [b for b in batch_ids if outcomes[b] == "committed"]

@@ -104,6 +104,13 @@ def test_numbering_does_not_shuffle_rows_for_the_counts_of_earlier_partitions(sp
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_merging_many_batches_deals_whole_rows_by_match_key_once(spark, sf0001):
+    lake = FareLake(spark, sf0001)
+    clean = C.clean_fares(lake.raw_fare_rows).selectExpr("*", "1 AS seq", "TIMESTAMP_NTZ'2020-01-01' AS stamp")
+    merged, _, _ = merge_in_order(lake.fare_history, clean)
+    assert plan_text(merged).count("hashpartitioning(hash1#") == 1
+
+
 @pytest.mark.parametrize("group", [deduplicate_fares, duplicate_fare_groups, distinct_source])
 def test_fares_are_dealt_before_copies_are_grouped(spark, sf0001, group):
     """Grouping the rows of an input file first would hold nearly all of them in one task's memory."""
